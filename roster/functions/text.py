@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from roster.specs import INT32_MAX, INT32_MIN
 
@@ -118,7 +119,7 @@ def normalized_name(name: Column) -> Column:
     return F.lower(strip_accents(collapsed))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def strip_accents(texts: pd.Series) -> pd.Series:
     """Decompose (NFD) and drop combining marks, value by value."""
 

@@ -272,9 +272,17 @@ def yearly_hire_growth(employee: DataFrame) -> DataFrame:
     spans = counts.groupBy("department_id").agg(
         F.min("year").alias("first"), F.max("year").alias("last")
     )
-    years = spans.select("department_id", F.explode(F.sequence("first", "last")).alias("year"))
-    filled = years.join(counts, ["department_id", "year"], "left").select(
-        "department_id", "year", F.coalesce("hires", F.lit(0)).cast("bigint").alias("hires")
+    # every year of each department's span with 0 hires, merged with the real
+    # counts by a group-by (which keeps the NULL department as a group)
+    grid = spans.select(
+        "department_id",
+        F.explode(F.sequence("first", "last")).alias("year"),
+        F.lit(0).cast("bigint").alias("hires"),
+    )
+    filled = (
+        grid.unionByName(counts)
+        .groupBy("department_id", "year")
+        .agg(F.sum("hires").cast("bigint").alias("hires"))
     )
     w = Window.partitionBy("department_id").orderBy("year")
     prev = F.lag("hires").over(w)
@@ -315,14 +323,18 @@ def hires_by_year_pivot(employee: DataFrame, department: DataFrame) -> DataFrame
     ).alias("other_years")
     counts = employee.groupBy("department_id").agg(*year_cols, other)
     d, _ = _names(department)
-    ids = d.select("department_id").unionByName(counts.select("department_id")).distinct()
-    out = ids.join(counts, "department_id", "left").join(d, "department_id", "left")
     zero = F.lit(0).cast("bigint")
-    return out.select(
-        "department_id", "department",
-        *[F.coalesce(F.col(f"y{y}"), zero).alias(f"y{y}") for y in PIVOT_YEARS],
-        F.coalesce(F.col("other_years"), zero).alias("other_years"),
+    cols = [f"y{y}" for y in PIVOT_YEARS] + ["other_years"]
+    # departments without hires get a row of zeros; the group-by merges them
+    # with the counts and keeps the NULL department as a group
+    empty = d.select("department_id", *[zero.alias(c) for c in cols])
+    merged = (
+        counts.select("department_id", *[F.col(c).cast("bigint").alias(c) for c in cols])
+        .unionByName(empty)
+        .groupBy("department_id")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
     )
+    return merged.join(d, "department_id", "left").select("department_id", "department", *cols)
 
 
 def department_job_coverage(employee: DataFrame, job: DataFrame) -> DataFrame:
