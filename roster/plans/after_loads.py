@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roster.functions.text import datetime_quality, iso_instant, year_prefix
@@ -195,6 +195,51 @@ def late_hire_rows(store: TableStore) -> DataFrame:
     )
 
 
+def department_headcount(store: TableStore) -> DataFrame:
+    """Stored employees per department, with the last call that changed the count.
+
+    Every write moves at most one employee: an insert adds one to its
+    department, an update that changes ``department_id`` moves one. The net
+    move per department and call tells which calls changed a count.
+    """
+    base = store.read("base_employee", L.EMPLOYEE_SCHEMA).select(
+        "employee_id", "department_id",
+        F.lit(None).cast("timestamp_ntz").alias("requested_at"), F.lit(None).cast("bigint").alias("request_id"),
+    )
+    writes = store.read("employee_writes", L.EMPLOYEE_WRITES_SCHEMA)
+    touched = writes.select("employee_id").distinct()
+    seq = base.join(touched, "employee_id", "left_semi").unionByName(
+        writes.select("employee_id", "department_id", "requested_at", "request_id")
+    )
+    w = Window.partitionBy("employee_id").orderBy(
+        F.col("requested_at").asc_nulls_first(), F.col("request_id").asc_nulls_first()
+    )
+    steps = seq.select(
+        "*", F.lag("department_id").over(w).alias("prev"), F.row_number().over(w).alias("pos")
+    ).filter(F.col("requested_at").isNotNull())
+    first = F.col("pos") == 1
+    moved = ~F.col("department_id").eqNullSafe(F.col("prev"))
+    deltas = steps.filter(first | moved).select(
+        "requested_at", "request_id",
+        F.inline(F.array(
+            F.struct(F.col("department_id").alias("department_id"), F.lit(1).alias("delta")),
+            F.struct(F.col("prev").alias("department_id"), F.when(first, 0).otherwise(-1).alias("delta")),
+        )),
+    )
+    changes = (
+        deltas.groupBy("department_id", "requested_at", "request_id").agg(F.sum("delta").alias("net"))
+        .filter(F.col("net") != 0)
+        .groupBy("department_id").agg(F.max("requested_at").alias("last_change"))
+    )
+    counts = store.read("employee", L.EMPLOYEE_SCHEMA).groupBy("department_id").agg(F.count("*").alias("employees"))
+    # NULL is a department group too, so the join is null-safe
+    joined = counts.join(
+        changes.withColumnRenamed("department_id", "_d"),
+        counts["department_id"].eqNullSafe(F.col("_d")), "left",
+    )
+    return joined.select("department_id", "employees", "last_change")
+
+
 # -- exports ---------------------------------------------------------------
 
 def _csv_field(c: Column) -> Column:

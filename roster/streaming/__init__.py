@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous loads, live reports, arrival volume."""
