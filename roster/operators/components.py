@@ -1,0 +1,32 @@
+"""Connected components of records linked through shared hub keys.
+
+Records are joined to "hubs" (a hub is a value several records share, such
+as a normalised name with a hire date). Two records are linked when they
+share a hub; groups are the connected components. Labels start as record
+ids and are lowered iteratively: each hub takes the smallest label of its
+records, each record the smallest label of its hubs, until nothing changes.
+Every round is two partial aggregations and two joins; the labels are
+checkpointed each round (to ``spark.checkpoint.dir``) so the lineage stays
+short and a lost executor only redoes the current round.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def components(edges: DataFrame, node: str, hub: str, max_rounds: int = 100) -> DataFrame:
+    """``node, component`` where component is the smallest node id of its group."""
+    edges = edges.select(node, hub).distinct().checkpoint()
+    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
+    for _ in range(max_rounds):
+        hub_min = edges.join(labels, node).groupBy(hub).agg(F.min("label").alias("hl"))
+        lowered = edges.join(hub_min, hub).groupBy(node).agg(F.min("hl").alias("label")).checkpoint()
+        changed = lowered.alias("n").join(labels.alias("o"), node).filter(F.col("n.label") < F.col("o.label"))
+        labels = lowered
+        if changed.isEmpty():
+            break
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    return labels.withColumnRenamed("label", "component")

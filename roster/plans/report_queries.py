@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roster.plans import profiles as P
 from roster.plans import reports as R
 from roster.sources.tables import read_table
 
@@ -118,3 +119,23 @@ def orphan_summary(spark: SparkSession, folder: str) -> DataFrame:
 def shared_name_ids(spark: SparkSession, folder: str) -> DataFrame:
     _, d, j = _hist(spark, folder)
     return R.shared_name_ids(d, j)
+
+
+def approx_distinct_names_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return P.approx_distinct_names_by_department(read_table(spark, folder, "hire_hist"))
+
+
+def approx_hire_date_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return P.approx_hire_date_quantiles(read_table(spark, folder, "hire_hist"))
+
+
+def approx_top_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    return P.approx_top_jobs(read_table(spark, folder, "hire_hist"))
+
+
+def stratified_hire_sample(spark: SparkSession, folder: str, fraction: float = 0.01) -> DataFrame:
+    return P.stratified_hire_sample(read_table(spark, folder, "hire_hist"), fraction)
+
+
+def possible_duplicate_people(spark: SparkSession, folder: str) -> DataFrame:
+    return P.possible_duplicate_people(read_table(spark, folder, "hire_hist"))
