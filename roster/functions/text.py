@@ -43,8 +43,12 @@ def rtrim_length(text: Column) -> Column:
 
 
 def year_prefix(datetime_text: Column, year: int) -> Column:
-    """Does the text start with the four year digits? NULL text never does."""
-    return F.coalesce(datetime_text.startswith(f"{year:04d}"), F.lit(False))
+    """Does the text start with the four year digits? NULL for NULL text.
+
+    Used as a filter, NULL drops the row; kept as a bare ``startswith`` so
+    Parquet scans receive it as a pushed ``StringStartsWith`` filter.
+    """
+    return datetime_text.startswith(f"{year:04d}")
 
 
 def year_of(datetime_text: Column) -> Column:
