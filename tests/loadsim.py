@@ -32,6 +32,7 @@ def simulate(spark, path):
     calls = sorted({(r.request_id, r.requested_at) for r in read("load_request")}, key=lambda c: (c[1], c[0]))
     tables = {"department": dept, "job": job, "employee": emp}
     report, emp_writes, dim_writes = [], [], []
+    last_rejected = {}
     for req, at in calls:
         for f in sorted(files.get(req, []), key=lambda f: ORDER[f.target]):
             rows = []
@@ -83,9 +84,30 @@ def simulate(spark, path):
                         value = p[1]
                         dim_writes.append((f.target, k, value, at, req))
                     t[k] = value
+            if status in ("schema_mismatch", "constraint_violation", "fk_violation"):
+                keys = [python_int(p[0])[0] for _, p in rows]
+                raws = dict(lines.get(f.file_id, []))
+                verdicts = []
+                for (ln, p), k in zip(rows, keys):
+                    ok = len(p) == LAYOUT[f.target] and not any(
+                        python_int(p[i])[1] for i in ID_POSITIONS[f.target] if i < len(p)
+                    )
+                    ok = ok and k is not None and keys.count(k) == 1
+                    if f.target != "employee":
+                        ok = ok and p[1] is not None and _rtrim_len(p[1]) <= 50
+                    else:
+                        pp = list(p) + [None] * 5
+                        ok = ok and _rtrim_len(pp[1]) <= 50 and _rtrim_len(pp[2]) <= 20
+                        d, j = python_int(pp[3])[0], python_int(pp[4])[0]
+                        ok = ok and (d is None or d in tables["department"]) and (j is None or j in tables["job"])
+                    verdicts.append((f.file_id, ln, f.target, raws[ln], status, ok))
+                last_rejected[f.file_id] = verdicts
+            else:
+                last_rejected.pop(f.file_id, None)
             read_n = 0 if status in ("missing", "empty") else len(rows)
             report.append((req, at, f.file_id, f.target, status, read_n, ins, upd))
     return {
         "tables": tables, "base": base, "report": report,
         "emp_writes": emp_writes, "dim_writes": dim_writes, "calls": calls,
+        "quarantine": [v for rows in last_rejected.values() for v in rows],
     }

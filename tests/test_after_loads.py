@@ -135,3 +135,65 @@ def test_report_export_keeps_rows_and_order(spark):
     from roster.plans import report_queries as RQ
 
     assert rows_of_spark(LQ.report_export(spark, folder(SCALE))) == rows_of_spark(RQ.hires_by_quarter(spark, folder(SCALE)))
+
+
+def test_quarantine_rows(spark, expected):
+    assert_same_rows(rows_of_spark(LQ.quarantine_rows(spark, folder(SCALE))), expected["quarantine"])
+
+
+def test_fk_violations_against_final_dimensions(spark, expected):
+    from tests.test_upload_audits import _typed
+
+    deps, jobs = expected["tables"]["department"], expected["tables"]["job"]
+    want = []
+    for fid, ln, key, _n, _d, dep, job, _ok in _typed(spark, SCALE):
+        bd = dep is not None and dep not in deps
+        bj = job is not None and job not in jobs
+        if bd or bj:
+            want.append((fid, ln, key, dep, job, bd, bj))
+    assert_same_rows(rows_of_spark(LQ.fk_violations(spark, folder(SCALE))), want)
+
+
+def test_late_hire_rows(spark, expected):
+    from tests.test_upload_audits import _quality
+
+    groups = {}
+    for _k, value, at, _req in expected["emp_writes"]:
+        text = value[1]
+        if _quality(text) != "iso":
+            continue
+        hired = dt.datetime.strptime(text[:19], "%Y-%m-%dT%H:%M:%S")
+        q = (hired.month - 1) // 3 + 1
+        end = dt.datetime(hired.year + (q == 4), 1 if q == 4 else 3 * q + 1, 1)
+        on, late, lag = groups.get((hired.year, q), (0, 0, None))
+        if at >= end:
+            days = (at - hired).days
+            groups[(hired.year, q)] = (on, late + 1, days if lag is None else max(lag, days))
+        else:
+            groups[(hired.year, q)] = (on + 1, late, lag)
+    want = [(y, q, on, late, lag) for (y, q), (on, late, lag) in groups.items()]
+    assert_same_rows(rows_of_spark(LQ.late_hire_rows(spark, folder(SCALE))), want)
+
+
+def test_department_headcount_last_change(spark, expected):
+    from roster.streaming import queries as SQ
+
+    where = {k: v[2] for k, v in expected["base"]["employee"].items()}
+    net = {}
+    for key, value, at, req in expected["emp_writes"]:
+        new = value[2]
+        if key not in where:
+            net[(new, at, req)] = net.get((new, at, req), 0) + 1
+        elif where[key] != new:
+            net[(where[key], at, req)] = net.get((where[key], at, req), 0) - 1
+            net[(new, at, req)] = net.get((new, at, req), 0) + 1
+        where[key] = new
+    last = {}
+    for (dep, at, _req), n in net.items():
+        if n != 0:
+            last[dep] = max(last.get(dep, at), at)
+    counts = {}
+    for dep in where.values():
+        counts[dep] = counts.get(dep, 0) + 1
+    want = [(d, n, last.get(d)) for d, n in counts.items()]
+    assert_same_rows(rows_of_spark(SQ.department_headcount_stream(spark, folder(SCALE))), want)
