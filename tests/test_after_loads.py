@@ -12,7 +12,6 @@ from tests.conftest import assert_same_rows, folder, rows_of_spark
 from tests.test_csv_lines import python_fields
 from tests.test_loads import sim
 
-SCALE = "sf0.01"
 
 
 def _versions(base, writes):
@@ -35,15 +34,20 @@ def _history_rows(vers):
     return rows
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def scale(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def expected(spark):
-    return sim(spark, SCALE)
+def expected(spark, scale):
+    return sim(spark, scale)
 
 
-def test_employee_change_history(spark, expected):
+def test_employee_change_history(spark, expected, scale):
     vers = _versions(expected["base"]["employee"], expected["emp_writes"])
     want = [(k, v, *val, s, e) for k, v, val, s, e in _history_rows(vers)]
-    assert_same_rows(rows_of_spark(LQ.employee_change_history(spark, folder(SCALE))), want)
+    assert_same_rows(rows_of_spark(LQ.employee_change_history(spark, folder(scale))), want)
 
 
 def _dim_versions(expected):
@@ -55,12 +59,12 @@ def _dim_versions(expected):
     return out
 
 
-def test_dimension_history(spark, expected):
+def test_dimension_history(spark, expected, scale):
     want = [(t, k, v, val, s, e) for (t, k), seq in _dim_versions(expected).items() for v, val, s, e in seq]
-    assert_same_rows(rows_of_spark(LQ.dimension_history(spark, folder(SCALE))), want)
+    assert_same_rows(rows_of_spark(LQ.dimension_history(spark, folder(scale))), want)
 
 
-def test_department_name_at_hire(spark, expected):
+def test_department_name_at_hire(spark, expected, scale):
     dims = _dim_versions(expected)
     vers = _versions(expected["base"]["employee"], expected["emp_writes"])
     want = []
@@ -80,11 +84,11 @@ def test_department_name_at_hire(spark, expected):
                 then = name
         now = next((name for _v, name, s, e in dseq if e is None), None)
         want.append((key, dep, then, now))
-    assert_same_rows(rows_of_spark(LQ.department_name_at_hire(spark, folder(SCALE))), want)
+    assert_same_rows(rows_of_spark(LQ.department_name_at_hire(spark, folder(scale))), want)
 
 
-def test_migration_reconciliation_law_and_counts(spark, expected):
-    got = {r.table_name: r for r in LQ.migration_reconciliation(spark, folder(SCALE)).collect()}
+def test_migration_reconciliation_law_and_counts(spark, expected, scale):
+    got = {r.table_name: r for r in LQ.migration_reconciliation(spark, folder(scale)).collect()}
     for t in ("department", "job", "employee"):
         r = got[t]
         assert r.final_rows == r.initial_rows + r.inserted_keys
@@ -95,7 +99,7 @@ def test_migration_reconciliation_law_and_counts(spark, expected):
         assert r.files_rejected == sum(statuses.count(s) for s in ("schema_mismatch", "constraint_violation", "fk_violation"))
 
 
-def test_headcount_as_of(spark, expected):
+def test_headcount_as_of(spark, expected, scale):
     vers = _versions(expected["base"]["employee"], expected["emp_writes"])
     want = {}
     for t in quarter_ends():
@@ -107,12 +111,12 @@ def test_headcount_as_of(spark, expected):
                     n, h = want.get(k, (0, 0))
                     want[k] = (n + 1, h + (1 if (value[1] or "").startswith("2021") else 0))
     rows = [(t, d, n, h) for (t, d), (n, h) in want.items()]
-    assert_same_rows(rows_of_spark(LQ.headcount_as_of(spark, folder(SCALE))), rows)
+    assert_same_rows(rows_of_spark(LQ.headcount_as_of(spark, folder(scale))), rows)
 
 
-def test_upsert_batches(spark, expected):
+def test_upsert_batches(spark, expected, scale):
     lines = {}
-    for r in spark.read.parquet(f"{folder(SCALE)}/upload_line.parquet").collect():
+    for r in spark.read.parquet(f"{folder(scale)}/upload_line.parquet").collect():
         if python_fields(r.raw, r.line_no) is not None:
             lines.setdefault(r.file_id, []).append(r.line_no)
     want = []
@@ -122,39 +126,39 @@ def test_upsert_batches(spark, expected):
             for b in range(0, len(nos), 1000):
                 chunk = nos[b:b + 1000]
                 want.append((req, at, fid, b // 1000 + 1, chunk[0], chunk[-1], len(chunk)))
-    assert_same_rows(rows_of_spark(LQ.upsert_batches(spark, folder(SCALE))), want)
+    assert_same_rows(rows_of_spark(LQ.upsert_batches(spark, folder(scale))), want)
 
 
-def test_employee_export_round_trip(spark, expected):
+def test_employee_export_round_trip(spark, expected, scale):
     want = [(k, *v) for k, v in expected["tables"]["employee"].items()]
     want = [tuple(None if x == "" else x for x in row) for row in want]
-    assert_same_rows(rows_of_spark(LQ.employee_export(spark, folder(SCALE))), want)
+    assert_same_rows(rows_of_spark(LQ.employee_export(spark, folder(scale))), want)
 
 
-def test_report_export_keeps_rows_and_order(spark):
+def test_report_export_keeps_rows_and_order(spark, scale):
     from roster.plans import report_queries as RQ
 
-    assert rows_of_spark(LQ.report_export(spark, folder(SCALE))) == rows_of_spark(RQ.hires_by_quarter(spark, folder(SCALE)))
+    assert rows_of_spark(LQ.report_export(spark, folder(scale))) == rows_of_spark(RQ.hires_by_quarter(spark, folder(scale)))
 
 
-def test_quarantine_rows(spark, expected):
-    assert_same_rows(rows_of_spark(LQ.quarantine_rows(spark, folder(SCALE))), expected["quarantine"])
+def test_quarantine_rows(spark, expected, scale):
+    assert_same_rows(rows_of_spark(LQ.quarantine_rows(spark, folder(scale))), expected["quarantine"])
 
 
-def test_fk_violations_against_final_dimensions(spark, expected):
+def test_fk_violations_against_final_dimensions(spark, expected, scale):
     from tests.test_upload_audits import _typed
 
     deps, jobs = expected["tables"]["department"], expected["tables"]["job"]
     want = []
-    for fid, ln, key, _n, _d, dep, job, _ok in _typed(spark, SCALE):
+    for fid, ln, key, _n, _d, dep, job, _ok in _typed(spark, scale):
         bd = dep is not None and dep not in deps
         bj = job is not None and job not in jobs
         if bd or bj:
             want.append((fid, ln, key, dep, job, bd, bj))
-    assert_same_rows(rows_of_spark(LQ.fk_violations(spark, folder(SCALE))), want)
+    assert_same_rows(rows_of_spark(LQ.fk_violations(spark, folder(scale))), want)
 
 
-def test_late_hire_rows(spark, expected):
+def test_late_hire_rows(spark, expected, scale):
     from tests.test_upload_audits import _quality
 
     groups = {}
@@ -172,10 +176,10 @@ def test_late_hire_rows(spark, expected):
         else:
             groups[(hired.year, q)] = (on + 1, late, lag)
     want = [(y, q, on, late, lag) for (y, q), (on, late, lag) in groups.items()]
-    assert_same_rows(rows_of_spark(LQ.late_hire_rows(spark, folder(SCALE))), want)
+    assert_same_rows(rows_of_spark(LQ.late_hire_rows(spark, folder(scale))), want)
 
 
-def test_department_headcount_last_change(spark, expected):
+def test_department_headcount_last_change(spark, expected, scale):
     from roster.streaming import queries as SQ
 
     where = {k: v[2] for k, v in expected["base"]["employee"].items()}
@@ -196,4 +200,4 @@ def test_department_headcount_last_change(spark, expected):
     for dep in where.values():
         counts[dep] = counts.get(dep, 0) + 1
     want = [(d, n, last.get(d)) for d, n in counts.items()]
-    assert_same_rows(rows_of_spark(SQ.department_headcount_stream(spark, folder(SCALE))), want)
+    assert_same_rows(rows_of_spark(SQ.department_headcount_stream(spark, folder(scale))), want)
