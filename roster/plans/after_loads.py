@@ -132,6 +132,21 @@ def migration_reconciliation(store: TableStore) -> DataFrame:
     )
 
 
+def calls_by_status(store: TableStore) -> DataFrame:
+    """Per call of the incremental load, its files counted by outcome."""
+    report = store.read("load_report", L.LOAD_REPORT_SCHEMA)
+    status = F.col("status")
+    return report.groupBy("request_id", "requested_at").agg(
+        F.count("*").alias("files"),
+        F.count_if(status == "loaded").alias("loaded"),
+        F.count_if(status == "missing").alias("missing"),
+        F.count_if(status == "empty").alias("empty"),
+        F.count_if(status.isin(*L.REJECTIONS)).alias("rejected"),
+        F.sum("rows_inserted").alias("rows_inserted"),
+        F.sum("rows_updated").alias("rows_updated"),
+    )
+
+
 def upsert_batches(store: TableStore, upload_rows: DataFrame) -> DataFrame:
     """Commit batches of at most 1,000 rows for every loaded employee file and call."""
     report = store.read("load_report", L.LOAD_REPORT_SCHEMA)

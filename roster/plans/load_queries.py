@@ -147,3 +147,20 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'report-export')}/hires_by_quarter"
     A.export_report(report, path)
     return A.read_report(spark, path, "department STRING, job STRING, q1 BIGINT, q2 BIGINT, q3 BIGINT, q4 BIGINT")
+
+
+def full_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per stored table after the full load: status, rows read and stored."""
+    return run_loads(spark, folder).store.read("full_load_report", L.FULL_REPORT_SCHEMA)
+
+
+def full_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of historical tables the full load rejected, with the checks each breaks."""
+    return run_loads(spark, folder).store.read(
+        "full_load_rejects", "table_name STRING, key BIGINT, reasons ARRAY<STRING>, row STRING"
+    )
+
+
+def load_calls_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per call: how many of its files were loaded, missing, empty or rejected."""
+    return A.calls_by_status(run_loads(spark, folder).store)

@@ -201,3 +201,19 @@ def test_department_headcount_last_change(spark, expected, scale):
         counts[dep] = counts.get(dep, 0) + 1
     want = [(d, n, last.get(d)) for d, n in counts.items()]
     assert_same_rows(rows_of_spark(SQ.department_headcount_stream(spark, folder(scale))), want)
+
+
+def test_calls_by_status_and_full_load_report(spark, expected, scale):
+    per_call = {}
+    for req, at, _fid, _t, status, _n, ins, upd in expected["report"]:
+        row = per_call.setdefault((req, at), [0, 0, 0, 0, 0, 0, 0])
+        row[0] += 1
+        idx = {"loaded": 1, "missing": 2, "empty": 3}.get(status, 4)
+        row[idx] += 1
+        row[5] += ins
+        row[6] += upd
+    want = [(req, at, *v) for (req, at), v in per_call.items()]
+    assert_same_rows(rows_of_spark(LQ.load_calls_by_status(spark, folder(scale))), want)
+    got = {r.table_name: tuple(r)[1:] for r in LQ.full_load_report(spark, folder(scale)).collect()}
+    assert got == {t: ("loaded", len(v), len(v)) for t, v in expected["base"].items()}
+    assert LQ.full_load_rejects(spark, folder(scale)).count() == 0
