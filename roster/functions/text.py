@@ -9,7 +9,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -112,6 +112,19 @@ def iso_instant(text: Column) -> Column:
     )
 
 
+def with_normalized_name(df: DataFrame, name: str, out: str) -> DataFrame:
+    """Add ``out``, the normalised form of column ``name``.
+
+    Only names holding non-ASCII characters can carry accents, so only those
+    rows pass through the Python step; the rest stay on the JVM.
+    """
+    collapsed = F.regexp_replace(F.trim(F.col(name)), " +", " ")
+    plain = F.col(name).isNull() | ~F.col(name).rlike("[^\\x00-\\x7F]")
+    ascii_rows = df.filter(plain).withColumn(out, F.lower(collapsed))
+    other_rows = df.filter(~plain).withColumn(out, F.lower(strip_accents(collapsed)))
+    return ascii_rows.unionByName(other_rows)
+
+
 def normalized_name(name: Column) -> Column:
     """Trim, collapse inner space runs, strip accents, fold case.
 

@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 
 
 def components(edges: DataFrame, node: str, hub: str, max_rounds: int = 100) -> DataFrame:
-    """``node, component`` where component is the smallest node id of its group."""
-    edges = edges.select(node, hub).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
+    """``node, component`` where component is the smallest node id of its group.
+
+    ``edges`` should already be materialised (written or checkpointed): every
+    round reads it twice.
+    """
+    edges = edges.select(node, hub)
+    labels = edges.select(node).distinct().withColumn("label", F.col(node))
     for _ in range(max_rounds):
         hub_min = edges.join(labels, node).groupBy(hub).agg(F.min("label").alias("hl"))
         lowered = edges.join(hub_min, hub).groupBy(node).agg(F.min("hl").alias("label")).checkpoint()

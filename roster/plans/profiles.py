@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roster.functions.text import iso_instant, normalized_name
+from roster.functions.text import iso_instant, with_normalized_name
 from roster.operators.components import components
 from roster.operators.sampling import stratified_sample
 
@@ -58,10 +58,10 @@ def stratified_hire_sample(employee: DataFrame, fraction: float = 0.01, seed: in
 
 def duplicate_people_edges(employee: DataFrame) -> DataFrame:
     """(employee_id, hub): same normalised name with the same hire day, or the same department and job."""
-    norm = normalized_name(F.col("name"))
-    people = employee.select(
-        "employee_id", norm.alias("norm"), F.substring("datetime", 1, 10).alias("day"),
-        "department_id", "job_id",
+    people = with_normalized_name(
+        employee.select("employee_id", "name", "datetime", "department_id", "job_id"), "name", "norm"
+    ).select(
+        "employee_id", "norm", F.substring("datetime", 1, 10).alias("day"), "department_id", "job_id",
     ).filter(F.col("norm").isNotNull() & (F.col("norm") != ""))
     by_day = F.when(F.col("day").isNotNull(), F.to_json(F.array(F.lit("d"), F.col("norm"), F.col("day"))))
     by_job = F.when(
@@ -77,7 +77,8 @@ def possible_duplicate_people(employee: DataFrame) -> DataFrame:
     Hubs carried by a single record link nothing and are dropped before the
     label rounds, which keeps the iterated data to records that do share one.
     """
-    edges = duplicate_people_edges(employee)
+    # written once: both the shared-hub count and the label rounds read it
+    edges = duplicate_people_edges(employee).checkpoint()
     shared = edges.groupBy("hub").agg(F.count("*").alias("n")).filter("n > 1").select("hub")
     edges = edges.join(shared, "hub", "left_semi")
     labels = components(edges, "employee_id", "hub")
