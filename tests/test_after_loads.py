@@ -217,3 +217,28 @@ def test_calls_by_status_and_full_load_report(spark, expected, scale):
     got = {r.table_name: tuple(r)[1:] for r in LQ.full_load_report(spark, folder(scale)).collect()}
     assert got == {t: ("loaded", len(v), len(v)) for t, v in expected["base"].items()}
     assert LQ.full_load_rejects(spark, folder(scale)).count() == 0
+
+
+def test_reports_after_loads_match_sql_over_simulated_tables(spark, expected, scale):
+    import duckdb
+    import pandas as pd
+
+    from roster.plans import reports_sql as RS
+
+    con = duckdb.connect()
+    t = expected["tables"]
+    emp = pd.DataFrame([(k, *v) for k, v in t["employee"].items()],
+                       columns=["employee_id", "name", "datetime", "department_id", "job_id"])
+    emp["department_id"] = emp["department_id"].astype("Int64")
+    emp["job_id"] = emp["job_id"].astype("Int64")
+    dep = pd.DataFrame(list(t["department"].items()), columns=["department_id", "department"])
+    job = pd.DataFrame(list(t["job"].items()), columns=["job_id", "job"])
+    con.register("hire_hist", emp)
+    con.register("dept_hist", dep)
+    con.register("job_hist", job)
+    from tests.conftest import rows_of_duck
+
+    assert_same_rows(rows_of_spark(LQ.hires_by_quarter_after_loads(spark, folder(scale))),
+                     rows_of_duck(con, RS.HIRES_BY_QUARTER_SQL), ordered=True)
+    assert_same_rows(rows_of_spark(LQ.departments_above_mean_after_loads(spark, folder(scale))),
+                     rows_of_duck(con, RS.DEPARTMENTS_ABOVE_MEAN_SQL), ordered=True)
