@@ -246,7 +246,7 @@ def department_headcount(store: TableStore) -> DataFrame:
         .filter(F.col("net") != 0)
         .groupBy("department_id").agg(F.max("requested_at").alias("last_change"))
     )
-    counts = store.read("employee", L.EMPLOYEE_SCHEMA).groupBy("department_id").agg(F.count("*").alias("employees"))
+    counts = L.current_employee(store).groupBy("department_id").agg(F.count("*").alias("employees"))
     # NULL is a department group too, so the join is null-safe
     joined = counts.join(
         changes.withColumnRenamed("department_id", "_d"),

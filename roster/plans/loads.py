@@ -77,13 +77,46 @@ class LoadState:
 
     @classmethod
     def read(cls, store: TableStore, base: bool = False) -> "LoadState":
-        names = BASE_TABLES if base else {t: t for t in STATE_TABLES}
-        return cls(**{t: store.read(names[t], SCHEMAS[t]) for t in STATE_TABLES})
+        if base:
+            return cls(**{t: store.read(BASE_TABLES[t], SCHEMAS[t]) for t in STATE_TABLES})
+        return cls(
+            department=store.read("department", DEPARTMENT_SCHEMA),
+            job=store.read("job", JOB_SCHEMA),
+            employee=current_employee(store),
+        )
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
 
+# Accepted employee writes not yet folded into the stored employee table.
+PENDING = "pending_employee_writes"
+
+
+def current_employee(store: TableStore) -> DataFrame:
+    """The employee table with pending writes applied as it is read.
+
+    Chunked and streaming loads append each chunk's writes instead of
+    rewriting the whole table; the table is rewritten once at the end
+    (``materialize_employee``). Until then, readers see the same rows through
+    this upsert of the latest pending write per key.
+    """
+    stored = store.read("employee", EMPLOYEE_SCHEMA)
+    if not store.has(PENDING):
+        return stored
+    pending = store.read(PENDING, EMPLOYEE_WRITES_SCHEMA)
+    order = F.struct("requested_at", "request_id")
+    return upsert(stored, latest_per_key(pending, "employee_id", order, list(EMPLOYEE.value_columns)), "employee_id")
+
+
+def materialize_employee(store: TableStore, meta: dict | None = None) -> None:
+    """Fold pending writes into the stored employee table (one rewrite)."""
+    if not store.has(PENDING):
+        return
+    path = store.stage("employee", current_employee(store))
+    store.publish(replace={"employee": path}, reset=(PENDING,), meta=meta if meta is not None else store.meta)
+
+
 # --------------------------------------------------------------------------
 # full load
 # --------------------------------------------------------------------------
@@ -204,7 +237,7 @@ def full_load(spark: SparkSession, inputs: Inputs, store: TableStore, all_or_not
         replace[BASE_TABLES[t]] = path
     store.publish(
         replace=replace,
-        reset=("load_report", "employee_writes", "dimension_writes", "rejected_lines"),
+        reset=("load_report", "employee_writes", "dimension_writes", "rejected_lines", PENDING),
         meta={"step": "full_load", "published": True},
     )
     return report
@@ -300,8 +333,12 @@ class IncrementalLoader:
             "file_id", "request_id", "target", "byte_size", "arrived_at"
         ).join(file_checks(self.rows), "file_id", "left")
 
-    def apply(self, state: LoadState, calls: DataFrame) -> dict[str, str]:
-        """Stage the outcome of ``calls`` applied to ``state``; returns staged folders."""
+    def apply(self, state: LoadState, calls: DataFrame, materialize: bool = True) -> dict[str, str]:
+        """Stage the outcome of ``calls`` applied to ``state``; returns staged folders.
+
+        With ``materialize`` the new employee table is staged too; otherwise
+        the chunk's writes are only logged and applied on read.
+        """
         store, rows = self.store, self.rows
         call_files = calls.join(self.files, "request_id").withColumn("load_order", _load_order())
         pre = (
@@ -386,17 +423,18 @@ class IncrementalLoader:
 
         # the tables after this set of calls: last accepted write per key
         order = F.struct("requested_at", "request_id")
-        new_emp = upsert(
-            state.employee,
-            latest_per_key(ew, "employee_id", order, list(EMPLOYEE.value_columns)),
-            "employee_id",
-        )
         staged = {
             "load_report": store.stage("load_report", report),
-            "employee": store.stage("employee", new_emp),
             "employee_writes": ew_path,
             "dimension_writes": dw_path,
         }
+        if materialize:
+            new_emp = upsert(
+                state.employee,
+                latest_per_key(ew, "employee_id", order, list(EMPLOYEE.value_columns)),
+                "employee_id",
+            )
+            staged["employee"] = store.stage("employee", new_emp)
         for spec in DIMENSIONS:
             name_col = spec.value_columns[0]
             latest = latest_per_key(
@@ -461,13 +499,21 @@ class IncrementalLoader:
 PUBLISHED_LOGS = ("load_report", "employee_writes", "dimension_writes", "rejected_lines")
 
 
-def publish_chunk(store: TableStore, staged: dict[str, str], meta: dict, restart: bool = False) -> int:
-    """Publish one applied set of calls: replace the state, extend the logs."""
-    replace = {t: staged[t] for t in STATE_TABLES}
+def publish_chunk(store: TableStore, staged: dict[str, str], meta: dict) -> int:
+    """Publish one applied set of calls: replace the state, extend the logs.
+
+    A staged employee table replaces the stored one and clears the pending
+    writes; otherwise the chunk's writes join the pending ones.
+    """
+    replace = {t: staged[t] for t in ("department", "job")}
     append = {t: staged[t] for t in PUBLISHED_LOGS}
-    if restart:
-        return store.publish(replace={**replace, **append}, meta=meta)
-    return store.publish(replace=replace, append=append, meta=meta)
+    reset: tuple[str, ...] = ()
+    if "employee" in staged:
+        replace["employee"] = staged["employee"]
+        reset = (PENDING,)
+    else:
+        append[PENDING] = staged["employee_writes"]
+    return store.publish(replace=replace, append=append, reset=reset, meta=meta)
 
 
 def incremental_load(
@@ -480,7 +526,9 @@ def incremental_load(
     ``"quarter"``, ``"year"``) applies the calls of each calendar month in turn, publishing
     after each; a rerun against the same store resumes after the last
     published month. ``stop_after`` ends the run after that many chunks (to
-    stop a run on purpose). Starts from the tables the full load stored.
+    stop a run on purpose). Chunks log their employee writes and the table is
+    rewritten once, with the last chunk. Starts from the tables the full load
+    stored.
     """
     loader = IncrementalLoader(spark, inputs, store, work_dir)
     calls = distinct_calls(inputs.load_request)
@@ -495,13 +543,17 @@ def incremental_load(
     chunks = [r._chunk for r in calls.select("_chunk").distinct().orderBy("_chunk").collect()]
     done_through = store.meta.get("chunk") if store.meta.get("step") == "incremental" else None
     applied = 0
-    for chunk in chunks:
+    for i, chunk in enumerate(chunks):
         label = chunk.isoformat()
         if done_through is not None and label <= done_through:
             continue
         if stop_after is not None and applied >= stop_after:
-            break
-        staged = loader.apply(LoadState.read(store), calls.filter(F.col("_chunk") == F.lit(chunk)).drop("_chunk"))
+            return current_employee(store)
+        last = i == len(chunks) - 1
+        staged = loader.apply(
+            LoadState.read(store), calls.filter(F.col("_chunk") == F.lit(chunk)).drop("_chunk"), materialize=last
+        )
         publish_chunk(store, staged, {"step": "incremental", "chunk": label})
         applied += 1
+    materialize_employee(store)
     return store.read("employee")

@@ -51,6 +51,10 @@ class TableStore:
     def has(self, name: str) -> bool:
         return name in self._tables
 
+    def paths(self, name: str) -> list[str]:
+        """Folders of a table's current version."""
+        return list(self._tables.get(name, []))
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The current version of a table; an empty frame of ``schema`` if absent."""
         paths = self._tables.get(name)

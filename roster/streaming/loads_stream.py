@@ -11,7 +11,9 @@ with the set-based pass of ``IncrementalLoader`` and published atomically:
   full load's tables with every applied call plus the new ones, which is
   exactly the result of applying them all in order;
 * the store's last commit records the micro-batch id, so a batch replayed
-  after a restart (Spark re-runs the last uncommitted batch) changes nothing.
+  after a restart (Spark re-runs the last uncommitted batch) changes nothing;
+* batches log their employee writes rather than rewriting the employee
+  table, which is rewritten once when the available log has been read.
 
 After each applied batch, ``after_batch`` callbacks refresh live tables
 (reports, headcounts) from the stored tables.
@@ -53,17 +55,21 @@ def _apply_batch(
         return
     in_order = bounds[0] is None or tuple(bounds[1]) > tuple(bounds[0])
     if in_order:
-        staged = loader.apply(L.LoadState.read(store), new)
+        staged = loader.apply(L.LoadState.read(store), new, materialize=False)
         staged["applied_calls"] = store.stage("applied_calls", new)
-        replace = {t: staged[t] for t in L.STATE_TABLES}
+        replace = {t: staged[t] for t in ("department", "job")}
         append = {t: staged[t] for t in (*L.PUBLISHED_LOGS, "applied_calls")}
+        append[L.PENDING] = staged["employee_writes"]
+        store.publish(replace=replace, append=append, meta=meta)
     else:
+        # rebuild from the full load's tables with every call in order
         every = applied.unionByName(new)
-        staged = loader.apply(L.LoadState.read(store, base=True), every)
+        staged = loader.apply(L.LoadState.read(store, base=True), every, materialize=False)
         staged["applied_calls"] = store.stage("applied_calls", every)
-        replace = {t: staged[t] for t in (*L.STATE_TABLES, *L.PUBLISHED_LOGS, "applied_calls")}
-        append = {}
-    store.publish(replace=replace, append=append, meta=meta)
+        replace = {t: staged[t] for t in ("department", "job", *L.PUBLISHED_LOGS, "applied_calls")}
+        replace["employee"] = store.paths(L.BASE_TABLES["employee"])[0]
+        replace[L.PENDING] = staged["employee_writes"]
+        store.publish(replace=replace, meta=meta)
     for refresh in after_batch:
         live = refresh(store)
         paths = {name: store.stage(name, df) for name, df in live.items()}
@@ -102,4 +108,6 @@ def run_load_stream(
         .start()
     )
     query.awaitTermination()
-    return TableStore(spark, store.root)
+    done = TableStore(spark, store.root)
+    L.materialize_employee(done)
+    return done

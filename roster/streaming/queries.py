@@ -19,13 +19,13 @@ from roster.streaming.volume_stream import run_volume_stream
 
 
 def _hires_live(store: TableStore) -> dict[str, DataFrame]:
-    return {"hires_by_quarter_live": R.hires_by_quarter(
-        store.read("employee"), store.read("department"), store.read("job"), 2021)}
+    state = L.LoadState.read(store)
+    return {"hires_by_quarter_live": R.hires_by_quarter(state.employee, state.department, state.job, 2021)}
 
 
 def _above_mean_live(store: TableStore) -> dict[str, DataFrame]:
-    return {"departments_above_mean_live": R.departments_above_mean(
-        store.read("employee"), store.read("department"), 2021)}
+    state = L.LoadState.read(store)
+    return {"departments_above_mean_live": R.departments_above_mean(state.employee, state.department, 2021)}
 
 
 def _headcount_live(store: TableStore) -> dict[str, DataFrame]:
