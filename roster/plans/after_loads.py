@@ -12,12 +12,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roster.functions.text import datetime_quality, iso_instant, year_prefix
+from roster.functions.text import iso_instant, year_prefix
 from roster.operators.history import valid_at, versions
 from roster.operators.keys import flag_membership
 from roster.operators.numbering import dense_numbers
 from roster.plans import loads as L
-from roster.sources.csv_lines import field, split_fields, typed_employee_rows
+from roster.sources.csv_lines import split_fields, typed_employee_rows
 from roster.sources.store import TableStore
 from roster.specs import EMPLOYEE
 

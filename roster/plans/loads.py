@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster.functions.text import int_text_bad, int_value, rtrim_length
@@ -121,8 +121,12 @@ def materialize_employee(store: TableStore, meta: dict | None = None) -> None:
 # full load
 # --------------------------------------------------------------------------
 
-def _table_findings(df: DataFrame, spec: TableSpec) -> dict:
-    """Counts of each constraint breach, from one aggregation."""
+def _table_findings(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None) -> dict:
+    """Counts of each constraint breach, from one aggregation.
+
+    With ``parents``, rows whose foreign key is set but absent from its
+    parent are counted in the same pass (the parents' keys are joined on).
+    """
     key = F.col(spec.key)
     aggs = [
         F.count("*").alias("rows"),
@@ -133,20 +137,16 @@ def _table_findings(df: DataFrame, spec: TableSpec) -> dict:
         aggs.append(F.count_if(F.col(col).isNull()).alias(f"missing_{col}"))
     for col, limit in spec.max_lengths.items():
         aggs.append(F.count_if(rtrim_length(F.col(col)) > limit).alias(f"long_{col}"))
+    if parents:
+        for fk in spec.foreign_keys:
+            keys = parents[fk.parent].select(F.col(fk.parent_key).alias(fk.column))
+            df = flag_membership(df, fk.column, keys, f"_has_{fk.column}")
+            aggs.append(
+                F.count_if(F.col(fk.column).isNotNull() & ~F.col(f"_has_{fk.column}")).alias(f"orphan_{fk.column}")
+            )
     return df.agg(*aggs).first().asDict()
 
 
-def _orphans(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose non-NULL foreign key is absent from its parent."""
-    cond = F.lit(False)
-    out = df
-    for fk in spec.foreign_keys:
-        keys = parents[fk.parent].select(F.col(fk.parent_key).alias(fk.column))
-        out = flag_membership(out, fk.column, keys, f"_has_{fk.column}")
-        cond = cond | (F.col(fk.column).isNotNull() & ~F.col(f"_has_{fk.column}"))
-    return out.filter(cond).select(*df.columns)
-
-
 def offending_rows(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rows of ``df`` that break a constraint of ``spec``, with the reasons.
 
@@ -200,13 +200,15 @@ def full_load(spark: SparkSession, inputs: Inputs, store: TableStore, all_or_not
         read[spec.name] = f["rows"]
         status[spec.name] = "loaded" if _passes(f) else "constraint_violation"
     emp = sources["employee"]
-    f = _table_findings(emp, EMPLOYEE)
+    f = _table_findings(emp, EMPLOYEE, sources)
     read["employee"] = f["rows"]
+    orphans = {k: v for k, v in f.items() if k.startswith("orphan_")}
+    checks = {k: v for k, v in f.items() if not k.startswith("orphan_")}
     if any(status[s.name] != "loaded" for s in DIMENSIONS):
         status["employee"] = "skipped"
-    elif not _passes(f):
+    elif not _passes(checks):
         status["employee"] = "constraint_violation"
-    elif not _orphans(emp, EMPLOYEE, sources).isEmpty():
+    elif any(orphans.values()):
         status["employee"] = "fk_violation"
     else:
         status["employee"] = "loaded"

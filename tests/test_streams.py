@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from roster.plans import after_loads as A
 from roster.plans import load_queries as LQ
 from roster.plans import loads as L
-from roster.plans import uploads as U
 from roster.session import new_work_dir
 from roster.sources.store import TableStore
 from roster.sources.tables import Inputs
