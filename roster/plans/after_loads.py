@@ -82,7 +82,8 @@ def headcount_as_of(store: TableStore, instants: list[dt.datetime] | None = None
     is one pass over the history and a partial aggregation.
     """
     instants = instants or quarter_ends()
-    arr = F.array(*[F.lit(t).cast("timestamp_ntz") for t in instants])
+    # built from text: a zone-free TIMESTAMP_NTZ whatever the session time zone
+    arr = F.array(*[F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in instants])
     hist = employee_change_history(store)
     covered = F.filter(
         arr,

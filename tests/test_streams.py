@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from roster.plans import load_queries as LQ
@@ -16,8 +17,9 @@ from tests.conftest import assert_same_rows, folder, rows_of_spark
 SCALE = "sf0.01"
 
 
-def test_load_stream_equals_batch_load(spark):
-    path = folder(SCALE)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_stream_equals_batch_load(spark, scale):
+    path = folder(scale)
     assert_same_rows(rows_of_spark(SQ.incremental_load_stream(spark, path)), rows_of_spark(LQ.incremental_load(spark, path)))
 
 
