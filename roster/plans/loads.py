@@ -105,8 +105,13 @@ def current_employee(store: TableStore) -> DataFrame:
     if not store.has(PENDING):
         return stored
     pending = store.read(PENDING, EMPLOYEE_WRITES_SCHEMA)
+    return upsert(stored, latest_per_key_of_writes(pending), "employee_id")
+
+
+def latest_per_key_of_writes(writes: DataFrame) -> DataFrame:
+    """The employee rows left by a set of writes: the latest write of each key."""
     order = F.struct("requested_at", "request_id")
-    return upsert(stored, latest_per_key(pending, "employee_id", order, list(EMPLOYEE.value_columns)), "employee_id")
+    return latest_per_key(writes, "employee_id", order, list(EMPLOYEE.value_columns))
 
 
 def materialize_employee(store: TableStore, meta: dict | None = None) -> None:

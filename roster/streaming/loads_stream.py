@@ -16,7 +16,9 @@ with the set-based pass of ``IncrementalLoader`` and published atomically:
   table, which is rewritten once when the available log has been read.
 
 After each applied batch, ``after_batch`` callbacks refresh live tables
-(reports, headcounts) from the stored tables.
+(reports, headcounts). Each receives the store and the batch's change (the
+written keys' previous rows and the new writes), or ``None`` when the batch
+rebuilt the tables and the live tables must be recomputed.
 """
 
 from __future__ import annotations
@@ -29,11 +31,12 @@ from pyspark.sql import functions as F
 from roster.plans import loads as L
 from roster.sources.store import TableStore
 from roster.sources.tables import Inputs
+from roster.streaming.live import BatchChange
 from roster.streaming.sources import table_stream
 
 APPLIED_CALLS_SCHEMA = "request_id BIGINT, requested_at TIMESTAMP_NTZ"
 
-AfterBatch = Callable[[TableStore], dict[str, DataFrame]]
+AfterBatch = Callable[[TableStore, "BatchChange | None"], dict[str, DataFrame]]
 
 
 def _apply_batch(
@@ -54,8 +57,14 @@ def _apply_batch(
         store.publish(meta=meta)
         return
     in_order = bounds[0] is None or tuple(bounds[1]) > tuple(bounds[0])
+    change = None
     if in_order:
-        staged = loader.apply(L.LoadState.read(store), new, materialize=False)
+        state = L.LoadState.read(store)
+        staged = loader.apply(state, new, materialize=False)
+        writes = store.read_staged(staged["employee_writes"])
+        # the written keys as they were: files of the earlier version stay in place
+        before = state.employee.join(writes.select("employee_id").distinct(), "employee_id", "left_semi")
+        change = BatchChange(before=before, writes=writes)
         staged["applied_calls"] = store.stage("applied_calls", new)
         replace = {t: staged[t] for t in ("department", "job")}
         append = {t: staged[t] for t in (*L.PUBLISHED_LOGS, "applied_calls")}
@@ -70,10 +79,15 @@ def _apply_batch(
         replace["employee"] = store.paths(L.BASE_TABLES["employee"])[0]
         replace[L.PENDING] = staged["employee_writes"]
         store.publish(replace=replace, meta=meta)
-    for refresh in after_batch:
-        live = refresh(store)
+    run_hooks(store, after_batch, change, meta)
+
+
+def run_hooks(store: TableStore, hooks: list[AfterBatch], change: BatchChange | None, meta: dict) -> None:
+    """Stage and publish each hook's live tables, in order."""
+    for hook in hooks:
+        live = hook(store, change)
         paths = {name: store.stage(name, df) for name, df in live.items()}
-        store.publish(replace=paths, meta=meta)
+        store.publish(replace=paths, meta={**meta, "live": "current"})
 
 
 def run_load_stream(
@@ -110,4 +124,8 @@ def run_load_stream(
     query.awaitTermination()
     done = TableStore(spark, store.root)
     L.materialize_employee(done)
+    if hooks and done.meta.get("live") is None:
+        # the last batch brought no new call, so its commit did not refresh
+        # the live tables; recompute them once from the stored tables
+        run_hooks(done, hooks, None, done.meta)
     return done

@@ -8,28 +8,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roster.plans import after_loads as A
 from roster.plans import loads as L
-from roster.plans import reports as R
 from roster.session import apply_recommended_conf, new_work_dir
 from roster.sources.store import TableStore
 from roster.sources.tables import Inputs
+from roster.streaming import live
 from roster.streaming.loads_stream import run_load_stream
 from roster.streaming.volume_stream import run_volume_stream
 
 
-def _hires_live(store: TableStore) -> dict[str, DataFrame]:
-    state = L.LoadState.read(store)
-    return {"hires_by_quarter_live": R.hires_by_quarter(state.employee, state.department, state.job, 2021)}
+def _hires_report(store: TableStore, change) -> dict[str, DataFrame]:
+    return {"hires_by_quarter_live": live.hires_by_quarter_live(store)}
 
 
-def _above_mean_live(store: TableStore) -> dict[str, DataFrame]:
-    state = L.LoadState.read(store)
-    return {"departments_above_mean_live": R.departments_above_mean(state.employee, state.department, 2021)}
+def _above_mean_report(store: TableStore, change) -> dict[str, DataFrame]:
+    return {"departments_above_mean_live": live.departments_above_mean_live(store)}
 
 
-def _headcount_live(store: TableStore) -> dict[str, DataFrame]:
-    return {"department_headcount_live": A.department_headcount(store)}
+def _headcount_report(store: TableStore, change) -> dict[str, DataFrame]:
+    return {"department_headcount_live": live.department_headcount_live(store)}
 
 
 def _stream(spark: SparkSession, folder: str, hooks) -> TableStore:
@@ -45,15 +42,15 @@ def incremental_load_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hires_by_quarter_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream(spark, folder, [_hires_live]).read("hires_by_quarter_live")
+    return _stream(spark, folder, [live.refresh, _hires_report]).read("hires_by_quarter_live")
 
 
 def departments_above_mean_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream(spark, folder, [_above_mean_live]).read("departments_above_mean_live")
+    return _stream(spark, folder, [live.refresh, _above_mean_report]).read("departments_above_mean_live")
 
 
 def department_headcount_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream(spark, folder, [_headcount_live]).read("department_headcount_live")
+    return _stream(spark, folder, [live.refresh, _headcount_report]).read("department_headcount_live")
 
 
 def upload_volume_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,3 +65,33 @@ def test_volume_stream_equals_hourly_batch_counts(spark):
         F.count("*"), F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint"), F.coalesce(F.sum("non_blank"), F.lit(0)).cast("bigint")
     )
     assert_same_rows(rows_of_spark(SQ.upload_volume_stream(spark, path)), rows_of_spark(want))
+
+
+def test_live_tables_updated_batch_by_batch(spark):
+    from roster.streaming import live
+    from roster.streaming import queries as Q
+
+    path = folder(SCALE)
+    inputs = Inputs.read(spark, path)
+    work = new_work_dir(spark, "test-stream-live")
+    log = f"{work}/log"
+    t1, t2 = inputs.load_request.agg(F.percentile_approx("requested_at", [0.33, 0.66])).first()[0]
+    # the log lands in three files, oldest calls first, one file per batch
+    for cond in (F.col("requested_at") < t1,
+                 (F.col("requested_at") >= t1) & (F.col("requested_at") < t2),
+                 F.col("requested_at") >= t2):
+        inputs.load_request.filter(cond).coalesce(1).write.mode("append").parquet(log)
+    calls = spark.readStream.schema(inputs.load_request.schema).option("maxFilesPerTrigger", 1).parquet(log)
+    store = TableStore(spark, f"{work}/store")
+    L.full_load(spark, inputs, store)
+    hooks = [live.refresh, Q._hires_report, Q._above_mean_report, Q._headcount_report]
+    done = run_load_stream(spark, path, store, work, after_batch=hooks, calls_stream=calls)
+    assert done.meta["batch_id"] == 2
+    assert_same_rows(rows_of_spark(done.read("hires_by_quarter_live")),
+                     rows_of_spark(LQ.hires_by_quarter_after_loads(spark, path)))
+    assert_same_rows(rows_of_spark(done.read("departments_above_mean_live")),
+                     rows_of_spark(LQ.departments_above_mean_after_loads(spark, path)))
+    from roster.plans import after_loads as A
+
+    assert_same_rows(rows_of_spark(done.read("department_headcount_live")),
+                     rows_of_spark(A.department_headcount(LQ.run_loads(spark, path).store)))
