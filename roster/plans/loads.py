@@ -33,9 +33,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roster.functions.text import int_text_bad, int_value, rtrim_length
+from roster.functions.text import int_value, rtrim_length
 from roster.operators.keys import flag_membership, latest_per_key, upsert
-from roster.sources.csv_lines import clean_line, field, is_blank, split_fields
+from roster.sources.csv_lines import field, row_checks, scan_lines
 from roster.sources.store import TableStore
 from roster.sources.tables import Inputs
 from roster.specs import DEPARTMENT, DIMENSIONS, EMPLOYEE, JOB, SPECS, TableSpec
@@ -257,35 +257,19 @@ def full_load(spark: SparkSession, inputs: Inputs, store: TableStore, all_or_not
 def parse_upload_rows(upload_line: DataFrame, upload_file: DataFrame) -> DataFrame:
     """Every non-blank upload line parsed and checked in its target's layout.
 
-    One row per line with the raw text, the fields, the key (field 1 as an
-    integer), the typed columns and the row-level check flags, plus
+    One row per line with the raw text, the key (field 1 as an integer), the
+    typed columns, the row-level check flags of ``row_checks``, and
     ``key_rows``: how many rows of the file carry the same key.
     """
-    text = clean_line(F.col("raw"), F.col("line_no"))
-    lines = (
-        upload_line.select("file_id", "line_no", "raw", text.alias("text"))
-        .filter(~is_blank(F.col("text")))
-        .withColumn("fields", split_fields(F.col("text")))
-        .join(upload_file.select("file_id", "target"), "file_id")
-    )
+    checked = row_checks(scan_lines(upload_line, upload_file, keep_raw=True))
     is_emp = F.col("target") == EMPLOYEE.name
-    expected = F.when(is_emp, 5).otherwise(2)
-    id_bad = int_text_bad(field(1)) | (is_emp & (int_text_bad(field(4)) | int_text_bad(field(5))))
-    too_long = F.coalesce(rtrim_length(field(2)) > 50, F.lit(False)) | (
-        is_emp & F.coalesce(rtrim_length(field(3)) > 20, F.lit(False))
-    )
-    rows = lines.select(
-        "file_id", "line_no", "target", "raw",
-        F.size("fields").cast("int").alias("n_fields"),
-        int_value(field(1)).alias("key"),
+    rows = checked.select(
+        "file_id", "line_no", "target", "raw", "n_fields", "key",
         field(2).alias("name"),
         F.when(is_emp, field(3)).alias("datetime"),
         F.when(is_emp, int_value(field(4))).alias("department_id"),
         F.when(is_emp, int_value(field(5))).alias("job_id"),
-        (F.size("fields") != expected).alias("shape_bad"),
-        id_bad.alias("id_bad"),
-        ((~is_emp) & field(2).isNull()).alias("required_null"),
-        too_long.alias("too_long"),
+        "shape_bad", "id_bad", "required_null", "too_long",
     )
     key_rows = rows.filter(F.col("key").isNotNull()).groupBy("file_id", "key").agg(
         F.count("*").alias("key_rows")
@@ -313,11 +297,12 @@ def _load_order() -> Column:
     return F.when(F.col("target") == "department", 0).when(F.col("target") == "job", 1).otherwise(2)
 
 
-def _order(prefix: str = "") -> Column:
+def _order() -> Column:
+    """Position of a call's file among all files of all calls."""
     return F.struct(
-        F.col(f"{prefix}requested_at").alias("requested_at"),
-        F.col(f"{prefix}request_id").alias("request_id"),
-        F.col(f"{prefix}load_order").alias("load_order"),
+        F.col("requested_at").alias("requested_at"),
+        F.col("request_id").alias("request_id"),
+        F.col("load_order").alias("load_order"),
     )
 
 

@@ -48,17 +48,21 @@ def split_fields(text: Column) -> Column:
     return F.transform(raw_fields, _unquote)
 
 
-def scan_lines(upload_line: DataFrame, upload_file: DataFrame) -> DataFrame:
-    """Every non-blank upload line as ``file_id, line_no, target, n_fields, fields``."""
+def scan_lines(upload_line: DataFrame, upload_file: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Every non-blank upload line as ``file_id, line_no, target, n_fields, fields``.
+
+    With ``keep_raw`` the line's original text is kept as ``raw``.
+    """
     text = clean_line(F.col("raw"), F.col("line_no"))
+    extra = ["raw"] if keep_raw else []
     lines = (
-        upload_line.select("file_id", "line_no", text.alias("text"))
+        upload_line.select("file_id", "line_no", *extra, text.alias("text"))
         .filter(~is_blank(F.col("text")))
         .withColumn("fields", split_fields(F.col("text")))
     )
     files = upload_file.select("file_id", "target")
     return lines.join(files, "file_id").select(
-        "file_id", "line_no", "target",
+        "file_id", "line_no", "target", *extra,
         F.size("fields").cast("int").alias("n_fields"), "fields",
     )
 
