@@ -45,23 +45,51 @@ def dimension_history(store: TableStore) -> DataFrame:
     )
 
 
-def department_name_at_hire(store: TableStore) -> DataFrame:
-    """Current employee versions with the department name valid when written."""
+def names_at_write(store: TableStore, target: str) -> DataFrame:
+    """Current employee versions with the ``target`` name valid when written and now.
+
+    ``target`` is ``department`` or ``job``. Versions whose id is NULL are
+    left out; a name is NULL when the id had no version at that moment.
+    """
+    id_col = f"{target}_id"
     current = employee_change_history(store).filter(
-        F.col("valid_to").isNull() & F.col("department_id").isNotNull()
-    ).select("employee_id", "department_id", F.col("valid_from").alias("written_at"))
-    dims = dimension_history(store).filter(F.col("target") == "department")
+        F.col("valid_to").isNull() & F.col(id_col).isNotNull()
+    ).select("employee_id", id_col, F.col("valid_from").alias("written_at"))
+    dims = dimension_history(store).filter(F.col("target") == target)
     matched = current.join(
-        dims.select(F.col("id").alias("department_id"), "name", "valid_from", "valid_to"), "department_id"
+        dims.select(F.col("id").alias(id_col), "name", "valid_from", "valid_to"), id_col
     ).filter(valid_at(F.col("written_at")))
-    then = current.join(
-        matched.select("employee_id", F.col("name").alias("department_then")), "employee_id", "left"
+    then = current.join(matched.select("employee_id", F.col("name").alias("name_then")), "employee_id", "left")
+    now = dims.filter(F.col("valid_to").isNull()).select(F.col("id").alias(id_col), F.col("name").alias("name_now"))
+    return then.join(now, id_col, "left").select("employee_id", id_col, "name_then", "name_now")
+
+
+def department_name_at_hire(store: TableStore) -> DataFrame:
+    """Current employee versions with the department name valid when written."""
+    return names_at_write(store, "department").select(
+        "employee_id", "department_id",
+        F.col("name_then").alias("department_then"), F.col("name_now").alias("department_now"),
     )
-    now = dims.filter(F.col("valid_to").isNull()).select(
-        F.col("id").alias("department_id"), F.col("name").alias("department_now")
+
+
+def rename_impact(store: TableStore) -> DataFrame:
+    """Stored employees whose department or job name changed after they were written.
+
+    Name-grouped reports count such an employee under the current name; this
+    lists them with both names so a reader can see what moved.
+    """
+    parts = {}
+    for target in ("department", "job"):
+        parts[target] = names_at_write(store, target).select(
+            "employee_id", f"{target}_id",
+            F.col("name_then").alias(f"{target}_then"), F.col("name_now").alias(f"{target}_now"),
+        )
+    joined = parts["department"].join(parts["job"], "employee_id", "full")
+    changed = ~F.col("department_then").eqNullSafe(F.col("department_now")) | ~F.col("job_then").eqNullSafe(
+        F.col("job_now")
     )
-    return then.join(now, "department_id", "left").select(
-        "employee_id", "department_id", "department_then", "department_now"
+    return joined.filter(changed).select(
+        "employee_id", "department_id", "department_then", "department_now", "job_id", "job_then", "job_now"
     )
 
 

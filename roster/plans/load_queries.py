@@ -164,3 +164,8 @@ def full_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def load_calls_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per call: how many of its files were loaded, missing, empty or rejected."""
     return A.calls_by_status(run_loads(spark, folder).store)
+
+
+def rename_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored employees whose department or job name changed after they were written."""
+    return A.rename_impact(run_loads(spark, folder).store)

@@ -242,3 +242,27 @@ def test_reports_after_loads_match_sql_over_simulated_tables(spark, expected, sc
                      rows_of_duck(con, RS.HIRES_BY_QUARTER_SQL), ordered=True)
     assert_same_rows(rows_of_spark(LQ.departments_above_mean_after_loads(spark, folder(scale))),
                      rows_of_duck(con, RS.DEPARTMENTS_ABOVE_MEAN_SQL), ordered=True)
+
+
+def test_rename_impact(spark, expected, scale):
+    dims = _dim_versions(expected)
+    vers = _versions(expected["base"]["employee"], expected["emp_writes"])
+
+    def then_now(target, ident, start):
+        seq = dims.get((target, ident), [])
+        then = None
+        for _v, name, s, e in seq:
+            ok = (s is None) if start is None else ((s is None or s <= start) and (e is None or e > start))
+            if ok:
+                then = name
+        return then, next((name for _v, name, s, e in seq if e is None), None)
+
+    want = []
+    for key, seq in vers.items():
+        value, start = seq[-1]
+        dep, job = value[2], value[3]
+        d = then_now("department", dep, start) if dep is not None else (None, None)
+        j = then_now("job", job, start) if job is not None else (None, None)
+        if d[0] != d[1] or j[0] != j[1]:
+            want.append((key, dep, d[0], d[1], job, j[0], j[1]))
+    assert_same_rows(rows_of_spark(LQ.rename_impact(spark, folder(scale))), want)
