@@ -207,6 +207,32 @@ def fk_violations(store: TableStore, upload_rows: DataFrame) -> DataFrame:
     )
 
 
+def file_rejection_reasons(store: TableStore, upload_rows: DataFrame) -> DataFrame:
+    """Per upload file, rows breaking each check, not only the first that failed.
+
+    Counts rows with the wrong field count, id text that is not an integer, a
+    missing or unreadable key, a key shared with another row of the file, a
+    missing dimension name, over-long text, and (employee files) a department
+    or job id absent from the stored dimensions. Files breaking nothing are
+    left out.
+    """
+    rows = flag_membership(upload_rows, "department_id", store.read("department", L.DEPARTMENT_SCHEMA), "_d")
+    rows = flag_membership(rows, "job_id", store.read("job", L.JOB_SCHEMA), "_j")
+    unknown = (F.col("department_id").isNotNull() & ~F.col("_d")) | (F.col("job_id").isNotNull() & ~F.col("_j"))
+    counts = rows.groupBy("file_id", "target").agg(
+        F.count("*").alias("rows"),
+        F.count_if("shape_bad").alias("wrong_fields"),
+        F.count_if("id_bad").alias("bad_ids"),
+        F.count_if(F.col("key").isNull()).alias("null_keys"),
+        F.count_if(F.col("key_rows") > 1).alias("repeated_keys"),
+        F.count_if("required_null").alias("missing_names"),
+        F.count_if("too_long").alias("too_long"),
+        F.count_if(unknown).alias("unknown_refs"),
+    )
+    checks = ["wrong_fields", "bad_ids", "null_keys", "repeated_keys", "missing_names", "too_long", "unknown_refs"]
+    return counts.filter(F.greatest(*[F.col(c) for c in checks]) > 0)
+
+
 def quarantine_rows(store: TableStore) -> DataFrame:
     """Lines of files whose last call rejected them, with the reason and a per-line verdict."""
     report = store.read("load_report", L.LOAD_REPORT_SCHEMA)

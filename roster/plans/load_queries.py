@@ -169,3 +169,9 @@ def load_calls_by_status(spark: SparkSession, folder: str) -> DataFrame:
 def rename_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Stored employees whose department or job name changed after they were written."""
     return A.rename_impact(run_loads(spark, folder).store)
+
+
+def file_rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Per upload file, rows breaking each check (all checks, not only the first)."""
+    run = run_loads(spark, folder)
+    return A.file_rejection_reasons(run.store, run.upload_rows)

@@ -9,7 +9,7 @@ import pytest
 from roster.plans import load_queries as LQ
 from roster.plans.after_loads import quarter_ends
 from tests.conftest import assert_same_rows, folder, rows_of_spark
-from tests.test_csv_lines import python_fields
+from tests.test_csv_lines import python_fields, python_int
 from tests.test_loads import sim
 
 
@@ -266,3 +266,31 @@ def test_rename_impact(spark, expected, scale):
         if d[0] != d[1] or j[0] != j[1]:
             want.append((key, dep, d[0], d[1], job, j[0], j[1]))
     assert_same_rows(rows_of_spark(LQ.rename_impact(spark, folder(scale))), want)
+
+
+def test_file_rejection_reasons(spark, expected, scale):
+    from tests.test_upload_audits import IDS, LIMITS, COLUMNS, _get, _rlen, scanned
+
+    deps, jobs = expected["tables"]["department"], expected["tables"]["job"]
+    per = {}
+    rows = scanned(spark, scale)
+    keys = {}
+    for fid, _ln, _t, f in rows:
+        k = python_int(_get(f, 0))[0]
+        if k is not None:
+            keys[(fid, k)] = keys.get((fid, k), 0) + 1
+    for fid, _ln, t, f in rows:
+        c = per.setdefault((fid, t), [0] * 8)
+        k = python_int(_get(f, 0))[0]
+        c[0] += 1
+        c[1] += len(f) != len(COLUMNS[t])
+        c[2] += any(python_int(_get(f, i))[1] for i in IDS[t])
+        c[3] += k is None
+        c[4] += k is not None and keys[(fid, k)] > 1
+        c[5] += t != "employee" and _get(f, 1) is None
+        c[6] += any(_rlen(_get(f, i)) > n for i, n in LIMITS[t].items())
+        if t == "employee":
+            d, j = python_int(_get(f, 3))[0], python_int(_get(f, 4))[0]
+            c[7] += (d is not None and d not in deps) or (j is not None and j not in jobs)
+    want = [(fid, t, *c) for (fid, t), c in per.items() if max(c[1:]) > 0]
+    assert_same_rows(rows_of_spark(LQ.file_rejection_reasons(spark, folder(scale))), want)
