@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roster.llm.common import table
+from roster.llm.common import table, text_bytes
 from roster.session import stored
 
 DIGIT_BITS = 16
@@ -146,11 +146,11 @@ def shard_by_bytes(docs: DataFrame, shards: int, overhead: int = 16, tolerance:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Put every document into one of 40 shards of nearly equal bytes."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
+    docs = table(spark, folder, "documents").select("doc_id", "text", F.crc32(text_bytes()).alias("text_crc32"))
     return shard_by_bytes(docs, 40).select(
         "doc_id",
         "size",
-        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
