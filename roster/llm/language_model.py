@@ -38,7 +38,8 @@ WORD_BITS = 8
 PLACE_BITS = 24
 PAIRS_IN_BUCKET = 1 << 20
 END = b" "  # no word has a space
-_TOKENS_AT_ONCE = 1 << 22
+_TOKENS_COUNTED = 1 << 22
+_TOKENS_SCORED = 1 << 19
 _MEMO_WORDS = 500_000
 
 
@@ -118,14 +119,14 @@ class Lookup(dict):
         self.new.append(word)
         return place
 
-    def portions(self, batches: Iterable[list[bytes]]) -> Iterator[list[np.ndarray]]:
+    def portions(self, batches: Iterable[list[bytes]], most: int = _TOKENS_COUNTED) -> Iterator[list[np.ndarray]]:
         """The places of the tokens of each text, by a bounded number of tokens (or one longer text)."""
         held, size = [], 0
         for batch in batches:
             for text in batch:
                 held.append(np.fromiter(map(self.__getitem__, tokens(text)), np.int32))
                 size += len(held[-1])
-                if size >= _TOKENS_AT_ONCE:
+                if size >= most:
                     yield held
                     held, size = [], 0
                     if len(self) > _MEMO_WORDS:
@@ -321,7 +322,7 @@ def score(model: Model) -> Callable[[Column], Column]:
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         lookup = Lookup(model, parts)
         for batch in batches:
-            yield pd.concat([of(lookup, portion) for portion in lookup.portions([batch])])
+            yield pd.concat([of(lookup, portion) for portion in lookup.portions([batch], _TOKENS_SCORED)])
             if len(lookup) > _MEMO_WORDS:
                 lookup.forget()
 
