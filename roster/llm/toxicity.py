@@ -15,6 +15,7 @@ distinct word and looked up from then on.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,7 @@ _SLOTS = 1 << 15  # rows of each table of word and character vectors
 _VECTOR = 8
 _GROUPS = range(3, 8)  # bytes in a character group
 _MEMO_WORDS = 100_000
+_FEATURES_AT_ONCE = 20_000
 _WINDOWS_AT_ONCE = 2048
 _SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 _SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
@@ -63,7 +65,7 @@ def word_features(found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     order = np.argsort(np.concatenate(owners), kind="stable")
     counts = np.bincount(np.concatenate(owners), minlength=len(found))
     whole = np.fromiter((hash_word(w) for w in found), np.int64, len(found))
-    return whole, np.concatenate(slots)[order].astype(np.int64), np.concatenate([[0], np.cumsum(counts)[:-1]])
+    return whole, np.concatenate(slots)[order].astype(np.int32), np.concatenate([[0], np.cumsum(counts)[:-1]])
 
 
 def hash_word(word: bytes) -> int:
@@ -250,14 +252,17 @@ def train(texts: list[str], toxic: list[int], rounds: int = 10, seed: int = 7) -
     windows = [windows_of(lexicon.numbers(words(text))) for text in texts]
     starts = np.concatenate([[0], np.cumsum([len(w) for w in windows])[:-1]])
     windows, many = np.vstack(windows), np.array([len(w) for w in windows])
-    whole, groups, first = word_features(list(lexicon))
-    counts = np.diff(np.append(first, len(groups)))
+    known = list(lexicon)
+    parts = [word_features(known[k : k + _FEATURES_AT_ONCE]) for k in range(0, len(known), _FEATURES_AT_ONCE)]
+    whole, groups = (np.concatenate([part[k] for part in parts]) for k in (0, 1))
+    counts = np.concatenate([np.diff(np.append(part[2], len(part[1]))) for part in parts])
+    first = np.cumsum(counts) - counts
     moments = {name: [np.zeros_like(value), np.zeros_like(value)] for name, value in net.items()}
     balance = np.where(labels == 1, len(labels) / labels.sum(), len(labels) / (1 - labels).sum()) / 2
     step, nothing = 0, np.zeros((1, 2 * _VECTOR), np.float32)
     owner = np.repeat(np.arange(len(many)), many)
     for turn in range(rounds):
-        gates = word_gates(net, np.vstack([nothing, word_inputs(net, whole, groups, first)]))
+        gates = np.vstack([word_gates(net, rows) for rows in chain([nothing], (word_inputs(net, *part) for part in parts))])
         logits = window_logits(net, gates, windows)
         top = np.lexsort((logits, owner))[np.cumsum(many) - 1]
         other = starts + rng.integers(0, many)
