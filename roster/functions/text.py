@@ -16,9 +16,9 @@ from pyspark.sql.types import StringType
 from roster.specs import INT32_MAX, INT32_MIN
 
 # Integer text: optional sign, digits, optionally a point followed only by zeros.
-INT_TEXT_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
-# Hire times as the reference layout writes them: yyyy-MM-ddTHH:mm:ssZ.
-ISO_SHAPE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+INT_TEXT_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
+# Hire times in full: yyyy-MM-ddTHH:mm:ssZ.
+ISO_SHAPE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def int_value(text: Column) -> Column:
@@ -121,30 +121,19 @@ def with_normalized_name(df: DataFrame, name: str, out: str) -> DataFrame:
     collapsed = F.regexp_replace(F.trim(F.col(name)), " +", " ")
     plain = F.col(name).isNull() | ~F.col(name).rlike("[^\\x00-\\x7F]")
     ascii_rows = df.filter(plain).withColumn(out, F.lower(collapsed))
-    other_rows = df.filter(~plain).withColumn(out, F.lower(strip_accents(collapsed)))
+    other_rows = df.filter(~plain).withColumn(out, fold_name(collapsed))
     return ascii_rows.unionByName(other_rows)
 
 
-def normalized_name(name: Column) -> Column:
-    """Trim, collapse inner space runs, strip accents, fold case.
-
-    Accents go by Unicode decomposition followed by dropping combining marks,
-    so ``José`` and ``JOSE`` compare equal. Spark SQL has no Unicode
-    normaliser, so that one step is an Arrow-batched pandas UDF.
-    """
-    collapsed = F.regexp_replace(F.trim(name), " +", " ")
-    return F.lower(strip_accents(collapsed))
-
-
 @F.pandas_udf(StringType())
-def strip_accents(texts: pd.Series) -> pd.Series:
-    """Decompose (NFD) and drop combining marks, value by value."""
+def fold_name(texts: pd.Series) -> pd.Series:
+    """Decompose (NFD), drop combining marks and fold case: ``Straße`` and ``STRASSE`` become equal."""
 
     def one(text):
         if text is None:
             return None
         return "".join(
             ch for ch in unicodedata.normalize("NFD", text) if not unicodedata.combining(ch)
-        )
+        ).casefold()
 
     return texts.map(one, na_action="ignore")

@@ -3,7 +3,8 @@
 The loads write their stored tables below the session's checkpoint folder
 (``spark.checkpoint.dir``), which a cluster points at shared storage. A
 completed full-plus-incremental load of a folder is remembered for the rest
-of the application, so several questions reuse one set of stored tables;
+of the application while the folder's files stay the same, so several
+questions reuse one set of stored tables;
 stored tables are never changed in place, so reuse is safe.
 """
 
@@ -18,7 +19,7 @@ from roster.plans import loads as L
 from roster.plans import reports as R
 from roster.session import apply_recommended_conf, new_work_dir
 from roster.sources.store import TableStore
-from roster.sources.tables import Inputs
+from roster.sources.tables import Inputs, tables_version
 
 
 @dataclass
@@ -32,14 +33,14 @@ class LoadRun:
         return self.inputs.upload_line.sparkSession.read.parquet(f"{self.work_dir}/upload_rows")
 
 
-_DONE: dict[tuple[str, str], tuple[str, str]] = {}
+_DONE: dict[tuple, tuple[str, str]] = {}
 
 
 def run_loads(spark: SparkSession, folder: str, chunk_by: str | None = None) -> LoadRun:
     """Full load of the historical export, then every logged call."""
     apply_recommended_conf(spark)
     inputs = Inputs.read(spark, folder)
-    memo = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    memo = (spark.sparkContext.applicationId, tables_version(spark, folder))
     if chunk_by is None and memo in _DONE:
         root, work = _DONE[memo]
         return LoadRun(inputs, TableStore(spark, root), work)

@@ -235,7 +235,7 @@ def full_load(spark: SparkSession, inputs: Inputs, store: TableStore, all_or_not
             out = out.unionByName(r)
         replace["full_load_rejects"] = store.stage("full_load_rejects", out)
     if all_or_nothing and not all_pass:
-        store.publish(replace=replace, meta={"step": "full_load", "published": False})
+        store.publish(replace=replace, meta=store.meta)
         return report
     for t in STATE_TABLES:
         df = sources[t] if status[t] == "loaded" else spark.createDataFrame([], SCHEMAS[t])
@@ -244,7 +244,7 @@ def full_load(spark: SparkSession, inputs: Inputs, store: TableStore, all_or_not
         replace[BASE_TABLES[t]] = path
     store.publish(
         replace=replace,
-        reset=("load_report", "employee_writes", "dimension_writes", "rejected_lines", PENDING),
+        reset=("load_report", "employee_writes", "dimension_writes", "rejected_lines", "applied_calls", PENDING),
         meta={"step": "full_load", "published": True},
     )
     return report
@@ -488,64 +488,82 @@ class IncrementalLoader:
         )
 
 
-PUBLISHED_LOGS = ("load_report", "employee_writes", "dimension_writes", "rejected_lines")
+PUBLISHED_LOGS = ("load_report", "employee_writes", "dimension_writes", "rejected_lines", "applied_calls")
+APPLIED_CALLS_SCHEMA = "request_id BIGINT, requested_at TIMESTAMP_NTZ"
 
 
-def publish_chunk(store: TableStore, staged: dict[str, str], meta: dict) -> int:
-    """Publish one applied set of calls: replace the state, extend the logs.
+@dataclass
+class Applied:
+    """Tables before a set of calls, the folders staged for it, and whether everything was applied anew."""
+
+    before: LoadState
+    staged: dict[str, str]
+    rebuilt: bool
+
+
+def _new_calls(store: TableStore, calls: DataFrame) -> DataFrame:
+    applied = store.read("applied_calls", APPLIED_CALLS_SCHEMA)
+    return distinct_calls(calls).join(applied, ["request_id", "requested_at"], "left_anti")
+
 
-    A staged employee table replaces the stored one and clears the pending
-    writes; otherwise the chunk's writes join the pending ones.
+def apply_new_calls(
+    loader: IncrementalLoader, store: TableStore, calls: DataFrame, meta: dict, materialize: bool = False
+) -> Applied | None:
+    """Apply the calls not yet applied and publish the outcome; None if there are none.
+
+    Calls later than all applied ones are applied to the current tables. If
+    one is earlier, every call is applied in order to the full load's tables.
     """
-    replace = {t: staged[t] for t in ("department", "job")}
-    append = {t: staged[t] for t in PUBLISHED_LOGS}
-    reset: tuple[str, ...] = ()
-    if "employee" in staged:
-        replace["employee"] = staged["employee"]
-        reset = (PENDING,)
+    applied, new = store.read("applied_calls", APPLIED_CALLS_SCHEMA), _new_calls(store, calls)
+    order = F.struct("requested_at", "request_id")
+    last, first = applied.agg(F.max(order)).first()[0], new.agg(F.min(order)).first()[0]
+    if first is None:
+        return None
+    rebuilt = last is not None and tuple(first) < tuple(last)
+    state = LoadState.read(store, base=rebuilt)
+    every = applied.unionByName(new) if rebuilt else new
+    staged = loader.apply(state, every, materialize=materialize)
+    staged["applied_calls"] = store.stage("applied_calls", every)
+    logs, replace, reset = {t: staged[t] for t in PUBLISHED_LOGS}, {t: staged[t] for t in ("department", "job")}, ()
+    if materialize:
+        replace["employee"], reset = staged["employee"], (PENDING,)
     else:
-        append[PENDING] = staged["employee_writes"]
-    return store.publish(replace=replace, append=append, reset=reset, meta=meta)
+        logs[PENDING] = staged["employee_writes"]
+        if rebuilt:
+            replace["employee"] = store.paths(BASE_TABLES["employee"])[0]
+    if rebuilt:
+        store.publish(replace=replace | logs, reset=reset, meta=meta)
+    else:
+        store.publish(replace=replace, append=logs, reset=reset, meta=meta)
+    return Applied(state, staged, rebuilt)
 
 
 def incremental_load(
     spark: SparkSession, inputs: Inputs, store: TableStore, work_dir: str,
     chunk_by: str | None = None, stop_after: int | None = None,
 ) -> DataFrame:
-    """Apply every logged call to the stored tables; returns the final employees.
+    """Apply every logged call not yet applied to the stored tables; returns the final employees.
 
-    ``chunk_by=None`` applies all calls in one set-based pass. ``"month"`` (or
-    ``"quarter"``, ``"year"``) applies the calls of each calendar month in turn, publishing
-    after each; a rerun against the same store resumes after the last
-    published month. ``stop_after`` ends the run after that many chunks (to
+    ``chunk_by=None`` applies them in one set-based pass. ``"month"`` (or
+    ``"quarter"``, ``"year"``) applies the calls of each calendar month in turn,
+    publishing after each. The store lists the calls it holds, so a rerun goes
+    on after the last published month, and calls logged since are applied
+    whatever their date. ``stop_after`` ends the run after that many chunks (to
     stop a run on purpose). Chunks log their employee writes and the table is
-    rewritten once, with the last chunk. Starts from the tables the full load
-    stored.
+    rewritten once at the end. Starts from the tables the full load stored.
     """
     loader = IncrementalLoader(spark, inputs, store, work_dir)
-    calls = distinct_calls(inputs.load_request)
     if chunk_by is None:
-        if store.meta.get("step") != "incremental":
-            staged = loader.apply(LoadState.read(store), calls)
-            publish_chunk(store, staged, {"step": "incremental", "chunk": "all"})
+        apply_new_calls(loader, store, inputs.load_request, {"step": "incremental"}, materialize=True)
+        materialize_employee(store)
         return store.read("employee")
     unit = {"month": "month", "quarter": "quarter", "year": "year"}[chunk_by]
-    calls = calls.withColumn("_chunk", F.date_trunc(unit, "requested_at"))
+    chunk = F.date_trunc(unit, "requested_at")
     # the chunk list is bounded by the calendar span of the log, not its size
-    chunks = [r._chunk for r in calls.select("_chunk").distinct().orderBy("_chunk").collect()]
-    done_through = store.meta.get("chunk") if store.meta.get("step") == "incremental" else None
-    applied = 0
-    for i, chunk in enumerate(chunks):
-        label = chunk.isoformat()
-        if done_through is not None and label <= done_through:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            return current_employee(store)
-        last = i == len(chunks) - 1
-        staged = loader.apply(
-            LoadState.read(store), calls.filter(F.col("_chunk") == F.lit(chunk)).drop("_chunk"), materialize=last
-        )
-        publish_chunk(store, staged, {"step": "incremental", "chunk": label})
-        applied += 1
+    chunks = sorted(row[0] for row in _new_calls(store, inputs.load_request).select(chunk).distinct().collect())
+    for start in chunks[:stop_after]:
+        apply_new_calls(loader, store, inputs.load_request.filter(chunk == F.lit(start)), {"step": "incremental"})
+    if stop_after is not None and stop_after < len(chunks):
+        return current_employee(store)
     materialize_employee(store)
     return store.read("employee")

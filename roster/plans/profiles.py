@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roster.functions.text import iso_instant, with_normalized_name
-from roster.operators.components import components
+from roster.operators.graph import linked_components
 from roster.operators.sampling import stratified_sample
 
 
@@ -74,14 +74,12 @@ def duplicate_people_edges(employee: DataFrame) -> DataFrame:
 def possible_duplicate_people(employee: DataFrame) -> DataFrame:
     """Employees in groups of two or more linked records, with group id and size.
 
-    Hubs carried by a single record link nothing and are dropped before the
-    label rounds, which keeps the iterated data to records that do share one.
+    Each hub is replaced by the smallest id that carries it, so that the rounds
+    compare numbers; hubs carried by a single record link nothing.
     """
-    # written once: both the shared-hub count and the label rounds read it
     edges = duplicate_people_edges(employee).checkpoint()
-    shared = edges.groupBy("hub").agg(F.count("*").alias("n")).filter("n > 1").select("hub")
-    edges = edges.join(shared, "hub", "left_semi")
-    labels = components(edges, "employee_id", "hub")
+    shared = edges.groupBy("hub").agg(F.min("employee_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    labels = linked_components(edges.join(shared, "hub"), "employee_id", "first").withColumnRenamed("node", "employee_id")
     sizes = labels.groupBy("component").agg(F.count("*").alias("size")).filter("size >= 2")
     return labels.join(sizes, "component").select(
         "employee_id", F.col("component").alias("group_id"), "size"

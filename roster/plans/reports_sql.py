@@ -12,66 +12,6 @@ _NAMED = """
   LEFT JOIN job_hist j ON e.job_id = j.job_id
 """
 
-_MONTH = "TRY_CAST(substring(e.datetime, 6, 2) AS INTEGER)"
-
-HIRES_BY_QUARTER_SQL = f"""
-SELECT d.department, j.job,
-       CAST(sum(CASE WHEN {_MONTH} BETWEEN 1 AND 3 THEN 1 ELSE 0 END) AS BIGINT) AS q1,
-       CAST(sum(CASE WHEN {_MONTH} BETWEEN 4 AND 6 THEN 1 ELSE 0 END) AS BIGINT) AS q2,
-       CAST(sum(CASE WHEN {_MONTH} BETWEEN 7 AND 9 THEN 1 ELSE 0 END) AS BIGINT) AS q3,
-       CAST(sum(CASE WHEN {_MONTH} BETWEEN 10 AND 12 THEN 1 ELSE 0 END) AS BIGINT) AS q4
-{_NAMED}
-WHERE substring(e.datetime, 1, 4) = '2021'
-GROUP BY d.department, j.job
-ORDER BY d.department NULLS LAST, j.job NULLS LAST
-"""
-
-HIRES_BY_QUARTER_BY_ID_SQL = f"""
-SELECT e.department_id, e.job_id,
-       CAST(sum(CASE WHEN {_MONTH} BETWEEN 1 AND 3 THEN 1 ELSE 0 END) AS BIGINT) AS q1,
-       CAST(sum(CASE WHEN {_MONTH} BETWEEN 4 AND 6 THEN 1 ELSE 0 END) AS BIGINT) AS q2,
-       CAST(sum(CASE WHEN {_MONTH} BETWEEN 7 AND 9 THEN 1 ELSE 0 END) AS BIGINT) AS q3,
-       CAST(sum(CASE WHEN {_MONTH} BETWEEN 10 AND 12 THEN 1 ELSE 0 END) AS BIGINT) AS q4
-FROM hire_hist e
-WHERE substring(e.datetime, 1, 4) = '2021'
-GROUP BY e.department_id, e.job_id
-"""
-
-HIRES_BY_QUARTER_ALL_YEARS_SQL = f"""
-SELECT CAST(substring(e.datetime, 1, 4) AS INTEGER) AS year, d.department, j.job,
-       CAST(sum(CASE WHEN {_MONTH} BETWEEN 1 AND 3 THEN 1 ELSE 0 END) AS BIGINT) AS q1,
-       CAST(sum(CASE WHEN {_MONTH} BETWEEN 4 AND 6 THEN 1 ELSE 0 END) AS BIGINT) AS q2,
-       CAST(sum(CASE WHEN {_MONTH} BETWEEN 7 AND 9 THEN 1 ELSE 0 END) AS BIGINT) AS q3,
-       CAST(sum(CASE WHEN {_MONTH} BETWEEN 10 AND 12 THEN 1 ELSE 0 END) AS BIGINT) AS q4
-{_NAMED}
-WHERE regexp_matches(substring(e.datetime, 1, 4), '^[0-9]{{4}}$')
-GROUP BY 1, d.department, j.job
-ORDER BY 1, 2 NULLS LAST, 3 NULLS LAST
-"""
-
-_YEAR_MEAN = """
-  (SELECT avg(n) FROM (SELECT department_id, count(*) AS n FROM hire_hist
-                       WHERE substring(datetime, 1, 4) = '2021' AND department_id IS NOT NULL
-                       GROUP BY department_id))
-"""
-
-DEPARTMENTS_ABOVE_MEAN_SQL = f"""
-SELECT e.department_id, d.department, count(*) AS hired
-FROM hire_hist e LEFT JOIN dept_hist d ON e.department_id = d.department_id
-GROUP BY e.department_id, d.department
-HAVING count(*) > {_YEAR_MEAN}
-ORDER BY hired DESC, e.department_id NULLS LAST
-"""
-
-DEPARTMENTS_ABOVE_MEAN_YEAR_SCOPE_SQL = f"""
-SELECT e.department_id, d.department, count(*) AS hired
-FROM hire_hist e LEFT JOIN dept_hist d ON e.department_id = d.department_id
-WHERE substring(e.datetime, 1, 4) = '2021'
-GROUP BY e.department_id, d.department
-HAVING count(*) > {_YEAR_MEAN}
-ORDER BY hired DESC, e.department_id NULLS LAST
-"""
-
 DEPARTMENTS_ABOVE_MEAN_BY_YEAR_SQL = """
 WITH c AS (
   SELECT CAST(substring(datetime, 1, 4) AS INTEGER) AS year, department_id, count(*) AS hired
@@ -175,7 +115,9 @@ FROM c a
 """
 
 QUARTER_OVER_QUARTER_CHANGE_SQL = f"""
-WITH r AS ({HIRES_BY_QUARTER_SQL.replace("ORDER BY d.department NULLS LAST, j.job NULLS LAST", "")}),
+WITH hires AS (SELECT d.department, j.job, (TRY_CAST(substring(e.datetime, 6, 2) AS INTEGER) + 2) // 3 AS quarter
+               {_NAMED} WHERE e.datetime LIKE '2021%'),
+     r AS (SELECT department, job, count(*) FILTER (quarter = 1) AS q1, count(*) FILTER (quarter = 2) AS q2, count(*) FILTER (quarter = 3) AS q3, count(*) FILTER (quarter = 4) AS q4 FROM hires GROUP BY ALL),
 s AS (
   SELECT department, job, 1 AS quarter, q1 AS hires, NULL::BIGINT AS change FROM r
   UNION ALL SELECT department, job, 2, q2, q2 - q1 FROM r

@@ -19,7 +19,8 @@ from roster.specs import EMPLOYEE, NULL_TOKENS, SPECS
 # One field after a comma: a quoted run (closing quote optional, then any
 # text up to the next comma) or plain text up to the next comma. Each line is
 # parsed with a comma put in front, so no field match is ever empty.
-FIELD_PATTERN = r',("(?:[^"]|"")*"?[^,]*|[^,]*)'
+# Possessive repeats keep long quoted fields off the matcher's stack.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
 
 
 def clean_line(raw: Column, line_no: Column) -> Column:
@@ -34,8 +35,8 @@ def is_blank(text: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'(?s)^"((?:[^"]|"")*)', 1)
-    rest = F.regexp_extract(field, r'(?s)^"(?:[^"]|"")*"?(.*)$', 1)
+    inner = F.regexp_extract(field, r'(?s)^"((?:[^"]++|"")*+)', 1)
+    rest = F.regexp_extract(field, r'(?s)^"(?:[^"]++|"")*+"?(.*+)\z', 1)
     value = F.when(
         field.startswith('"'), F.concat(F.regexp_replace(inner, '""', '"'), rest)
     ).otherwise(field)
@@ -58,10 +59,9 @@ def scan_lines(upload_line: DataFrame, upload_file: DataFrame, keep_raw: bool =
     lines = (
         upload_line.select("file_id", "line_no", *extra, text.alias("text"))
         .filter(~is_blank(F.col("text")))
-        .withColumn("fields", split_fields(F.col("text")))
     )
     files = upload_file.select("file_id", "target")
-    return lines.join(files, "file_id").select(
+    return lines.join(files, "file_id").withColumn("fields", split_fields(F.col("text"))).select(
         "file_id", "line_no", "target", *extra,
         F.size("fields").cast("int").alias("n_fields"), "fields",
     )

@@ -33,7 +33,9 @@ class TableStore:
         try:
             commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
             latest = commits.orderBy("seq", ascending=False).limit(1).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             latest = []
         if not latest:
             return 0, {}, {}
@@ -95,6 +97,7 @@ class TableStore:
         record = self.spark.createDataFrame(
             [(seq, json.dumps(tables), json.dumps(meta or {}))], _COMMIT_SCHEMA
         )
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{seq:06d}")
+        # a folder for each attempt: one that was cut short stays empty and in nobody's way
+        record.coalesce(1).write.json(f"{self.root}/_commits/{seq:06d}-{uuid.uuid4().hex[:8]}")
         self._seq, self._tables, self._meta = seq, tables, dict(meta or {})
         return seq

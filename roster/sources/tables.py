@@ -41,3 +41,20 @@ class Inputs:
     @property
     def employee(self) -> DataFrame:
         return self.hire_hist
+
+
+def file_status(spark: SparkSession, path: str):
+    """What the path's own file system says of it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at)
+
+
+def tables_version(spark: SparkSession, folder: str) -> tuple:
+    """Changes when a file of an input table is added, removed or rewritten."""
+    found = []
+    for name in INPUT_TABLES:
+        at = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+        size = files.getContentSummary(at)
+        found.append((at.toString(), size.getLength(), size.getFileCount(), files.getFileStatus(at).getModificationTime()))
+    return tuple(found)

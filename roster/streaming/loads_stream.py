@@ -34,8 +34,6 @@ from roster.sources.tables import Inputs
 from roster.streaming.live import BatchChange
 from roster.streaming.sources import table_stream
 
-APPLIED_CALLS_SCHEMA = "request_id BIGINT, requested_at TIMESTAMP_NTZ"
-
 AfterBatch = Callable[[TableStore, "BatchChange | None"], dict[str, DataFrame]]
 
 
@@ -45,49 +43,31 @@ def _apply_batch(
 ) -> None:
     spark = batch.sparkSession
     store = TableStore(spark, store_root)
+    behind = bool(after_batch) and "batch_id" in store.meta and store.meta.get("live") is None
     if store.meta.get("batch_id", -1) >= batch_id:
+        if behind:  # stopped after the batch was published, before the live tables were
+            run_hooks(store, after_batch, None, store.meta)
         return
-    applied = store.read("applied_calls", APPLIED_CALLS_SCHEMA)
-    new = L.distinct_calls(batch).join(applied, ["request_id", "requested_at"], "left_anti")
-    last = applied.agg(F.max(F.struct("requested_at", "request_id")).alias("m"))
-    first_new = new.agg(F.min(F.struct("requested_at", "request_id")).alias("m"))
-    bounds = (last.first().m, first_new.first().m)
     meta = {"step": "incremental", "chunk": "stream", "batch_id": batch_id}
-    if bounds[1] is None:
-        store.publish(meta=meta)
+    applied = L.apply_new_calls(loader, store, batch, meta)
+    if applied is None:
+        store.publish(meta={**store.meta, **meta})
         return
-    in_order = bounds[0] is None or tuple(bounds[1]) > tuple(bounds[0])
     change = None
-    if in_order:
-        state = L.LoadState.read(store)
-        staged = loader.apply(state, new, materialize=False)
-        writes = store.read_staged(staged["employee_writes"])
+    if not applied.rebuilt and not behind:
+        writes = store.read_staged(applied.staged["employee_writes"])
         # the written keys as they were: files of the earlier version stay in place
-        before = state.employee.join(writes.select("employee_id").distinct(), "employee_id", "left_semi")
+        before = applied.before.employee.join(writes.select("employee_id").distinct(), "employee_id", "left_semi")
         change = BatchChange(before=before, writes=writes)
-        staged["applied_calls"] = store.stage("applied_calls", new)
-        replace = {t: staged[t] for t in ("department", "job")}
-        append = {t: staged[t] for t in (*L.PUBLISHED_LOGS, "applied_calls")}
-        append[L.PENDING] = staged["employee_writes"]
-        store.publish(replace=replace, append=append, meta=meta)
-    else:
-        # rebuild from the full load's tables with every call in order
-        every = applied.unionByName(new)
-        staged = loader.apply(L.LoadState.read(store, base=True), every, materialize=False)
-        staged["applied_calls"] = store.stage("applied_calls", every)
-        replace = {t: staged[t] for t in ("department", "job", *L.PUBLISHED_LOGS, "applied_calls")}
-        replace["employee"] = store.paths(L.BASE_TABLES["employee"])[0]
-        replace[L.PENDING] = staged["employee_writes"]
-        store.publish(replace=replace, meta=meta)
     run_hooks(store, after_batch, change, meta)
 
 
 def run_hooks(store: TableStore, hooks: list[AfterBatch], change: BatchChange | None, meta: dict) -> None:
-    """Stage and publish each hook's live tables, in order."""
-    for hook in hooks:
+    """Stage and publish each hook's live tables, in order; the last publish marks them as current."""
+    for k, hook in enumerate(hooks, 1):
         live = hook(store, change)
         paths = {name: store.stage(name, df) for name, df in live.items()}
-        store.publish(replace=paths, meta={**meta, "live": "current"})
+        store.publish(replace=paths, meta={**meta, "live": "current"} if k == len(hooks) else meta)
 
 
 def run_load_stream(

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from roster.plans import upload_queries as UQ
+from roster.sources.csv_lines import split_fields
 from roster.specs import NULL_TOKENS
 from tests.conftest import assert_same_rows, folder
 
@@ -112,3 +114,10 @@ def test_parser_edge_cases(spark):
     got = [r.f for r in df.select(split_fields(clean_line(F.col("raw"), F.col("line_no"))).alias("f")).collect()]
     assert got == [e for _, e in cases]
     assert [python_fields(t, 1) for t, _ in cases] == [e for _, e in cases]
+
+
+def test_long_quoted_fields(spark):
+    long, doubled = "a" * 100_000, '""' * 10_000
+    df = spark.createDataFrame([(f'1,"{long}, b",x',), (f'2,"{doubled}",y',)], "t string")
+    rows = [r[0] for r in df.select(split_fields(F.col("t"))).collect()]
+    assert rows == [["1", f"{long}, b", "x"], ["2", '"' * 10_000, "y"]]

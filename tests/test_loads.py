@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 import pytest
 
 from roster.plans import loads as L
@@ -90,3 +91,32 @@ def test_stop_inside_a_chunk_leaves_no_visible_change(spark, monkeypatch):
     L.incremental_load(spark, inputs, final, work, chunk_by="year")
     assert_same_rows([tuple(r) for r in final.read("employee").collect()], _employees(expected))
     assert_same_rows([tuple(r) for r in final.read("load_report").collect()], expected["report"])
+
+
+def test_calls_logged_after_a_load_are_applied_once(spark):
+    scale = "sf0.01"
+    expected = sim(spark, scale)
+    inputs = Inputs.read(spark, folder(scale))
+    work = new_work_dir(spark, "test-later-calls")
+    store = TableStore(spark, f"{work}/store")
+    L.full_load(spark, inputs, store)
+    early = replace(inputs, load_request=inputs.load_request.filter("request_id % 3 > 0"))
+    L.incremental_load(spark, early, store, work)
+    L.incremental_load(spark, inputs, store, work)
+    seq = store.seq
+    L.incremental_load(spark, inputs, store, work)
+    assert store.seq == seq
+    assert_same_rows([tuple(r) for r in store.read("employee").collect()], _employees(expected))
+    assert_same_rows([tuple(r) for r in store.read("load_report").collect()], expected["report"])
+
+
+def test_a_commit_cut_short_does_not_block_the_next(spark):
+    root = f"{new_work_dir(spark, 'test-commit')}/store"
+    store = TableStore(spark, root)
+    store.publish(replace={"t": store.stage("t", spark.range(3))})
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/_commits/000002-cut/_temporary/0")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    again = TableStore(spark, root)
+    assert again.seq == 1
+    again.publish(replace={"t": again.stage("t", spark.range(5))})
+    assert TableStore(spark, root).read("t").count() == 5

@@ -81,7 +81,7 @@ def _norm(name):
         return None
     t = " ".join(p for p in name.strip(" ").split(" ") if p != "") if name.strip(" ") else ""
     t = "".join(c for c in unicodedata.normalize("NFD", t) if not unicodedata.combining(c))
-    return t.lower()
+    return t.casefold()
 
 
 @pytest.mark.parametrize("scale", SCALES)

@@ -9,12 +9,6 @@ from roster.plans import reports_sql as S
 from tests.conftest import assert_same_rows, duck, folder, rows_of_duck, rows_of_spark
 
 CASES = [
-    ("hires_by_quarter", RQ.hires_by_quarter, S.HIRES_BY_QUARTER_SQL, True),
-    ("hires_by_quarter_by_id", RQ.hires_by_quarter_by_id, S.HIRES_BY_QUARTER_BY_ID_SQL, False),
-    ("hires_by_quarter_all_years", RQ.hires_by_quarter_all_years, S.HIRES_BY_QUARTER_ALL_YEARS_SQL, True),
-    ("departments_above_mean", RQ.departments_above_mean, S.DEPARTMENTS_ABOVE_MEAN_SQL, True),
-    ("departments_above_mean_year_scope", RQ.departments_above_mean_year_scope,
-     S.DEPARTMENTS_ABOVE_MEAN_YEAR_SCOPE_SQL, True),
     ("departments_above_mean_by_year", RQ.departments_above_mean_by_year,
      S.DEPARTMENTS_ABOVE_MEAN_BY_YEAR_SQL, False),
     ("hires_per_department", RQ.hires_per_department, S.HIRES_PER_DEPARTMENT_SQL, False),

@@ -9,7 +9,7 @@ from roster.plans import load_queries as LQ
 from roster.plans import loads as L
 from roster.session import new_work_dir
 from roster.sources.store import TableStore
-from roster.sources.tables import Inputs
+from roster.sources.tables import INPUT_TABLES, Inputs, read_table
 from roster.streaming import queries as SQ
 from roster.streaming.loads_stream import run_load_stream
 from tests.conftest import assert_same_rows, folder, rows_of_spark
@@ -95,3 +95,17 @@ def test_live_tables_updated_batch_by_batch(spark):
 
     assert_same_rows(rows_of_spark(done.read("department_headcount_live")),
                      rows_of_spark(A.department_headcount(LQ.run_loads(spark, path).store)))
+
+
+def test_tables_stored_as_folders_are_streamed_and_reread(spark):
+    path, copy = folder(SCALE), new_work_dir(spark, "test-folders")
+    for name in INPUT_TABLES:
+        rows = read_table(spark, path, name)
+        first = rows.filter("request_id % 2 = 0") if name == "load_request" else rows
+        first.repartition(3).write.parquet(f"{copy}/{name}.parquet")
+    before = LQ.load_report(spark, copy).count()
+    rest = read_table(spark, path, "load_request").filter("request_id % 2 = 1")
+    rest.repartition(3).write.mode("append").parquet(f"{copy}/load_request.parquet")
+    assert_same_rows(rows_of_spark(LQ.load_report(spark, copy)), rows_of_spark(LQ.load_report(spark, path)))
+    assert before < LQ.load_report(spark, copy).count()
+    assert_same_rows(rows_of_spark(SQ.incremental_load_stream(spark, copy)), rows_of_spark(LQ.incremental_load(spark, path)))
