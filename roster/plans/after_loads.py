@@ -8,6 +8,7 @@ where lines are needed) and returns a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from roster.operators.history import valid_at, versions
 from roster.operators.keys import flag_membership
 from roster.operators.numbering import dense_numbers
 from roster.plans import loads as L
-from roster.sources.csv_lines import split_fields, typed_employee_rows
+from roster.sources.csv_lines import split_fields
 from roster.sources.store import TableStore
 from roster.specs import EMPLOYEE
 
@@ -25,7 +26,24 @@ from roster.specs import EMPLOYEE
 BATCH_ROWS = 1000
 
 
+def derived(store: TableStore, name: str, build: Callable[[TableStore], DataFrame]) -> DataFrame:
+    """The stored table ``name``, one of ``loads.DERIVED``; written by ``build`` if calls were applied since."""
+    if not store.has(name):
+        store.publish(replace={name: store.stage(name, build(store))}, meta=store.meta)
+    return store.read(name)
+
+
 def employee_change_history(store: TableStore) -> DataFrame:
+    """Every state of every employee with its validity, from the stored history table."""
+    return derived(store, "employee_history", _employee_versions)
+
+
+def dimension_history(store: TableStore) -> DataFrame:
+    """Every name of every department and job with its validity, from the stored history table."""
+    return derived(store, "dimension_history", _dimension_versions)
+
+
+def _employee_versions(store: TableStore) -> DataFrame:
     base = store.read("base_employee", L.EMPLOYEE_SCHEMA)
     writes = store.read("employee_writes", L.EMPLOYEE_WRITES_SCHEMA)
     return versions(base, writes, ["employee_id"], list(EMPLOYEE.value_columns)).select(
@@ -33,7 +51,7 @@ def employee_change_history(store: TableStore) -> DataFrame:
     )
 
 
-def dimension_history(store: TableStore) -> DataFrame:
+def _dimension_versions(store: TableStore) -> DataFrame:
     base = store.read("base_department", L.DEPARTMENT_SCHEMA).select(
         F.lit("department").alias("target"), F.col("department_id").alias("id"), F.col("department").alias("name")
     ).unionByName(store.read("base_job", L.JOB_SCHEMA).select(
@@ -56,10 +74,8 @@ def names_at_write(store: TableStore, target: str) -> DataFrame:
         F.col("valid_to").isNull() & F.col(id_col).isNotNull()
     ).select("employee_id", id_col, F.col("valid_from").alias("written_at"))
     dims = dimension_history(store).filter(F.col("target") == target)
-    matched = current.join(
-        dims.select(F.col("id").alias(id_col), "name", "valid_from", "valid_to"), id_col
-    ).filter(valid_at(F.col("written_at")))
-    then = current.join(matched.select("employee_id", F.col("name").alias("name_then")), "employee_id", "left")
+    names = dims.select(F.col("id").alias("_id"), F.col("name").alias("name_then"), "valid_from", "valid_to")
+    then = current.join(names, (F.col(id_col) == F.col("_id")) & valid_at(F.col("written_at")), "left")
     now = dims.filter(F.col("valid_to").isNull()).select(F.col("id").alias(id_col), F.col("name").alias("name_now"))
     return then.join(now, id_col, "left").select("employee_id", id_col, "name_then", "name_now")
 
@@ -106,22 +122,24 @@ def quarter_ends(first_year: int = 2021, last_year: int = 2024) -> list[dt.datet
 def headcount_as_of(store: TableStore, instants: list[dt.datetime] | None = None) -> DataFrame:
     """Stored employees per department at each instant, from the change history.
 
-    Each version is exploded into the (few) instants it covers, so the work
-    is one pass over the history and a partial aggregation.
+    Versions are counted by department and validity first; only these counts
+    are repeated for the (few) instants they cover.
     """
     instants = instants or quarter_ends()
     # built from text: a zone-free TIMESTAMP_NTZ whatever the session time zone
     arr = F.array(*[F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in instants])
-    hist = employee_change_history(store)
+    spans = employee_change_history(store).groupBy("department_id", "valid_from", "valid_to").agg(
+        F.count("*").alias("employees"),
+        F.count_if(year_prefix(F.col("datetime"), 2021)).alias("hired_2021"),
+    )
     covered = F.filter(
         arr,
         lambda t: (F.col("valid_from").isNull() | (F.col("valid_from") <= t))
         & (F.col("valid_to").isNull() | (F.col("valid_to") > t)),
     )
-    rows = hist.select("department_id", "datetime", F.explode(covered).alias("as_of"))
+    rows = spans.select("department_id", "employees", "hired_2021", F.explode(covered).alias("as_of"))
     return rows.groupBy("as_of", "department_id").agg(
-        F.count("*").alias("employees"),
-        F.count_if(year_prefix(F.col("datetime"), 2021)).alias("hired_2021"),
+        F.sum("employees").alias("employees"), F.sum("hired_2021").alias("hired_2021")
     )
 
 
@@ -312,6 +330,10 @@ def department_headcount(store: TableStore) -> DataFrame:
 
 # -- exports ---------------------------------------------------------------
 
+# One record: text up to a line break outside quotes.
+_RECORD_PATTERN = r'(?:[^"\n]++|"(?:[^"]++|"")*+"?)++'
+
+
 def _csv_field(c: Column) -> Column:
     """A value in CSV form: quoted (inner quotes doubled) when it needs it."""
     text = c.cast("string")
@@ -327,16 +349,15 @@ def export_employees(employee: DataFrame, path: str) -> None:
 
 
 def read_exported_employees(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back with the upload reader's rules."""
-    lines = spark.read.text(path).select(
-        F.input_file_name().alias("_file"), F.col("value").alias("raw")
-    ).filter(F.trim("raw") != "")
-    scanned = lines.select(
-        F.lit(0).cast("bigint").alias("file_id"), F.lit(0).alias("line_no"), F.lit("employee").alias("target"),
-        F.size(split_fields(F.col("raw"))).cast("int").alias("n_fields"),
-        split_fields(F.col("raw")).alias("fields"),
-    )
-    return typed_employee_rows(scanned).select(*EMPLOYEE.columns)
+    """Read an export back with the upload reader's rules; quoted fields may span lines.
+
+    The files are read whole, as none holds more than ``BATCH_ROWS`` rows.
+    """
+    files = spark.read.text(path, wholetext=True)
+    records = files.select(F.explode(F.regexp_extract_all("value", F.lit(_RECORD_PATTERN), F.lit(0))).alias("record"))
+    fields = records.select(split_fields(F.col("record")).alias("fields"))
+    values = {name: F.get("fields", F.lit(i)) for i, name in enumerate(EMPLOYEE.columns)}
+    return fields.select(*[(v.try_cast("long") if c in EMPLOYEE.id_columns else v).alias(c) for c, v in values.items()])
 
 
 # Report CSV: NULL is written as \N and an empty string as "", so the two

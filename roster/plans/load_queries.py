@@ -10,6 +10,7 @@ stored tables are never changed in place, so reuse is safe.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roster.plans import after_loads as A
 from roster.plans import loads as L
 from roster.plans import reports as R
-from roster.session import apply_recommended_conf, new_work_dir
+from roster.session import apply_recommended_conf, checkpoint_root, new_work_dir
 from roster.sources.store import TableStore
 from roster.sources.tables import Inputs, tables_version
 
@@ -26,31 +27,29 @@ from roster.sources.tables import Inputs, tables_version
 class LoadRun:
     inputs: Inputs
     store: TableStore
-    work_dir: str
 
     @property
     def upload_rows(self) -> DataFrame:
-        return self.inputs.upload_line.sparkSession.read.parquet(f"{self.work_dir}/upload_rows")
+        if self.store.has("upload_rows"):
+            return self.store.read("upload_rows")
+        return L.parse_upload_rows(self.inputs.upload_line, self.inputs.upload_file)
 
 
-_DONE: dict[tuple, tuple[str, str]] = {}
+_DONE: dict[tuple, str] = {}
 
 
-def run_loads(spark: SparkSession, folder: str, chunk_by: str | None = None) -> LoadRun:
+def run_loads(spark: SparkSession, folder: str) -> LoadRun:
     """Full load of the historical export, then every logged call."""
     apply_recommended_conf(spark)
     inputs = Inputs.read(spark, folder)
     memo = (spark.sparkContext.applicationId, tables_version(spark, folder))
-    if chunk_by is None and memo in _DONE:
-        root, work = _DONE[memo]
-        return LoadRun(inputs, TableStore(spark, root), work)
-    work = new_work_dir(spark, "loads")
-    store = TableStore(spark, f"{work}/store")
+    if memo in _DONE:
+        return LoadRun(inputs, TableStore(spark, _DONE[memo]))
+    store = TableStore(spark, f"{new_work_dir(spark, 'loads')}/store")
     L.full_load(spark, inputs, store)
-    L.incremental_load(spark, inputs, store, work, chunk_by=chunk_by)
-    if chunk_by is None:
-        _DONE[memo] = (store.root, work)
-    return LoadRun(inputs, store, work)
+    L.incremental_load(spark, inputs, store)
+    _DONE[memo] = store.root
+    return LoadRun(inputs, store)
 
 
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +71,18 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_load_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """The incremental load published year by year; a rerun resumes after the last year."""
-    return run_loads(spark, folder, chunk_by="year").store.read("employee")
+    """The incremental load published year by year.
+
+    The store's folder is named by the input files, so that a run started
+    again finds what was published and goes on after the last year.
+    """
+    apply_recommended_conf(spark)
+    inputs = Inputs.read(spark, folder)
+    name = hashlib.sha256(repr(tables_version(spark, folder)).encode()).hexdigest()[:16]
+    store = TableStore(spark, f"{checkpoint_root(spark)}/roster/resumable-load-{name}/store")
+    if not store.has("employee"):
+        L.full_load(spark, inputs, store)
+    return L.incremental_load(spark, inputs, store, chunk_by="year")
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,12 +131,7 @@ def fk_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of rejected files, also written to the store's ``quarantine`` table."""
-    run = run_loads(spark, folder)
-    store = run.store
-    if not store.has("quarantine"):
-        path = store.stage("quarantine", A.quarantine_rows(store))
-        store.publish(replace={"quarantine": path}, meta=store.meta)
-    return store.read("quarantine")
+    return A.derived(run_loads(spark, folder).store, "quarantine", A.quarantine_rows)
 
 
 def late_hire_rows(spark: SparkSession, folder: str) -> DataFrame:

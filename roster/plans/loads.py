@@ -35,6 +35,8 @@ from pyspark.sql import functions as F
 
 from roster.functions.text import int_value, rtrim_length
 from roster.operators.keys import flag_membership, latest_per_key, upsert
+from roster.session import stored
+from roster.sources.csv_files import csv_bytes, read_csv
 from roster.sources.csv_lines import field, row_checks, scan_lines
 from roster.sources.store import TableStore
 from roster.sources.tables import Inputs
@@ -91,6 +93,9 @@ class LoadState:
 
 # Accepted employee writes not yet folded into the stored employee table.
 PENDING = "pending_employee_writes"
+# Tables computed from the state and the logs. Applying calls drops them, and
+# the next reader writes them anew.
+DERIVED = ("employee_history", "dimension_history", "quarantine")
 
 
 def current_employee(store: TableStore) -> DataFrame:
@@ -199,18 +204,57 @@ def full_load(spark: SparkSession, inputs: Inputs, store: TableStore, all_or_not
         "job": inputs.job_hist.select(*JOB.columns),
         "employee": inputs.hire_hist.select(*EMPLOYEE.columns),
     }
-    status, read = {}, {}
+    return _replace_tables(spark, sources, store, {}, all_or_nothing)
+
+
+def full_load_csv(
+    spark: SparkSession, paths: dict[str, str], store: TableStore, all_or_nothing: bool = False
+) -> DataFrame:
+    """The full load from headerless CSV files, a path for each of department, job and employee.
+
+    If a dimension's file is ``missing`` or ``empty`` (only blank lines), no
+    table changes. Without employee rows the dimensions are replaced and the
+    employee table ends empty. A row with another number of fields than the
+    table has columns, or with an id that is no integer, rejects its file as
+    ``schema_mismatch``.
+    """
+    sources, read, known = {}, {}, {}
+    for name, spec in SPECS.items():
+        sources[name], read[name] = spark.createDataFrame([], SCHEMAS[name]), 0
+        if csv_bytes(spark, paths[name]) is None:
+            known[name] = "missing"
+            continue
+        rows = stored(read_csv(spark, paths[name], spec), f"{name}-csv")
+        bad = (F.col("_fields") != len(spec.columns)) | F.col("_bad_ids")
+        read[name], misfits = rows.agg(F.count("*"), F.count_if(bad)).first()
+        if misfits or not read[name]:
+            known[name] = "schema_mismatch" if misfits else "empty"
+        sources[name] = rows.select(*spec.columns)
+    absent = {name: status for name, status in known.items() if status in ("missing", "empty")}
+    if any(spec.name in absent for spec in DIMENSIONS):
+        report = [(name, absent.get(name, "skipped"), read[name], 0) for name in STATE_TABLES]
+        return spark.createDataFrame(report, FULL_REPORT_SCHEMA)
+    return _replace_tables(spark, sources, store, known, all_or_nothing)
+
+
+def _replace_tables(
+    spark: SparkSession, sources: dict[str, DataFrame], store: TableStore, known: dict[str, str], all_or_nothing: bool
+) -> DataFrame:
+    """Check and publish the three tables; ``known`` holds the outcome of those already found unfit."""
+    status, read = dict(known), {}
     for spec in DIMENSIONS:
         f = _table_findings(sources[spec.name], spec)
         read[spec.name] = f["rows"]
-        status[spec.name] = "loaded" if _passes(f) else "constraint_violation"
+        status.setdefault(spec.name, "loaded" if _passes(f) else "constraint_violation")
     emp = sources["employee"]
     f = _table_findings(emp, EMPLOYEE, sources)
     read["employee"] = f["rows"]
     orphans = {k: v for k, v in f.items() if k.startswith("orphan_")}
     checks = {k: v for k, v in f.items() if not k.startswith("orphan_")}
     if any(status[s.name] != "loaded" for s in DIMENSIONS):
-        status["employee"] = "skipped"
+        status["employee"] = known.get("employee", "skipped")
+    elif "employee" in known:
+        pass
     elif not _passes(checks):
         status["employee"] = "constraint_violation"
     elif any(orphans.values()):
@@ -244,7 +288,7 @@ def full_load(spark: SparkSession, inputs: Inputs, store: TableStore, all_or_not
         replace[BASE_TABLES[t]] = path
     store.publish(
         replace=replace,
-        reset=("load_report", "employee_writes", "dimension_writes", "rejected_lines", "applied_calls", PENDING),
+        reset=(*PUBLISHED_LOGS, *DERIVED, PENDING),
         meta={"step": "full_load", "published": True},
     )
     return report
@@ -315,12 +359,11 @@ def _state_ids(state: LoadState) -> DataFrame:
 class IncrementalLoader:
     """Applies sets of calls to the stored tables, one publish per set."""
 
-    def __init__(self, spark: SparkSession, inputs: Inputs, store: TableStore, work_dir: str):
+    def __init__(self, spark: SparkSession, inputs: Inputs, store: TableStore):
         self.spark, self.inputs, self.store = spark, inputs, store
         # parse once and cut the lineage: every chunk and audit reuses the rows
-        path = f"{work_dir}/upload_rows"
-        parse_upload_rows(inputs.upload_line, inputs.upload_file).write.mode("overwrite").parquet(path)
-        self.rows = spark.read.parquet(path)
+        self.rows_path = store.stage("upload_rows", parse_upload_rows(inputs.upload_line, inputs.upload_file))
+        self.rows = store.read_staged(self.rows_path)
         self.files = inputs.upload_file.select(
             "file_id", "request_id", "target", "byte_size", "arrived_at"
         ).join(file_checks(self.rows), "file_id", "left")
@@ -524,9 +567,10 @@ def apply_new_calls(
     every = applied.unionByName(new) if rebuilt else new
     staged = loader.apply(state, every, materialize=materialize)
     staged["applied_calls"] = store.stage("applied_calls", every)
-    logs, replace, reset = {t: staged[t] for t in PUBLISHED_LOGS}, {t: staged[t] for t in ("department", "job")}, ()
+    logs, replace, reset = {t: staged[t] for t in PUBLISHED_LOGS}, {t: staged[t] for t in ("department", "job")}, DERIVED
+    replace["upload_rows"] = loader.rows_path
     if materialize:
-        replace["employee"], reset = staged["employee"], (PENDING,)
+        replace["employee"], reset = staged["employee"], (PENDING, *DERIVED)
     else:
         logs[PENDING] = staged["employee_writes"]
         if rebuilt:
@@ -539,7 +583,7 @@ def apply_new_calls(
 
 
 def incremental_load(
-    spark: SparkSession, inputs: Inputs, store: TableStore, work_dir: str,
+    spark: SparkSession, inputs: Inputs, store: TableStore,
     chunk_by: str | None = None, stop_after: int | None = None,
 ) -> DataFrame:
     """Apply every logged call not yet applied to the stored tables; returns the final employees.
@@ -552,7 +596,7 @@ def incremental_load(
     stop a run on purpose). Chunks log their employee writes and the table is
     rewritten once at the end. Starts from the tables the full load stored.
     """
-    loader = IncrementalLoader(spark, inputs, store, work_dir)
+    loader = IncrementalLoader(spark, inputs, store)
     if chunk_by is None:
         apply_new_calls(loader, store, inputs.load_request, {"step": "incremental"}, materialize=True)
         materialize_employee(store)

@@ -64,14 +64,14 @@ def hires_by_quarter(
     pair still appears. Sorted by department then job, NULL last, by code
     point (Spark orders strings by UTF-8 bytes, which is code-point order).
     """
+    counts = _quarter_counts_by_name(employee, department, job, year)
+    return counts.orderBy(F.col("department").asc_nulls_last(), F.col("job").asc_nulls_last())
+
+
+def _quarter_counts_by_name(employee: DataFrame, department: DataFrame, job: DataFrame, year: int) -> DataFrame:
     d, j = _names(department, job)
-    by_id = quarter_counts_by_id(employee, year)
-    named = by_id.join(d, "department_id", "left").join(j, "job_id", "left")
-    return (
-        named.groupBy("department", "job")
-        .agg(*[F.sum(q).cast("bigint").alias(q) for q in QUARTERS])
-        .orderBy(F.col("department").asc_nulls_last(), F.col("job").asc_nulls_last())
-    )
+    named = quarter_counts_by_id(employee, year).join(d, "department_id", "left").join(j, "job_id", "left")
+    return named.groupBy("department", "job").agg(*[F.sum(q).cast("bigint").alias(q) for q in QUARTERS])
 
 
 def hires_by_quarter_by_id(employee: DataFrame, year: int = 2021) -> DataFrame:
@@ -103,7 +103,7 @@ def quarter_over_quarter_change(
     employee: DataFrame, department: DataFrame, job: DataFrame, year: int = 2021
 ) -> DataFrame:
     """Each (department, job) pair per quarter, with the change from the previous one."""
-    report = hires_by_quarter(employee, department, job, year)
+    report = _quarter_counts_by_name(employee, department, job, year)
     stacked = report.select(
         "department", "job",
         F.inline(F.array(*[

@@ -13,12 +13,27 @@ the two are added. No task ever holds more than one split.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roster.sources.csv_lines import split_fields, clean_line, is_blank
-from roster.specs import TableSpec
-from roster.functions.text import int_value
+from roster.functions.text import int_text_bad, int_value
+from roster.sources.csv_lines import clean_line, is_blank, split_fields
+from roster.sources.tables import Inputs
+from roster.specs import SPECS, TableSpec
+
+
+def csv_bytes(spark: SparkSession, path: str) -> int | None:
+    """The size of the file or files at ``path``; None if there are none."""
+    try:
+        files = spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return files.agg(F.sum("length")).first()[0] or 0  # empty files give no row
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -48,15 +63,40 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Rows of headerless CSV files in ``spec``'s column order.
 
     Missing trailing fields are NULL; id columns are parsed as 32-bit
-    integer text (NULL when not integer text); ``_fields`` is the field count
-    and ``_line`` the line number, so layout faults stay visible.
+    integer text (NULL when not integer text); ``_fields`` is the field count,
+    ``_line`` the line number and ``_bad_ids`` tells whether an id is set but
+    no integer, so layout faults stay visible.
     """
     lines = read_lines(spark, path)
     text = clean_line(F.col("raw"), F.col("line_no"))
     rows = lines.select("path", "line_no", text.alias("text")).filter(~is_blank(F.col("text")))
     rows = rows.withColumn("fields", split_fields(F.col("text")))
-    cols = []
+    cols, bad_ids = [], F.lit(False)
     for i, name in enumerate(spec.columns):
         value = F.get(F.col("fields"), i)
-        cols.append((int_value(value) if name in spec.id_columns else value).alias(name))
-    return rows.select(*cols, F.size("fields").alias("_fields"), F.col("path").alias("_path"), F.col("line_no").alias("_line"))
+        if name in spec.id_columns:
+            bad_ids = bad_ids | int_text_bad(value)
+            value = int_value(value)
+        cols.append(value.alias(name))
+    about = {"_fields": F.size("fields"), "_path": F.col("path"), "_line": F.col("line_no"), "_bad_ids": bad_ids}
+    return rows.select(*cols, *[value.alias(name) for name, value in about.items()])
+
+
+def csv_call(spark: SparkSession, paths: dict[str, str], request_id: int, requested_at: dt.datetime) -> Inputs:
+    """One load call whose CSV files lie on storage, laid out like the logged uploads.
+
+    ``paths`` names one file for each table that the call brings rows for. A
+    table without a path, or whose path holds nothing, is a missing file.
+    """
+    sizes = {target: csv_bytes(spark, paths[target]) if target in paths else None for target in SPECS}
+    files = spark.createDataFrame(
+        [(request_id, target, size, requested_at) for target, size in sizes.items()],
+        "request_id BIGINT, target STRING, byte_size BIGINT, arrived_at TIMESTAMP_NTZ",
+    ).withColumn("file_id", F.xxhash64("request_id", "target"))
+    lines = spark.createDataFrame([], "file_id BIGINT, line_no INT, raw STRING")
+    for target, size in sizes.items():
+        if size is not None:
+            file_id = F.xxhash64(F.lit(request_id).cast("long"), F.lit(target))
+            lines = lines.unionByName(read_lines(spark, paths[target]).select(file_id.alias("file_id"), "line_no", "raw"))
+    calls = files.select("request_id", F.col("arrived_at").alias("requested_at")).distinct()
+    return Inputs(load_request=calls, upload_file=files, upload_line=lines)

@@ -16,14 +16,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass
 class Inputs:
-    """The historical export and the load log of one data folder."""
-
-    dept_hist: DataFrame
-    job_hist: DataFrame
-    hire_hist: DataFrame
-    load_request: DataFrame
-    upload_file: DataFrame
-    upload_line: DataFrame
+    """The historical export and the load log of one data folder; a job reads only some of them."""
+
+    dept_hist: DataFrame | None = None
+    job_hist: DataFrame | None = None
+    hire_hist: DataFrame | None = None
+    load_request: DataFrame | None = None
+    upload_file: DataFrame | None = None
+    upload_line: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Inputs":

@@ -88,7 +88,7 @@ def run_load_stream(
     (for a log that lands somewhere else).
     """
     inputs = Inputs.read(spark, folder)
-    loader = L.IncrementalLoader(spark, inputs, store, work_dir)
+    loader = L.IncrementalLoader(spark, inputs, store)
     hooks = list(after_batch or [])
     if calls_stream is None:
         calls_stream = table_stream(spark, folder, "load_request", max_files_per_batch)

@@ -28,7 +28,7 @@ def _run(spark, scale, **kw):
     work = new_work_dir(spark, "test-loads")
     store = TableStore(spark, f"{work}/store")
     L.full_load(spark, inputs, store)
-    L.incremental_load(spark, inputs, store, work, **kw)
+    L.incremental_load(spark, inputs, store, **kw)
     return inputs, store, work
 
 
@@ -58,9 +58,9 @@ def test_resume_after_stops_ends_like_one_run(spark, stops):
     L.full_load(spark, inputs, store)
     for n in stops:
         # a fresh store object reads the commit log again, as a restarted job would
-        L.incremental_load(spark, inputs, TableStore(spark, f"{work}/store"), work, chunk_by="year", stop_after=n)
+        L.incremental_load(spark, inputs, TableStore(spark, f"{work}/store"), chunk_by="year", stop_after=n)
     final = TableStore(spark, f"{work}/store")
-    L.incremental_load(spark, inputs, final, work, chunk_by="year")
+    L.incremental_load(spark, inputs, final, chunk_by="year")
     assert_same_rows([tuple(r) for r in final.read("employee").collect()], _employees(expected))
     assert_same_rows([tuple(r) for r in final.read("load_report").collect()], expected["report"])
 
@@ -72,7 +72,7 @@ def test_stop_inside_a_chunk_leaves_no_visible_change(spark, monkeypatch):
     work = new_work_dir(spark, "test-crash")
     store = TableStore(spark, f"{work}/store")
     L.full_load(spark, inputs, store)
-    L.incremental_load(spark, inputs, store, work, chunk_by="year", stop_after=2)
+    L.incremental_load(spark, inputs, store, chunk_by="year", stop_after=2)
     before = store.seq
     calls = {"n": 0}
     original = TableStore.stage
@@ -85,11 +85,11 @@ def test_stop_inside_a_chunk_leaves_no_visible_change(spark, monkeypatch):
 
     monkeypatch.setattr(TableStore, "stage", failing_stage)
     with pytest.raises(RuntimeError):
-        L.incremental_load(spark, inputs, TableStore(spark, f"{work}/store"), work, chunk_by="year")
+        L.incremental_load(spark, inputs, TableStore(spark, f"{work}/store"), chunk_by="year")
     monkeypatch.setattr(TableStore, "stage", original)
     assert TableStore(spark, f"{work}/store").seq == before
     final = TableStore(spark, f"{work}/store")
-    L.incremental_load(spark, inputs, final, work, chunk_by="year")
+    L.incremental_load(spark, inputs, final, chunk_by="year")
     assert_same_rows([tuple(r) for r in final.read("employee").collect()], _employees(expected))
     assert_same_rows([tuple(r) for r in final.read("load_report").collect()], expected["report"])
 
@@ -102,10 +102,10 @@ def test_calls_logged_after_a_load_are_applied_once(spark):
     store = TableStore(spark, f"{work}/store")
     L.full_load(spark, inputs, store)
     early = replace(inputs, load_request=inputs.load_request.filter("request_id % 3 > 0"))
-    L.incremental_load(spark, early, store, work)
-    L.incremental_load(spark, inputs, store, work)
+    L.incremental_load(spark, early, store)
+    L.incremental_load(spark, inputs, store)
     seq = store.seq
-    L.incremental_load(spark, inputs, store, work)
+    L.incremental_load(spark, inputs, store)
     assert store.seq == seq
     assert_same_rows([tuple(r) for r in store.read("employee").collect()], _employees(expected))
     assert_same_rows([tuple(r) for r in store.read("load_report").collect()], expected["report"])
