@@ -1,20 +1,22 @@
 """Main text of web pages, with templates deduced from the pages of the same host.
 
 A page's text lies in slots: nested sections, lists, tables and the like, named
-by their tags and classes. For every slot of a host, the pages that have it and
-how often make an occurrence vector. Slots with equal vectors form an
-equivalence class; classes of several slots found on many pages are the host's
-template, and nesting follows from the slots' paths. Other elements are data
-of the template slot around them.
-
-A template slot that holds the same text on every page is fixed and goes, as do
-menus, adverts, comments and other slots named as such. What the remaining
-slots hold is the text; if the page marks an article, what lies within it.
+by their tags and classes. For every slot and every block of text of a host, the
+pages that have it and how often make an occurrence vector. Those with equal
+vectors form an equivalence class; the slots of classes with several members
+found on many pages are the host's template, and nesting follows from the
+slots' paths.
+
+A text that a template slot holds on every page is fixed and goes, within
+articles too, as do menus, adverts, comments and other slots named as such. The
+rest is the page's own text. Only where a host has no template does it count
+whether the page marks an article: then the text is what lies within it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -30,6 +32,8 @@ from roster.session import stored
 
 LEAST_SHARE = 0.05
 """A slot belongs to the template if at least this share of the host's pages has it."""
+LEAST_PAGES = 3
+"""What fewer pages share may as well be a text published twice."""
 
 # Elements that hold other elements and so make slots.
 _SLOTS = frozenset(
@@ -102,20 +106,22 @@ def read_blocks(html: str) -> list[tuple[Slot, str]]:
     return found
 
 
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and slot: a mark of the page and the number of times, and a hash of the text there."""
+    """Per page, each slot and each text in it: a mark of the page and the number of times, and a hash of the page's text."""
     for batch in batches:
         rows = []
         for row, host, html in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            slots: dict[str, list[str]] = {}
-            for slot, block in read_blocks(html):
-                slots.setdefault(slot.path, []).append(block)
-            for path, blocks in slots.items():
-                mark = xxhash.xxh64_intdigest(f"{row} {blocks.count('')}") - (1 << 63)
-                rows.append((host, path, mark, xxhash.xxh64_intdigest("\n".join(blocks)) - (1 << 63)))
-        columns = list(zip(*rows, strict=True)) or [()] * 4
-        types = (pa.string(), pa.string(), pa.int64(), pa.int64())
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["host", "path", "mark", "text"])
+            blocks = [(slot, block) for slot, block in read_blocks(html) if not (block and slot.aside)]
+            own = _digest("\n".join(block for _, block in blocks if block))
+            found = Counter((slot.path, _digest(block) if block else None) for slot, block in blocks)
+            rows += [(host, path, text, _digest(f"{row} {times}"), own) for (path, text), times in found.items()]
+        columns = list(zip(*rows, strict=True)) or [()] * 5
+        types = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["host", "path", "text", "mark", "own"])
 
 
 def _host() -> Column:
@@ -123,36 +129,36 @@ def _host() -> Column:
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``host, template`` from ``url`` and ``html``: the slots of each host's template, and which are fixed.
+    """``host, template`` from ``url`` and ``html``: the slots of each host's template, and hashes of the texts fixed there.
 
-    A host with one page has no template.
+    A host with fewer than LEAST_PAGES pages has no template.
     """
     rows = pages.select(F.monotonically_increasing_id().alias("row"), _host().alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    slots = rows.mapInArrow(_occurrences, "host string, path string, mark long, text long").groupBy("host", "path")
-    vectors = slots.agg(F.bit_xor("mark").alias("vector"), F.count("*").alias("pages"), (F.min("text") == F.max("text")).alias("fixed"))
-    vectors = stored(vectors.filter("pages > 1"), "slots")
-    hosts = vectors.filter("path = ''").select("host", F.col("pages").alias("all_pages"))
-    classes = vectors.groupBy("host", "vector", "pages").agg(F.collect_list(F.struct("path", "fixed")).alias("slots"))
-    valid = classes.join(hosts, "host").filter((F.size("slots") > 1) & (F.col("pages") >= LEAST_SHARE * F.col("all_pages")))
-    return valid.groupBy("host").agg(F.flatten(F.collect_list("slots")).alias("template"))
-
-
-def main_text(html: str, template: dict[str, bool]) -> str:
-    """The blocks of the page's own text. ``template``: by path of its slots whether they are fixed."""
-    kept = []
-    for slot, block in read_blocks(html):
-        if block and not slot.aside:
-            path = slot.path
-            while path and path not in template:
-                path = path.rpartition("/")[0]
-            if slot.inside or not path or not template[path]:
-                kept.append((slot.inside, block))
-    within = any(inside for inside, _ in kept)
-    return "\n".join(block for inside, block in kept if inside or not within)
+    found = rows.mapInArrow(_occurrences, "host string, path string, text long, mark long, own long").groupBy("host", "path", "text")
+    # What only copies of one page share is no template.
+    vectors = found.agg(F.bit_xor("mark").alias("vector"), F.count("*").alias("pages"), (F.min("own") < F.max("own")).alias("varied"))
+    vectors = stored(vectors.filter(F.col("pages") >= LEAST_PAGES), "slots")
+    hosts = vectors.filter("path = '' and text is null").select("host", F.col("pages").alias("all_pages"))
+    paths = F.collect_list(F.when(F.col("text").isNull(), F.col("path")))
+    classes = vectors.groupBy("host", "vector", "pages").agg(F.count("*").alias("members"), paths.alias("paths"))
+    valid = classes.join(hosts, "host").filter((F.col("members") > 1) & (F.col("pages") >= LEAST_SHARE * F.col("all_pages")))
+    slots = valid.select("host", "pages", F.explode("paths").alias("path"))
+    texts = vectors.filter("text is not null and varied").select("host", "path", "pages", "text")
+    fixed = slots.join(texts, ["host", "path", "pages"], "left").groupBy("host", "path").agg(F.collect_list("text").alias("fixed"))
+    return fixed.groupBy("host").agg(F.collect_list(F.struct("path", "fixed")).alias("template"))
+
+
+def main_text(html: str, template: dict[str, frozenset[int]]) -> str:
+    """The blocks of the page's own text. ``template``: by path of its slots the hashes of the texts fixed there."""
+    kept = [(slot, block) for slot, block in read_blocks(html) if block and not slot.aside]
+    if template:
+        return "\n".join(block for slot, block in kept if not (fixed := template.get(slot.path)) or _digest(block) not in fixed)
+    within = any(slot.inside for slot, _ in kept)
+    return "\n".join(block for slot, block in kept if slot.inside or not within)
 
 
 def _main_texts(htmls: pd.Series, templates: pd.Series) -> pd.Series:
-    slots = ({} if template is None else {slot["path"]: slot["fixed"] for slot in template} for template in templates)
+    slots = ({} if template is None else {slot["path"]: frozenset(slot["fixed"]) for slot in template} for template in templates)
     return pd.Series([main_text(html or "", template) for html, template in zip(htmls, slots, strict=True)], dtype=object)
 
 

@@ -34,3 +34,23 @@ def test_fixed_slots_of_a_host_go(spark):
     found = sorted((r.page_id, r.text) for r in extract_text(pages).collect())
     assert found == [*((k, f"Text {k}") for k in range(5)), (9, "Welcome to our site\nText 9"), (10, ""), (10, "")]
     assert extract_text(pages.filter("false")).count() == 0
+
+
+def own_texts(spark, *htmls):
+    """The texts of made-up pages of one host."""
+    rows = [(k, "http://a.example/", html) for k, html in enumerate(htmls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in extract_text(pages).orderBy("page_id").collect()]
+
+
+def test_templates_choose_the_text_within_and_beside_articles(spark):
+    teasers = "<div class=post><p>Text {0}</p></div><article>Teaser {0}</article>"
+    assert own_texts(spark, *map(teasers.format, range(5))) == [f"Text {k}\nTeaser {k}" for k in range(5)]
+    fixed = "<article><p>Text {0}</p><p>Follow us</p><div class=writer>About us</div></article>"
+    assert own_texts(spark, *map(fixed.format, range(5))) == [f"Text {k}" for k in range(5)]
+
+
+def test_copies_and_rare_slots_stay(spark):
+    assert own_texts(spark, *["<article><p>One</p><div>Two</div></article>"] * 4) == ["One\nTwo"] * 4
+    pages = [f"<div class=outer><div class=post>Text {k}</div></div>" for k in range(5)]
+    assert own_texts(spark, *pages, "<div class=outer><ul><li>Rare</ul></div>")[-1] == "Rare"
