@@ -41,11 +41,15 @@ _SLOTS = frozenset(
 )
 # Elements that begin and end a block of text, besides those above.
 _BREAKS = _SLOTS | frozenset("address body br caption center dd dt figcaption h1 h2 h3 h4 h5 h6 hgroup hr html li option p pre summary tbody td tfoot th thead tr".split())
-# Elements and words of class and id attributes that mark what is not the page's own text.
+# Elements that are not the page's own text, and words of class and id attributes that say so.
 _ASIDE_TAGS = frozenset("aside button dialog footer form head menu nav noscript select svg template".split())
 _ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo promoted recommended related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that such names may have besides.
+_PLAIN_WORDS = frozenset(
+    "area bar block bottom box button buttons container content form global group inner item items left link links list main notice outer page panel post posts right section site text top user wrap wrapper".split()
+)
 _MAIN_TAGS = ("article", "main")
 
 _MARKUP = re.compile(
@@ -62,19 +66,27 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Slot(NamedTuple):
     path: str  # tags from the outside in, each with the words of its class and id
     inside: bool  # within an article
-    aside: bool  # named as something beside the text
+    aside: bool  # within an element that is never the page's own text
+    named: tuple[str, ...]  # paths of the slots around it whose names say that they are beside the text
+
+
+_PAGE = Slot("", False, False, ())
 
 
-_PAGE = Slot("", False, False)
+def _names_aside(name: str) -> bool:
+    """Whether a whole name, such as ``user-comments``, says so; ``has-comments`` does not."""
+    found = {word.lower() for word in _WORD.findall(name)}
+    return not _ASIDE_WORDS.isdisjoint(found) and found <= _ASIDE_WORDS | _PLAIN_WORDS
 
 
 def _slot(outer: Slot, tag: str, attributes: str) -> Slot:
-    names = [word.lower() for name in _NAMES.findall(attributes) for word in _WORD.findall(name)]
-    main = tag in _MAIN_TAGS
-    aside = not _ASIDE_WORDS.isdisjoint(names) or tag in _ASIDE_TAGS or tag == "header" and not outer.inside
-    # An article counts even where the page wraps all it has in a form, or leaves a menu open.
-    above = outer.aside and not (main and not outer.inside)
-    return Slot(f"{outer.path}/{'.'.join([tag, *names])}", outer.inside or main and not aside, above or aside)
+    names = [name for value in _NAMES.findall(attributes) for name in value.strip("\"'").split()]
+    path = f"{outer.path}/{'.'.join([tag, *(word.lower() for name in names for word in _WORD.findall(name))])}"
+    if tag in _MAIN_TAGS:
+        # An article counts whatever its names, and even where the page wraps all it has in a form, or leaves a menu open.
+        return Slot(path, True, outer.aside and outer.inside, outer.named if outer.inside else ())
+    aside = outer.aside or tag in _ASIDE_TAGS or tag == "header" and not outer.inside
+    return Slot(path, outer.inside, aside, (*outer.named, path) if any(map(_names_aside, names)) else outer.named)
 
 
 def read_blocks(html: str) -> list[tuple[Slot, str]]:
@@ -116,7 +128,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for row, host, html in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             blocks = [(slot, block) for slot, block in read_blocks(html) if not (block and slot.aside)]
-            own = _digest("\n".join(block for _, block in blocks if block))
+            own = _digest("\n".join(block for slot, block in blocks if block and not slot.named))
             found = Counter((slot.path, _digest(block) if block else None) for slot, block in blocks)
             rows += [(host, path, text, _digest(f"{row} {times}"), own) for (path, text), times in found.items()]
         columns = list(zip(*rows, strict=True)) or [()] * 5
@@ -149,12 +161,17 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str, template: dict[str, frozenset[int]]) -> str:
-    """The blocks of the page's own text. ``template``: by path of its slots the hashes of the texts fixed there."""
-    kept = [(slot, block) for slot, block in read_blocks(html) if block and not slot.aside]
-    if template:
-        return "\n".join(block for slot, block in kept if not (fixed := template.get(slot.path)) or _digest(block) not in fixed)
-    within = any(slot.inside for slot, _ in kept)
-    return "\n".join(block for slot, block in kept if slot.inside or not within)
+    """The blocks of the page's own text. ``template``: by path of its slots the hashes of the texts fixed there.
+
+    Slots named as beside the text go if the template has them, or if there is no template.
+    """
+    kept = []
+    for slot, block in read_blocks(html):
+        if block and not slot.aside and not (any(path in template for path in slot.named) if template else slot.named):
+            if not (fixed := template.get(slot.path)) or _digest(block) not in fixed:
+                kept.append((slot.inside, block))
+    within = not template and any(inside for inside, _ in kept)
+    return "\n".join(block for inside, block in kept if inside or not within)
 
 
 def _main_texts(htmls: pd.Series, templates: pd.Series) -> pd.Series:

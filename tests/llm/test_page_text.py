@@ -18,6 +18,8 @@ ARTICLE = "<article><h1>Title</h1><p>One &amp;  two<br>three<p>Four <b>bold</b>
         (f"<form><ul><li>open menu{ARTICLE}", "Title\nOne & two\nthree\nFour bold a < b"),
         ("<article>text<div class='user-comments'>no</div><aside>no</aside></article>", "text"),
         ("<div id=cookieNotice>no</div><div class='address'>yes</div>", "yes"),
+        ("<article class='post has-comments'>yes</article>", "yes"),
+        ("<main id=social>yes<div class='category-social'>yes</div><div class='wide share'>no</div></main>", "yes\nyes"),
         ("<!-- <p>no --><script>'<p>no</p>'</script><p title='a>b'>yes", "yes"),
         ("<p>open <" + "b " * 20_000, "open <" + ("b " * 20_000).strip()),
     ],
@@ -54,3 +56,9 @@ def test_copies_and_rare_slots_stay(spark):
     assert own_texts(spark, *["<article><p>One</p><div>Two</div></article>"] * 4) == ["One\nTwo"] * 4
     pages = [f"<div class=outer><div class=post>Text {k}</div></div>" for k in range(5)]
     assert own_texts(spark, *pages, "<div class=outer><ul><li>Rare</ul></div>")[-1] == "Rare"
+
+
+def test_templates_confirm_names(spark):
+    pages = [f"<div class=post>Text {k}</div><div class=comments><ul><li>Reply {k}</ul></div>" for k in range(5)]
+    found = own_texts(spark, *pages, "<div class=post>Text 5</div><div class=banner>A banner is a flag</div>")
+    assert found == [*(f"Text {k}" for k in range(5)), "Text 5\nA banner is a flag"]
