@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roster.llm.common import table
+from roster.llm.common import numbered, table
 from roster.session import stored
 
 BLOCK_ROWS = 10_000
@@ -113,7 +113,7 @@ def round_copies(wanted: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def plan_mix(
-    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_COPIES, seed: int = 0
+    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_COPIES, seed: int = 0, row: str | None = None
 ) -> DataFrame:
     """How often a mix takes each row of ``docs``, by the number of words in its ``text``.
 
@@ -121,10 +121,11 @@ def plan_mix(
     ``share`` times all words, and no document more than ``most`` times. NULL
     and empty texts have no words and are taken once or not at all, as chance
     has it; a NULL source is a source; repeated rows are taken independently.
-    ``row`` numbers the rows of the stored table.
+    ``row`` is the column of that name given, or else any number of the row.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", words.alias("size")), "sizes")
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    sized = stored(docs.select(number.alias("row"), "doc_id", "source", words.alias("size")), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows")), weights, share, most)
     joined = sized.alias("d").join(stored(targets, "targets").alias("t"), F.expr("d.source <=> t.source")).drop(F.col("t.source"))
     wanted = joined.withColumn("wanted", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
@@ -133,9 +134,10 @@ def plan_mix(
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` as often as ``plan_mix`` takes them. ``docs`` must be read from a stored table."""
-    copies = plan_mix(docs, **options).filter("copies > 0").select(F.col("row").alias("_row"), F.col("copies").cast("int").alias("_copies"))
-    taken = docs.withColumn("_row", F.monotonically_increasing_id()).join(copies, "_row")
+    """The rows of ``docs`` as often as ``plan_mix`` takes them."""
+    rows = numbered(docs)
+    copies = plan_mix(rows, row="_row", **options).filter("copies > 0").select(F.col("row").alias("_row"), F.col("copies").cast("int").alias("_copies"))
+    taken = rows.join(copies, "_row")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roster.llm.common import table, text_bytes
+from roster.llm.common import numbered, table, text_bytes
 from roster.operators.graph import linked_components
 from roster.session import stored
 
@@ -140,16 +140,17 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return met.mapInArrow(_links(max_bits), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, row: str | None = None) -> DataFrame:
     """``row, doc_id, print, component, component_id`` of every row of ``docs``.
 
     Documents belong together if a chain of fingerprints leads from one to the
     other, each within ``max_bits`` of the next; ``component_id`` is their
     smallest id (NULL only if none has an id). NULL, empty and wordless texts
-    have the fingerprint 0. ``row`` numbers the rows of the stored table,
-    ``component`` is one of the group's fingerprints.
+    have the fingerprint 0. ``row`` is the column of that name given, or else
+    any number of the row; ``component`` is one of the group's fingerprints.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", fingerprint(text_bytes(), size).alias("print"))
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    rows = docs.select(number.alias("row"), "doc_id", fingerprint(text_bytes(), size).alias("print"))
     rows = stored(rows, "fingerprints")
     prints = stored(rows.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     groups = linked_components(link_fingerprints(prints, max_bits), "a", "b")
@@ -161,14 +162,12 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int =
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group: that with the smallest id, and of its repeated rows one.
-
-    ``docs`` must be read from a stored table, whose rows come in the same order again.
-    """
-    groups = near_duplicates(docs, size, max_bits)
+    """``docs`` with one document of each group: that with the smallest id, and of its repeated rows one."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows, size, max_bits, "_row")
     first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
     kept = groups.groupBy("component").agg(first.alias("_row")).select("_row")
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(kept, "_row", "left_semi").select(docs.columns)
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,6 +95,19 @@ def test_mix_meets_targets(documents):
     assert mixing.mix(documents(*ODD).filter("false")).count() == 0
 
 
+def test_rows_stay_the_same_when_scans_are_split_anew(spark, documents):
+    texts = [prose(k, 50) for k in range(60)]
+    docs = documents(*enumerate(texts * 2))
+    unique, mixed = simhash.drop_near_duplicates(docs), mixing.mix(docs)
+    plan = {r.doc_id: r.copies for r in mixing.plan_mix(docs).collect() if r.copies}
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # from now on one split holds all files
+    try:
+        assert sorted(r.doc_id for r in unique.collect()) == list(range(60))
+        assert Counter(r.doc_id for r in mixed.collect()) == plan
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_shards_are_even(documents):
     docs = documents(*ODD, *((k, prose(k, 30)) for k in range(600)), *((k, "copy " * 40) for k in range(1000, 1500)))
     rows = shards.shard_by_bytes(docs, 7).collect()
