@@ -1,6 +1,6 @@
 """Toxicity scores by a bidirectional gated recurrent network with attention.
 
-A text is read in overlapping windows of words. Each word comes in as two
+A text is read in overlapping windows, one from each of its words on. Each word comes in as two
 vectors, one of the word and one of its character groups, so that unseen forms
 of a known stem are recognised. Two gated recurrent layers read a window
 forwards and backwards, and attention pools their states into one number. A
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from roster.llm.common import table
 
 WINDOW_WORDS = 32
-STRIDE = 24
+LEARNT_STRIDE = 24
+"""Training looks at windows that begin so many words apart; scoring at all."""
 THRESHOLD = 0.7
 SAMPLE_ROWS = 1_500
 """Labelled documents of each class to learn from, at most."""
@@ -107,8 +108,8 @@ class Lexicon(dict):
 
 
 def window_starts(count: int) -> np.ndarray:
-    """Windows begin every STRIDE words; the last one ends with the text."""
-    return np.append(np.arange(0, count - WINDOW_WORDS, STRIDE), max(count - WINDOW_WORDS, 0))
+    """Windows to learn from begin every LEARNT_STRIDE words; the last one ends with the text."""
+    return np.append(np.arange(0, count - WINDOW_WORDS, LEARNT_STRIDE), max(count - WINDOW_WORDS, 0))
 
 
 def windows_of(numbers: np.ndarray) -> np.ndarray:
@@ -214,6 +215,14 @@ def new_network(rng: np.random.Generator) -> dict:
     return net | {"bias": np.zeros(1, np.float32)}
 
 
+def _all_logits(net: dict, gates: np.ndarray, texts: list[np.ndarray], many: np.ndarray) -> np.ndarray:
+    """The numbers of all windows of all texts, of which each has ``many``, without a copy of each window at once."""
+    windows = np.lib.stride_tricks.sliding_window_view(np.concatenate(texts), WINDOW_WORDS)
+    starts = np.arange(many.sum()) + np.repeat(np.arange(len(many)) * (WINDOW_WORDS - 1), many)
+    parts = (starts[k : k + _WINDOWS_AT_ONCE] for k in range(0, len(starts), _WINDOWS_AT_ONCE))
+    return np.concatenate([window_logits(net, gates, windows[part]) for part in parts])
+
+
 def text_logits(net: dict, batches: Iterator[pd.Series]) -> Iterator[np.ndarray]:
     """Per text the highest number of its windows; minus infinity without words."""
     lexicon = Lexicon(net)
@@ -222,12 +231,12 @@ def text_logits(net: dict, batches: Iterator[pd.Series]) -> Iterator[np.ndarray]
         for k, text in enumerate(texts, 1):
             found = lexicon.numbers(words(text))
             if len(found):
-                waiting.append(windows_of(found))
-            ends.append(len(waiting[-1]) if len(found) else 0)
+                waiting.append(np.pad(found, (0, max(WINDOW_WORDS - len(found), 0))))
+            ends.append(len(waiting[-1]) - WINDOW_WORDS + 1 if len(found) else 0)
             if sum(ends) >= _WINDOWS_AT_ONCE or k == len(texts):
                 best, many = np.full(len(ends), -np.inf), np.array(ends)
                 if waiting:
-                    logits = window_logits(net, lexicon.gates(), np.vstack(waiting))
+                    logits = _all_logits(net, lexicon.gates(), waiting, many[many > 0])
                     best[many > 0] = np.maximum.reduceat(logits, (np.cumsum(many) - many)[many > 0])
                 out.append(best)
                 ends, waiting = [], []

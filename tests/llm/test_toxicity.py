@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 
 from roster.llm import toxicity as T
 
@@ -40,6 +41,17 @@ def test_odd_texts_and_missing_classes(spark, documents):
     assert T.drop_toxic(docs.filter("false"), labels).count() == 0
 
 
+def test_windows_begin_at_every_word():
+    rng = random.Random(2)
+    net = T.new_network(np.random.default_rng(2))
+    texts = [" ".join(rng.choices(PLAIN, k=k)) for k in (1, 31, 32, 33, 50, 200)]
+    lexicon, want = T.Lexicon(net), []
+    for found in map(lexicon.numbers, map(T.words, texts)):
+        windows = [T.windows_of(found[k : k + T.WINDOW_WORDS]) for k in range(max(len(found) - T.WINDOW_WORDS, 0) + 1)]
+        want.append(T.window_logits(net, lexicon.gates(), np.vstack(windows)).max())
+    assert np.allclose(np.concatenate(list(T.text_logits(net, iter([pd.Series(["", *texts])])))), [-np.inf, *want], atol=1e-5)
+
+
 def test_windows_cover_every_word():
     for count in (0, 1, 31, 32, 33, 55, 56, 57, 500):
         seen = T.windows_of(np.arange(1, count + 1))
