@@ -146,11 +146,11 @@ def shard_by_bytes(docs: DataFrame, shards: int, overhead: int = 16, tolerance:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Put every document into one of 40 shards of nearly equal bytes."""
-    docs = table(spark, folder, "documents").select("doc_id", "text", F.crc32(text_bytes()).alias("text_crc32"))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
     return shard_by_bytes(docs, 40).select(
         "doc_id",
         "size",
-        "text_crc32",
+        F.crc32(text_bytes()).alias("text_crc32"),  # of the text that arrives in the shard
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from roster.llm import decontaminate as D
 from roster.llm import exact_dedup, mixing, shards, simhash
@@ -120,3 +122,10 @@ def test_shards_are_even(documents):
     assert max(sizes.values()) - min(sizes.values()) < 0.05 * sum(sizes.values()) / 7 + 500
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert shards.shard_by_bytes(docs.filter("false"), 7).count() == 0
+
+
+def test_checksums_are_of_the_texts_in_the_shards(spark, documents, monkeypatch):
+    deal = shards.shard_by_bytes
+    monkeypatch.setattr(shards, "table", lambda *_: documents((1, "whole text"), (2, "whole text")))
+    monkeypatch.setattr(shards, "shard_by_bytes", lambda *given: deal(*given).withColumn("text", F.substring("text", 1, 5)))
+    assert {r.text_crc32 for r in shards.document_shards(spark, "").collect()} == {zlib.crc32(b"whole")}
