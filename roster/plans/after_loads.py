@@ -20,7 +20,7 @@ from roster.operators.numbering import dense_numbers
 from roster.plans import loads as L
 from roster.sources.csv_lines import split_fields
 from roster.sources.store import TableStore
-from roster.specs import EMPLOYEE
+from roster.specs import EMPLOYEE, TableSpec
 
 # commit batches of the loader
 BATCH_ROWS = 1000
@@ -251,16 +251,17 @@ def file_rejection_reasons(store: TableStore, upload_rows: DataFrame) -> DataFra
     return counts.filter(F.greatest(*[F.col(c) for c in checks]) > 0)
 
 
+def rejected_files(store: TableStore) -> DataFrame:
+    """Files whose last call rejected them: ``file_id, requested_at, request_id, status`` of that call."""
+    report = store.read("load_report", L.LOAD_REPORT_SCHEMA)
+    last = report.groupBy("file_id").agg(F.max(F.struct("requested_at", "request_id", "status")).alias("_last"))
+    return last.select("file_id", "_last.*").filter(F.col("status").isin(*L.REJECTIONS))
+
+
 def quarantine_rows(store: TableStore) -> DataFrame:
     """Lines of files whose last call rejected them, with the reason and a per-line verdict."""
-    report = store.read("load_report", L.LOAD_REPORT_SCHEMA)
-    last = report.groupBy("file_id").agg(
-        F.max(F.struct("requested_at", "request_id", "status")).alias("_last")
-    ).filter(F.col("_last.status").isin(*L.REJECTIONS)).select(
-        "file_id", F.col("_last.requested_at").alias("requested_at"), F.col("_last.request_id").alias("request_id")
-    )
     lines = store.read("rejected_lines", L.REJECTED_LINES_SCHEMA)
-    return lines.join(last, ["file_id", "requested_at", "request_id"], "left_semi").select(
+    return lines.join(rejected_files(store), ["file_id", "requested_at", "request_id"], "left_semi").select(
         "file_id", "line_no", "target", "raw", "status", "line_ok"
     )
 
@@ -342,10 +343,14 @@ def _csv_field(c: Column) -> Column:
     return F.when(text.isNull(), F.lit("")).when(needs, quoted).otherwise(text)
 
 
+def csv_records(table: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each row as text in the source layout: NULL is an empty field, and text is quoted where it needs to be."""
+    return table.select(F.concat_ws(",", *[_csv_field(F.col(c)) for c in spec.columns]).alias("value"))
+
+
 def export_employees(employee: DataFrame, path: str) -> None:
     """Headerless CSV files in the source layout, at most 1,000 rows per file."""
-    line = F.concat_ws(",", *[_csv_field(F.col(c)) for c in EMPLOYEE.columns])
-    employee.select(line.alias("value")).write.option("maxRecordsPerFile", BATCH_ROWS).text(path)
+    csv_records(employee, EMPLOYEE).write.option("maxRecordsPerFile", BATCH_ROWS).text(path)
 
 
 def read_exported_employees(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ stored tables are never changed in place, so reuse is safe.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from dataclasses import dataclass
 
@@ -17,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roster.plans import after_loads as A
 from roster.plans import loads as L
+from roster.plans import moments as M
 from roster.plans import reports as R
+from roster.plans.resubmission import resubmit
+from roster.plans.wide import wide_employees, write_by_year
 from roster.session import apply_recommended_conf, checkpoint_root, new_work_dir
 from roster.sources.store import TableStore
 from roster.sources.tables import Inputs, tables_version
@@ -180,3 +184,40 @@ def file_rejection_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Per upload file, rows breaking each check (all checks, not only the first)."""
     run = run_loads(spark, folder)
     return A.file_rejection_reasons(run.store, run.upload_rows)
+
+
+def employee_change_feed(spark: SparkSession, folder: str, since: dt.datetime = dt.datetime(2024, 1, 1)) -> DataFrame:
+    """Employees added or changed since a moment, for a copy of the table to catch up.
+
+    The changes of all three tables are written side by side; a copy needs the
+    new departments and jobs too.
+    """
+    path = new_work_dir(spark, "change-feed")
+    M.publish_changes(run_loads(spark, folder).store, path, since)
+    return spark.read.parquet(f"{path}/employee")
+
+
+def report_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the quarterly hires of 2021 differ from the report issued at the year's end."""
+    return M.report_restatement(run_loads(spark, folder).store, 2021, dt.datetime(2022, 1, 1))
+
+
+def resubmit_quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    """All employees once the sound lines of rejected files are loaded.
+
+    The outcome is published in a store of its own, which shares the files of
+    the load it starts from.
+    """
+    run = run_loads(spark, folder)
+    store = run.store.fork(f"{new_work_dir(spark, 'resubmission')}/store")
+    resubmit(store, run.upload_rows)
+    return store.read("employee")
+
+
+def employee_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """All employees with names, hire year and quarter, from the published table that is split by year."""
+    store = run_loads(spark, folder).store
+    wide = wide_employees(store.read("employee"), store.read("department"), store.read("job"))
+    path = f"{new_work_dir(spark, 'employee-wide')}/employee_wide"
+    write_by_year(wide, path)
+    return spark.read.schema(wide.schema).parquet(path).select(wide.columns)

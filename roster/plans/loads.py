@@ -78,9 +78,7 @@ class LoadState:
     employee: DataFrame
 
     @classmethod
-    def read(cls, store: TableStore, base: bool = False) -> "LoadState":
-        if base:
-            return cls(**{t: store.read(BASE_TABLES[t], SCHEMAS[t]) for t in STATE_TABLES})
+    def read(cls, store: TableStore) -> "LoadState":
         return cls(
             department=store.read("department", DEPARTMENT_SCHEMA),
             job=store.read("job", JOB_SCHEMA),
@@ -120,11 +118,12 @@ def latest_per_key_of_writes(writes: DataFrame) -> DataFrame:
 
 
 def materialize_employee(store: TableStore, meta: dict | None = None) -> None:
-    """Fold pending writes into the stored employee table (one rewrite)."""
+    """Fold pending writes into the stored employee table, rewriting the buckets with a written key."""
     if not store.has(PENDING):
         return
-    path = store.stage("employee", current_employee(store))
-    store.publish(replace={"employee": path}, reset=(PENDING,), meta=meta if meta is not None else store.meta)
+    pending = latest_per_key_of_writes(store.read(PENDING, EMPLOYEE_WRITES_SCHEMA))
+    paths = store.stage_upsert("employee", pending, EMPLOYEE.key)
+    store.publish(replace={"employee": paths}, reset=(PENDING,), meta=meta if meta is not None else store.meta)
 
 
 # --------------------------------------------------------------------------
@@ -181,10 +180,13 @@ def offending_rows(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]
             rows = flag_membership(rows, fk.column, keys, f"_has_{fk.column}")
             reasons.append(F.when(F.col(fk.column).isNotNull() & ~F.col(f"_has_{fk.column}"),
                                   F.lit(f"unknown_{fk.column}")))
-    found = F.filter(F.array(*reasons), lambda r: r.isNotNull())
+    return _rejects(rows, spec, F.filter(F.array(*reasons), lambda r: r.isNotNull()))
+
+
+def _rejects(rows: DataFrame, spec: TableSpec, reasons: Column) -> DataFrame:
     return rows.select(
-        F.lit(spec.name).alias("table_name"), F.col(key).alias("key"),
-        found.alias("reasons"), F.to_json(F.struct(*[F.col(c) for c in spec.columns])).alias("row"),
+        F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("key"),
+        reasons.alias("reasons"), F.to_json(F.struct(*[F.col(c) for c in spec.columns])).alias("row"),
     ).filter(F.size("reasons") > 0)
 
 
@@ -216,31 +218,40 @@ def full_load_csv(
     table changes. Without employee rows the dimensions are replaced and the
     employee table ends empty. A row with another number of fields than the
     table has columns, or with an id that is no integer, rejects its file as
-    ``schema_mismatch``.
+    ``schema_mismatch``. A quoted field may span lines and keeps its line breaks.
     """
-    sources, read, known = {}, {}, {}
+    sources, read, known, misfits = {}, {}, {}, []
     for name, spec in SPECS.items():
         sources[name], read[name] = spark.createDataFrame([], SCHEMAS[name]), 0
         if csv_bytes(spark, paths[name]) is None:
             known[name] = "missing"
             continue
-        rows = stored(read_csv(spark, paths[name], spec), f"{name}-csv")
-        bad = (F.col("_fields") != len(spec.columns)) | F.col("_bad_ids")
-        read[name], misfits = rows.agg(F.count("*"), F.count_if(bad)).first()
-        if misfits or not read[name]:
-            known[name] = "schema_mismatch" if misfits else "empty"
+        rows = stored(read_csv(spark, paths[name], spec, multi_line=True), f"{name}-csv")
+        faults = {"wrong_fields": F.col("_fields") != len(spec.columns), "bad_id": F.col("_bad_ids")}
+        found = F.filter(F.array(*[F.when(bad, F.lit(fault)) for fault, bad in faults.items()]), lambda r: r.isNotNull())
+        unfit = _rejects(rows, spec, found)
+        read[name], count = rows.agg(F.count("*"), F.count_if(F.size(found) > 0)).first()
+        if count or not read[name]:
+            known[name] = "schema_mismatch" if count else "empty"
+        if count:
+            misfits.append(unfit)
         sources[name] = rows.select(*spec.columns)
     absent = {name: status for name, status in known.items() if status in ("missing", "empty")}
     if any(spec.name in absent for spec in DIMENSIONS):
         report = [(name, absent.get(name, "skipped"), read[name], 0) for name in STATE_TABLES]
         return spark.createDataFrame(report, FULL_REPORT_SCHEMA)
-    return _replace_tables(spark, sources, store, known, all_or_nothing)
+    return _replace_tables(spark, sources, store, known, all_or_nothing, misfits)
 
 
 def _replace_tables(
-    spark: SparkSession, sources: dict[str, DataFrame], store: TableStore, known: dict[str, str], all_or_nothing: bool
+    spark: SparkSession, sources: dict[str, DataFrame], store: TableStore, known: dict[str, str], all_or_nothing: bool,
+    misfits: list[DataFrame] | None = None,
 ) -> DataFrame:
-    """Check and publish the three tables; ``known`` holds the outcome of those already found unfit."""
+    """Check and publish the three tables.
+
+    ``known`` holds the outcome of those already found unfit, and ``misfits``
+    the rows that made them so.
+    """
     status, read = dict(known), {}
     for spec in DIMENSIONS:
         f = _table_findings(sources[spec.name], spec)
@@ -269,7 +280,7 @@ def _replace_tables(
     ]
     report = spark.createDataFrame(report_rows, FULL_REPORT_SCHEMA)
     replace = {"full_load_report": store.stage("full_load_report", report)}
-    rejected = [
+    rejected = (misfits or []) + [
         offending_rows(sources[t], SPECS[t], sources if t == "employee" else None)
         for t in STATE_TABLES if status[t] in ("constraint_violation", "fk_violation")
     ]
@@ -283,7 +294,8 @@ def _replace_tables(
         return report
     for t in STATE_TABLES:
         df = sources[t] if status[t] == "loaded" else spark.createDataFrame([], SCHEMAS[t])
-        path = store.stage(t, df)
+        rows = read[t] if status[t] == "loaded" else 0
+        path = store.stage_whole(t, df, EMPLOYEE.key, rows) if t == EMPLOYEE.name else store.stage(t, df)
         replace[t] = path
         replace[BASE_TABLES[t]] = path
     store.publish(
@@ -368,7 +380,7 @@ class IncrementalLoader:
             "file_id", "request_id", "target", "byte_size", "arrived_at"
         ).join(file_checks(self.rows), "file_id", "left")
 
-    def apply(self, state: LoadState, calls: DataFrame, materialize: bool = True) -> dict[str, str]:
+    def apply(self, state: LoadState, calls: DataFrame, materialize: bool = True) -> dict[str, str | list[str]]:
         """Stage the outcome of ``calls`` applied to ``state``; returns staged folders.
 
         With ``materialize`` the new employee table is staged too; otherwise
@@ -464,12 +476,9 @@ class IncrementalLoader:
             "dimension_writes": dw_path,
         }
         if materialize:
-            new_emp = upsert(
-                state.employee,
-                latest_per_key(ew, "employee_id", order, list(EMPLOYEE.value_columns)),
-                "employee_id",
+            staged["employee"] = store.stage_upsert(
+                "employee", latest_per_key_of_writes(store.read(PENDING, EMPLOYEE_WRITES_SCHEMA).unionByName(ew)), EMPLOYEE.key
             )
-            staged["employee"] = store.stage("employee", new_emp)
         for spec in DIMENSIONS:
             name_col = spec.value_columns[0]
             latest = latest_per_key(
@@ -537,11 +546,11 @@ APPLIED_CALLS_SCHEMA = "request_id BIGINT, requested_at TIMESTAMP_NTZ"
 
 @dataclass
 class Applied:
-    """Tables before a set of calls, the folders staged for it, and whether everything was applied anew."""
+    """Tables before a set of calls, the folders staged for it, and whether calls applied before were applied again."""
 
     before: LoadState
-    staged: dict[str, str]
-    rebuilt: bool
+    staged: dict[str, str | list[str]]
+    repaired: bool
 
 
 def _new_calls(store: TableStore, calls: DataFrame) -> DataFrame:
@@ -549,37 +558,55 @@ def _new_calls(store: TableStore, calls: DataFrame) -> DataFrame:
     return distinct_calls(calls).join(applied, ["request_id", "requested_at"], "left_anti")
 
 
+def _before(store: TableStore, since: Column) -> LoadState:
+    """The current tables without the keys that writes from ``since`` on added.
+
+    The names and employees in it are the current ones: a load looks up which
+    keys are stored, and writes every key again that a later call wrote.
+    """
+    state = LoadState.read(store)
+    added = store.read("employee_writes", EMPLOYEE_WRITES_SCHEMA).filter(since & F.col("inserted"))
+    names = store.read("dimension_writes", DIMENSION_WRITES_SCHEMA).filter(since & F.col("inserted"))
+    for spec in DIMENSIONS:
+        ids = names.filter(F.col("target") == spec.name).select(F.col("id").alias(spec.key))
+        setattr(state, spec.name, state.table(spec.name).join(ids, spec.key, "left_anti"))
+    state.employee = state.employee.join(added.select("employee_id"), "employee_id", "left_anti")
+    return state
+
+
 def apply_new_calls(
     loader: IncrementalLoader, store: TableStore, calls: DataFrame, meta: dict, materialize: bool = False
 ) -> Applied | None:
     """Apply the calls not yet applied and publish the outcome; None if there are none.
 
     Calls later than all applied ones are applied to the current tables. If
-    one is earlier, every call is applied in order to the full load's tables.
+    one is earlier, it and all calls after it are applied in order, and their
+    outcome takes the place of what the logs held from that call on. An earlier
+    call only adds ids, so whatever a later call wrote before, it writes again.
     """
     applied, new = store.read("applied_calls", APPLIED_CALLS_SCHEMA), _new_calls(store, calls)
     order = F.struct("requested_at", "request_id")
     last, first = applied.agg(F.max(order)).first()[0], new.agg(F.min(order)).first()[0]
     if first is None:
         return None
-    rebuilt = last is not None and tuple(first) < tuple(last)
-    state = LoadState.read(store, base=rebuilt)
-    every = applied.unionByName(new) if rebuilt else new
-    staged = loader.apply(state, every, materialize=materialize)
-    staged["applied_calls"] = store.stage("applied_calls", every)
+    repaired = last is not None and tuple(first) < tuple(last)
+    state, narrow = LoadState.read(store), None
+    if repaired:
+        at = f"TIMESTAMP_NTZ '{first.requested_at}'"
+        earlier = f"requested_at < {at} OR (requested_at = {at} AND request_id < {first.request_id})"
+        since = F.expr(f"requested_at >= {at} AND NOT ({earlier})")
+        state, new = _before(store, since), applied.filter(since).unionByName(new)
+        narrow = dict.fromkeys(PUBLISHED_LOGS, earlier)
+    staged = loader.apply(state, new, materialize=materialize)
+    staged["applied_calls"] = store.stage("applied_calls", new)
     logs, replace, reset = {t: staged[t] for t in PUBLISHED_LOGS}, {t: staged[t] for t in ("department", "job")}, DERIVED
     replace["upload_rows"] = loader.rows_path
     if materialize:
         replace["employee"], reset = staged["employee"], (PENDING, *DERIVED)
     else:
         logs[PENDING] = staged["employee_writes"]
-        if rebuilt:
-            replace["employee"] = store.paths(BASE_TABLES["employee"])[0]
-    if rebuilt:
-        store.publish(replace=replace | logs, reset=reset, meta=meta)
-    else:
-        store.publish(replace=replace, append=logs, reset=reset, meta=meta)
-    return Applied(state, staged, rebuilt)
+    store.publish(replace=replace, append=logs, reset=reset, meta=meta, narrow=narrow)
+    return Applied(state, staged, repaired)
 
 
 def incremental_load(

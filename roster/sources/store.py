@@ -4,7 +4,14 @@ A publish writes every new table version to a fresh folder, then writes one
 small commit record naming the folders of all tables. Readers follow the
 newest commit, so a publish cut short (a lost driver, a failed write) leaves
 no visible change and is simply done again. Tables are either replaced
-(state tables) or extended (logs such as the load report) by a publish.
+(state tables) or extended (logs such as the load report) by a publish. A log
+can also be narrowed: its earlier folders then count only as far as a
+condition holds, and their files stay as they are.
+
+A large table can be kept in buckets of its key, each a folder of its own. An
+upsert then rewrites the buckets that hold a written key and takes over the
+other folders. A bucket's name tells the number of buckets, such as
+``_bucket=00007-of-00032``.
 
 This is a plain folder layout on the cluster's shared file system, written
 and read only through Spark; it assumes a single writer at a time.
@@ -13,34 +20,42 @@ and read only through Spark; it assumes a single writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roster.operators.keys import upsert
+from roster.sources.tables import folder_names
+
 _COMMIT_SCHEMA = "seq INT, tables STRING, meta STRING"
+_BUCKET = "_bucket"
+# Rows of a bucket: some tens of MB of Parquet for a narrow table.
+BUCKET_ROWS = 1_000_000
+
+
+def _bucket_of(key: str, count: int) -> Column:
+    return F.format_string(f"%05d-of-{count:05d}", F.pmod(F.xxhash64(key), F.lit(count)))
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_rows: int = BUCKET_ROWS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bucket_rows = bucket_rows
         self._seq, self._tables, self._meta = self._load_latest()
 
     # -- commits -----------------------------------------------------------
     def _load_latest(self):
-        try:
-            commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
-            latest = commits.orderBy("seq", ascending=False).limit(1).collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            latest = []
-        if not latest:
-            return 0, {}, {}
-        row = latest[0]
-        return row.seq, json.loads(row.tables), json.loads(row.meta)
+        """The newest whole commit; one that was cut short left a folder without a record."""
+        for name in sorted(folder_names(self.spark, f"{self.root}/_commits"), reverse=True):
+            found = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/{name}").collect()
+            if found:
+                return found[0].seq, json.loads(found[0].tables), json.loads(found[0].meta)
+        return 0, {}, {}
 
     @property
     def seq(self) -> int:
@@ -55,44 +70,85 @@ class TableStore:
 
     def paths(self, name: str) -> list[str]:
         """Folders of a table's current version."""
-        return list(self._tables.get(name, []))
+        return [path for path, _ in self._tables.get(name, [])]
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The current version of a table; an empty frame of ``schema`` if absent."""
-        paths = self._tables.get(name)
-        if not paths:
+        parts = self._tables.get(name)
+        if not parts:
             if schema is None:
                 raise KeyError(f"no stored table {name!r}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*paths)
+        paths = {}
+        for path, condition in parts:
+            paths.setdefault(condition, []).append(path)
+        frames = [self.spark.read.parquet(*p) if c is None else self.spark.read.parquet(*p).filter(c) for c, p in paths.items()]
+        return reduce(DataFrame.unionByName, frames)
 
     def stage(self, name: str, df: DataFrame) -> str:
         """Write ``df`` to a fresh folder; invisible until a commit names it."""
-        path = f"{self.root}/tables/{name}/{self._seq + 1:06d}-{uuid.uuid4().hex[:8]}"
+        path = self._fresh(name)
         df.write.parquet(path)
         return path
 
+    def stage_buckets(self, name: str, df: DataFrame, key: str, count: int) -> list[str]:
+        """Write ``df`` in ``count`` buckets of ``key``; the folders of those that hold rows."""
+        path = self._fresh(name)
+        df.withColumn(_BUCKET, _bucket_of(key, count)).repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(path)
+        folders = [f"{path}/{found}" for found in folder_names(self.spark, path) if found.startswith(_BUCKET)]
+        return sorted(folders) or [self.stage(name, df)]
+
+    def stage_whole(self, name: str, df: DataFrame, key: str, rows: int) -> list[str]:
+        """Write all of a table, in as many buckets as ``rows`` ask for."""
+        return self.stage_buckets(name, df, key, -(-rows // self.bucket_rows) or 1)
+
+    def stage_upsert(self, name: str, delta: DataFrame, key: str) -> list[str]:
+        """The folders of table ``name`` after an upsert of ``delta``, which has one row per key.
+
+        Only buckets with a key of ``delta`` are written. A table that has
+        outgrown its buckets twofold is written anew in more of them.
+        """
+        current, delta = self.read(name), self.read_staged(self.stage(f"{name}_delta", delta))
+        rows = max(current.count(), delta.count())  # from the files' footers
+        buckets = {path: re.search(rf"/{_BUCKET}=(\d+-of-(\d+))$", path) for path in self.paths(name)}
+        count = max((int(found[2]) for found in buckets.values() if found), default=0)
+        if not all(buckets.values()) or rows > 2 * count * self.bucket_rows:
+            return self.stage_whole(name, upsert(current, delta, key), key, rows)
+        # no more labels than there are buckets
+        touched = {row[0] for row in delta.select(_bucket_of(key, count)).distinct().collect()}
+        old = [path for path, found in buckets.items() if found[1] in touched]
+        kept = [path for path in buckets if path not in old]
+        before = self.spark.read.parquet(*old) if old else current.limit(0)
+        return kept + self.stage_buckets(name, upsert(before, delta, key), key, count) if touched else kept
+
+    def _fresh(self, name: str) -> str:
+        return f"{self.root}/tables/{name}/{self._seq + 1:06d}-{uuid.uuid4().hex[:8]}"
+
     def read_staged(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
     def publish(
         self,
-        replace: dict[str, str] | None = None,
+        replace: dict[str, str | list[str]] | None = None,
         append: dict[str, str] | None = None,
         meta: dict | None = None,
         reset: tuple[str, ...] = (),
+        narrow: dict[str, str] | None = None,
     ) -> int:
         """Make staged folders current in one commit record.
 
-        ``replace`` maps a table to the folder that becomes its only version,
-        ``append`` adds a folder to a table's versions, and ``reset`` tables
-        are forgotten before the appends.
+        ``replace`` maps a table to the folder or folders that become its only
+        version, ``append`` adds a folder to a table's versions, and ``reset``
+        tables are forgotten before the appends. ``narrow`` gives an SQL
+        condition that rows of a table's earlier folders must meet from now on.
         """
         tables = {k: list(v) for k, v in self._tables.items() if k not in reset}
+        for name, condition in (narrow or {}).items():
+            tables[name] = [(p, condition if c is None else f"({c}) AND ({condition})") for p, c in tables.get(name, [])]
         for name, path in (replace or {}).items():
-            tables[name] = [path]
+            tables[name] = [(p, None) for p in ([path] if isinstance(path, str) else path)]
         for name, path in (append or {}).items():
-            tables.setdefault(name, []).append(path)
+            tables.setdefault(name, []).append((path, None))
         seq = self._seq + 1
         record = self.spark.createDataFrame(
             [(seq, json.dumps(tables), json.dumps(meta or {}))], _COMMIT_SCHEMA
@@ -101,3 +157,10 @@ class TableStore:
         record.coalesce(1).write.json(f"{self.root}/_commits/{seq:06d}-{uuid.uuid4().hex[:8]}")
         self._seq, self._tables, self._meta = seq, tables, dict(meta or {})
         return seq
+
+    def fork(self, root: str) -> "TableStore":
+        """A store of its own that starts with this one's tables; their files are shared, not copied."""
+        other = TableStore(self.spark, root, self.bucket_rows)
+        other._tables = {name: list(parts) for name, parts in self._tables.items()}
+        other.publish(meta=self._meta)
+        return other

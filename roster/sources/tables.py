@@ -43,6 +43,13 @@ class Inputs:
         return self.hire_hist
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if there is no such folder."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [found.getPath().getName() for found in files.listStatus(at)] if files.exists(at) else []
+
+
 def file_status(spark: SparkSession, path: str):
     """What the path's own file system says of it."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -7,9 +7,8 @@ with the set-based pass of ``IncrementalLoader`` and published atomically:
   by an anti-join with the applied-calls table;
 * when every new call comes after the last applied one, only the new calls
   are applied, on top of the current stored tables;
-* when a call arrives out of order, the stored tables are rebuilt from the
-  full load's tables with every applied call plus the new ones, which is
-  exactly the result of applying them all in order;
+* when a call arrives out of order, it and the applied calls after it are
+  applied again, which gives exactly the result of applying all in order;
 * the store's last commit records the micro-batch id, so a batch replayed
   after a restart (Spark re-runs the last uncommitted batch) changes nothing;
 * batches log their employee writes rather than rewriting the employee
@@ -18,7 +17,7 @@ with the set-based pass of ``IncrementalLoader`` and published atomically:
 After each applied batch, ``after_batch`` callbacks refresh live tables
 (reports, headcounts). Each receives the store and the batch's change (the
 written keys' previous rows and the new writes), or ``None`` when the batch
-rebuilt the tables and the live tables must be recomputed.
+applied earlier calls again and the live tables must be recomputed.
 """
 
 from __future__ import annotations
@@ -54,7 +53,7 @@ def _apply_batch(
         store.publish(meta={**store.meta, **meta})
         return
     change = None
-    if not applied.rebuilt and not behind:
+    if not applied.repaired and not behind:
         writes = store.read_staged(applied.staged["employee_writes"])
         # the written keys as they were: files of the earlier version stay in place
         before = applied.before.employee.join(writes.select("employee_id").distinct(), "employee_id", "left_semi")

@@ -17,7 +17,8 @@ def _rtrim_len(v):
     return len(v.rstrip(" ")) if v is not None else 0
 
 
-def simulate(spark, path):
+def simulate(spark, path, until=None):
+    """Tables and logs after the calls made before ``until``, or after all."""
     read = lambda n: spark.read.parquet(f"{path}/{n}.parquet").collect()
     dept = {r.department_id: r.department for r in read("dept_hist")}
     job = {r.job_id: r.job for r in read("job_hist")}
@@ -30,6 +31,7 @@ def simulate(spark, path):
     for r in read("upload_line"):
         lines.setdefault(r.file_id, []).append((r.line_no, r.raw))
     calls = sorted({(r.request_id, r.requested_at) for r in read("load_request")}, key=lambda c: (c[1], c[0]))
+    calls = [c for c in calls if until is None or c[1] < until]
     tables = {"department": dept, "job": job, "employee": emp}
     report, emp_writes, dim_writes = [], [], []
     last_rejected = {}
@@ -111,3 +113,27 @@ def simulate(spark, path):
         "emp_writes": emp_writes, "dim_writes": dim_writes, "calls": calls,
         "quarantine": [v for rows in last_rejected.values() for v in rows],
     }
+
+
+def quarter_counts(tables, year="2021"):
+    """{(department, job): [q1, q2, q3, q4]} of the employees hired in a year, counted one by one."""
+    found = {}
+    for _name, hired, dep, job in tables["employee"].values():
+        if hired is not None and hired.startswith(year):
+            row = found.setdefault((tables["department"].get(dep), tables["job"].get(job)), [0, 0, 0, 0])
+            if hired[5:7] in {f"{m:02d}" for m in range(1, 13)}:
+                row[(int(hired[5:7]) - 1) // 3] += 1
+    return found
+
+
+def above_mean(tables, year="2021"):
+    """(department_id, department, hired) of the departments with more employees than the year's mean of hires."""
+    every, in_year = {}, {}
+    for _name, hired, dep, _job in tables["employee"].values():
+        every[dep] = every.get(dep, 0) + 1
+        if dep is not None and hired is not None and hired.startswith(year):
+            in_year[dep] = in_year.get(dep, 0) + 1
+    if not in_year:
+        return []
+    mean = sum(in_year.values()) / len(in_year)
+    return [(dep, tables["department"].get(dep), n) for dep, n in every.items() if n > mean]

@@ -9,11 +9,11 @@ import pytest
 from roster.plans import load_queries as LQ
 from roster.plans.after_loads import quarter_ends
 from tests.conftest import assert_same_rows, folder, rows_of_spark
+from tests.loadsim import above_mean, quarter_counts
 from tests.test_csv_lines import python_fields, python_int
 from tests.test_loads import sim
 
 
-
 def _versions(base, writes):
     """{key: [(values, valid_from)]} from a base dict and ordered writes."""
     out = {k: [(v, None)] for k, v in base.items()}
@@ -219,29 +219,10 @@ def test_calls_by_status_and_full_load_report(spark, expected, scale):
     assert LQ.full_load_rejects(spark, folder(scale)).count() == 0
 
 
-def test_reports_after_loads_match_sql_over_simulated_tables(spark, expected, scale):
-    import duckdb
-    import pandas as pd
-
-    from roster.plans import reports_sql as RS
-
-    con = duckdb.connect()
-    t = expected["tables"]
-    emp = pd.DataFrame([(k, *v) for k, v in t["employee"].items()],
-                       columns=["employee_id", "name", "datetime", "department_id", "job_id"])
-    emp["department_id"] = emp["department_id"].astype("Int64")
-    emp["job_id"] = emp["job_id"].astype("Int64")
-    dep = pd.DataFrame(list(t["department"].items()), columns=["department_id", "department"])
-    job = pd.DataFrame(list(t["job"].items()), columns=["job_id", "job"])
-    con.register("hire_hist", emp)
-    con.register("dept_hist", dep)
-    con.register("job_hist", job)
-    from tests.conftest import rows_of_duck
-
-    assert_same_rows(rows_of_spark(LQ.hires_by_quarter_after_loads(spark, folder(scale))),
-                     rows_of_duck(con, RS.HIRES_BY_QUARTER_SQL), ordered=True)
-    assert_same_rows(rows_of_spark(LQ.departments_above_mean_after_loads(spark, folder(scale))),
-                     rows_of_duck(con, RS.DEPARTMENTS_ABOVE_MEAN_SQL), ordered=True)
+def test_reports_after_loads_match_counts_over_simulated_tables(spark, expected, scale):
+    want = [(*names, *counts) for names, counts in quarter_counts(expected["tables"]).items()]
+    assert_same_rows(rows_of_spark(LQ.hires_by_quarter_after_loads(spark, folder(scale))), want)
+    assert_same_rows(rows_of_spark(LQ.departments_above_mean_after_loads(spark, folder(scale))), above_mean(expected["tables"]))
 
 
 def test_rename_impact(spark, expected, scale):

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
-from roster.sources.csv_files import read_csv, read_lines
+from roster.sources.csv_files import read_csv, read_lines, read_records
 from roster.specs import EMPLOYEE
 
 
@@ -46,3 +47,56 @@ def test_line_numbers_across_splits(spark):
         assert bad == 0 and df.count() == n
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def _python_records(text):
+    """Records of CSV text read character by character; an unclosed last quote ends with its line."""
+    lines, found, k = text.split("\n"), [], 0
+    if lines[-1] == "":
+        lines.pop()
+
+    def is_open(record):
+        inside, at_start, i = False, True, 0
+        while i < len(record):
+            c = record[i]
+            if inside:
+                if c == '"' and record[i + 1 : i + 2] == '"':
+                    i += 1
+                elif c == '"':
+                    inside = False
+            elif c == '"' and at_start:
+                inside, at_start = True, False
+            else:
+                at_start = c == ","
+            i += 1
+        return inside
+
+    while k < len(lines):
+        end = k
+        while is_open("\n".join(lines[k : end + 1])) and end + 1 < len(lines):
+            end += 1
+        if is_open("\n".join(lines[k : end + 1])):
+            found += [(n + 1, lines[n]) for n in range(k, len(lines))]
+            break
+        found.append((k + 1, "\n".join(lines[k : end + 1])))
+        k = end + 1
+    return found
+
+
+def test_quoted_fields_span_lines_and_splits(spark):
+    rng = random.Random(3)
+    # made-up text of nothing but the characters that matter
+    texts = ["".join(rng.choices('",a\n\r', (3, 2, 4, 2, 1), k=size)) for size in (0, 1, 40, 300, 300, 3000, 3000)]
+    texts += ['1,"a\nb"\n2,"never closed\n3,c\n', '"\n' * 999, 'x,"' + "long\n" * 2000 + '",y\nz\n']
+    folder = tempfile.mkdtemp(prefix="roster-csv-", dir="/tmp")
+    for k, text in enumerate(texts):
+        _write(folder, f"{k}.csv", text)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        rows = read_records(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    for k, text in enumerate(texts):
+        found = sorted((r.line_no, r.raw) for r in rows if r.path.endswith(f"/{k}.csv"))
+        assert found == _python_records(text)

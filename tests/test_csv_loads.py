@@ -12,7 +12,9 @@ from roster.plans import after_loads as A
 from roster.plans import loads as L
 from roster.session import new_work_dir
 from roster.sources.csv_files import csv_call
+from roster.sources.landing import landed_uploads
 from roster.sources.store import TableStore
+from roster.sources.tables import Inputs
 
 # Made-up departments, jobs and employees.
 FILES = {
@@ -77,6 +79,25 @@ def test_incremental_load_of_files(spark):
     assert [r[:2] + r[3:] for r in _rows(store, "employee")] == [(1, "Lee, Bo", 1, 7), (2, "Ann", 2, 8), (3, "Cy", 1, 8)]
 
 
+def test_full_load_keeps_line_breaks_and_lists_unfit_rows(spark):
+    store = _loaded(spark)
+    L.full_load_csv(spark, _write(department='1,"Sales\r\nNorth"\r\n2,Support\r\n'), store)
+    assert _rows(store, "department") == [(1, "Sales\r\nNorth"), (2, "Support")]
+    L.full_load_csv(spark, _write(employee="x,Ann,,1,7\n1,Bo,,1,7\n2,Cy\n"), store)
+    assert sorted(r.reasons for r in store.read("full_load_rejects").collect()) == [["bad_id"], ["wrong_fields"]]
+
+
+def test_uploads_are_taken_from_the_landing_folder(spark):
+    folder = tempfile.mkdtemp(prefix="roster-landing-", dir="/tmp")
+    for name, text in {"1.csv": "1,a\r\n\n2,b", "2.csv": "", "note.txt": "9,x\n"}.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    files = spark.createDataFrame([(1, 99), (2, 99), (3, 99)], "file_id long, byte_size long")
+    found = landed_uploads(spark, folder, Inputs(upload_file=files))
+    assert sorted((r.file_id, r.byte_size) for r in found.upload_file.collect()) == [(1, 9), (2, 0), (3, None)]
+    assert sorted(tuple(r) for r in found.upload_line.collect()) == [(1, 1, "1,a\r"), (1, 2, ""), (1, 3, "2,b")]
+
+
 def test_history_follows_later_calls(spark):
     store = _loaded(spark)
     assert A.employee_change_history(store).count() == 2
