@@ -154,7 +154,8 @@ def _phrase_counts(edges: DataFrame, least: int) -> DataFrame:
     for left_a, left_b, whole in ((a, _first(b), b != 0), (a, none, _second(a) != 0), (_first(a), none, a != 0)):
         longer = F.max(F.when(F.col("whole"), F.col("f")).otherwise(none))
         level = level.groupBy(left_a.alias("a"), left_b.alias("b")).agg(F.sum("f").alias("f"), longer.alias("longer"))
-        levels.append(level := level.withColumn("whole", whole))
+        level = stored(level.withColumn("whole", whole), "shorter-phrases")
+        levels.append(level)
     return reduce(DataFrame.unionByName, (one.filter(F.col("whole") & (F.col("f") >= least)).drop("whole") for one in levels))
 
 

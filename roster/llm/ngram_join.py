@@ -10,8 +10,10 @@ first n-grams of each, and among those one of the rarest. Sets that meet in
 such an n-gram form a group. A group may be large, so not all of its pairs are
 counted: first all sets are held against a central one, then those not linked
 to it against the next centre. What is left are pairs of sets with different
-centres; most of them are ruled out by how much two bit maps of the n-grams
-differ, and the rest are counted too. So no link between two centres is lost.
+centres. How much two bit maps of the n-grams differ rules most of them out. Of
+the others, each set is first held against the one nearest to it, as long as
+that joins many, and then all pairs that are still apart are counted. So no
+link between two centres is lost.
 """
 
 from __future__ import annotations
@@ -113,8 +115,11 @@ def _linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     return sums.filter(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
 
-def _close_pairs(percent: int):
-    """Pairs with different centres whose bit maps don't rule a link out. Rows to be searched come before those that search."""
+def _close_pairs(percent: int, nearest: bool):
+    """Pairs with different centres whose bit maps don't rule a link out; of each set that searches only the ``nearest``.
+
+    Rows to be searched come before those that search.
+    """
     names = ("set", "centre", "n")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +143,9 @@ def _close_pairs(percent: int):
                     fits = (held["centre"] != some["centre"][k]) & (100 * np.minimum(n, held["n"]) >= percent * np.maximum(n, held["n"]))
                     at = np.flatnonzero(fits)
                     apart = np.bitwise_count(held["map"][at] ^ some["map"][k]).sum(axis=1, dtype=np.int64)
-                    at = at[(100 + percent) * apart <= (100 - percent) * total[at]]
+                    at = at[close := (100 + percent) * apart <= (100 - percent) * total[at]]
+                    if nearest and len(at):
+                        at = at[[np.argmin(apart[close])]]
                     one, other = np.full(len(at), some["set"][k]), held["set"][at]
                     n_one, swap = np.full(len(at), n), one > other
                     yield pa.record_batch({
@@ -180,22 +187,37 @@ def _links(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
         open_sets = stored(open_sets.join(done, "set", "left_anti"), "open-sets")
         # go on while a centre still gathers a good part of what is open
         found = links.count() * 10 > open_sets.count()
-    members = members.join(centred.select(F.col("b").alias("set"), F.col("a").alias("centre")), "set", "left")
-    members = stored(members.withColumn("centre", F.coalesce("centre", "set")), "centred-sets")
-
+    centres, nearest = centred.select(F.col("b").alias("set"), F.col("a").alias("centre")), True
+    while True:
+        pairs, searching = _apart(members.join(centres, "set", "left").withColumn("centre", F.coalesce("centre", "set")), percent, nearest)
+        links = stored(_linked(pairs, parts, percent), "near-links")
+        centred = centred.union(links)
+        if not nearest:
+            return centred
+        nearest = links.count() * 10 > searching
+        centres = linked_components(centred, "a", "b").select(F.col("node").alias("set"), F.col("component").alias("centre"))
+
+
+def _apart(members: DataFrame, percent: int, nearest: bool) -> tuple[DataFrame, int]:
+    """Pairs of a group that have different centres and may be linked, and how many sets searched for them.
+
+    Sets of a group's largest centre are searched by all others of the group,
+    in blocks of a bounded number of sets.
+    """
+    members = stored(members, "centred-sets")
     sizes = members.groupBy("group", "centre").agg(F.count("*").alias("sets")).groupBy("group").agg(
         F.max_by("centre", "sets").alias("largest"), F.max("sets").alias("most"), F.sum("sets").alias("all")
     )
-    several = sizes.filter(F.col("all") > F.col("most")).select("group", "largest", F.ceil(F.col("all") / _BLOCK_SETS).alias("blocks"))
-    rows = members.join(several, "group")
+    several = stored(sizes.filter(F.col("all") > F.col("most")), "several-centres")
+    rows = members.join(several.select("group", "largest", F.ceil(F.col("all") / _BLOCK_SETS).alias("blocks")), "group")
     about = ["group", "set", "centre", "n", "map"]
     searched = rows.select(F.expr("pmod(xxhash64(set), blocks)").alias("block"), F.lit(0).alias("searches"), *about)
     searching = rows.filter(F.col("centre") != F.col("largest")).select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("searches"), *about
     )
     cells = searched.union(searching).repartition("group", "block").sortWithinPartitions("group", "block", "searches")
-    pairs = cells.mapInArrow(_close_pairs(percent), "a long, b long, n_a long, n_b long").distinct()
-    return centred.union(_linked(pairs, parts, percent))
+    pairs = cells.mapInArrow(_close_pairs(percent, nearest), "a long, b long, n_a long, n_b long").distinct()
+    return pairs, several.agg(F.sum(F.col("all") - F.col("most"))).first()[0] or 0
 
 
 def ngram_components(docs: DataFrame, size: int = GRAM_WORDS, percent: int = PERCENT) -> DataFrame:
