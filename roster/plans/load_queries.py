@@ -15,13 +15,17 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roster.plans import after_loads as A
 from roster.plans import loads as L
 from roster.plans import moments as M
 from roster.plans import reports as R
+from roster.plans.corrections import consolidate_dimensions as consolidate
+from roster.plans.corrections import retract_calls
+from roster.plans.origins import erased_values, row_origins
 from roster.plans.resubmission import resubmit
-from roster.plans.wide import wide_employees, write_by_year
+from roster.plans.wide import anonymous_employees, wide_employees, write_by_year
 from roster.session import apply_recommended_conf, checkpoint_root, new_work_dir
 from roster.sources.store import TableStore
 from roster.sources.tables import Inputs, tables_version
@@ -203,21 +207,59 @@ def report_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resubmit_quarantined(spark: SparkSession, folder: str) -> DataFrame:
-    """All employees once the sound lines of rejected files are loaded.
-
-    The outcome is published in a store of its own, which shares the files of
-    the load it starts from.
-    """
+    """All employees once the sound lines of rejected files are loaded."""
     run = run_loads(spark, folder)
-    store = run.store.fork(f"{new_work_dir(spark, 'resubmission')}/store")
+    store = _own_store(run, "resubmission")
     resubmit(store, run.upload_rows)
     return store.read("employee")
 
 
+def retract_caller(spark: SparkSession, folder: str, caller: str = "etl-nightly") -> DataFrame:
+    """All employees once everything that one caller's calls wrote is taken back."""
+    run = run_loads(spark, folder)
+    store = _own_store(run, "retraction")
+    retract_calls(store, L.distinct_calls(run.inputs.load_request.filter(F.col("requested_by") == caller)))
+    return store.read("employee")
+
+
+def consolidate_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """All employees once departments and jobs of equal names have one id each."""
+    store = _own_store(run_loads(spark, folder), "consolidation")
+    consolidate(store)
+    return store.read("employee")
+
+
+def stored_row_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """The upload line and call behind each row of the stored tables."""
+    run = run_loads(spark, folder)
+    return row_origins(run.store, run.upload_rows)
+
+
+def erased_employee_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that uploads with blank fields took from employees."""
+    return erased_values(run_loads(spark, folder).store)
+
+
+def _own_store(run: LoadRun, label: str) -> TableStore:
+    """A store to correct, which shares the files of the load it starts from and leaves that load as it is."""
+    return run.store.fork(f"{new_work_dir(run.store.spark, label)}/store")
+
+
 def employee_wide(spark: SparkSession, folder: str) -> DataFrame:
     """All employees with names, hire year and quarter, from the published table that is split by year."""
-    store = run_loads(spark, folder).store
-    wide = wide_employees(store.read("employee"), store.read("department"), store.read("job"))
+    wide = _wide(spark, folder)
     path = f"{new_work_dir(spark, 'employee-wide')}/employee_wide"
     write_by_year(wide, path)
     return spark.read.schema(wide.schema).parquet(path).select(wide.columns)
+
+
+def employee_anonymous_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """The employees without names or ids, as a table of its own in which every row occurs at least ten times."""
+    path = f"{new_work_dir(spark, 'anonymous-copy')}/employees"
+    anonymous_employees(_wide(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _wide(spark: SparkSession, folder: str) -> DataFrame:
+    store = run_loads(spark, folder).store
+    return wide_employees(store.read("employee"), store.read("department"), store.read("job"))

@@ -54,7 +54,10 @@ class TableStore:
         for name in sorted(folder_names(self.spark, f"{self.root}/_commits"), reverse=True):
             found = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/{name}").collect()
             if found:
-                return found[0].seq, json.loads(found[0].tables), json.loads(found[0].meta)
+                tables = json.loads(found[0].tables)
+                # earlier releases named folders only, without conditions
+                parts = {t: [(p, None) if isinstance(p, str) else tuple(p) for p in old] for t, old in tables.items()}
+                return found[0].seq, parts, json.loads(found[0].meta)
         return 0, {}, {}
 
     @property
