@@ -215,18 +215,55 @@ def new_network(rng: np.random.Generator) -> dict:
     return net | {"bias": np.zeros(1, np.float32)}
 
 
+def _running_logits(net: dict, gates: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The number of the window at each place of a row of words.
+
+    Neighbouring windows share all but one word, so what the gates take from
+    the words is laid out once, and step ``t`` of all windows is a slice of it.
+    """
+    windows = np.lib.stride_tricks.sliding_window_view(numbers, WINDOW_WORDS).T
+    many = windows.shape[1]
+    seen, taken = np.zeros((WINDOW_WORDS, 2, many), np.float32), np.empty((3 * _HIDDEN, many), np.float32)
+    own, size = np.empty_like(taken), np.empty_like(taken)
+    gate, new = slice(2 * _HIDDEN), slice(2 * _HIDDEN, None)
+    for k in (0, 1):
+        rows = np.ascontiguousarray(gates[:, 3 * _HIDDEN * k : 3 * _HIDDEN * (k + 1)][numbers].T)
+        state = np.zeros((_HIDDEN, many), np.float32)
+        for t in range(WINDOW_WORDS) if k == 0 else reversed(range(WINDOW_WORDS)):
+            # as in _step, but in place
+            np.matmul(net[f"u{k}"], state, out=own)
+            np.add(rows[gate, t : t + many], own[gate], out=taken[gate])
+            np.abs(taken[gate], out=size[gate])
+            size[gate] += 1
+            taken[gate] /= size[gate]
+            taken[gate] *= 0.5
+            taken[gate] += 0.5
+            own[new] *= taken[:_HIDDEN]
+            np.add(rows[new, t : t + many], own[new], out=taken[new])
+            np.abs(taken[new], out=size[new])
+            size[new] += 1
+            taken[new] /= size[new]
+            state -= taken[new]
+            state *= taken[_HIDDEN : 2 * _HIDDEN]
+            state += taken[new]
+            seen[t] += net[f"pool{k}"] @ state
+    return _pooled(windows, seen)[1] + net["bias"][0]
+
+
 def _all_logits(net: dict, gates: np.ndarray, texts: list[np.ndarray], many: np.ndarray) -> np.ndarray:
-    """The numbers of all windows of all texts, of which each has ``many``, without a copy of each window at once."""
-    windows = np.lib.stride_tricks.sliding_window_view(np.concatenate(texts), WINDOW_WORDS)
-    starts = np.arange(many.sum()) + np.repeat(np.arange(len(many)) * (WINDOW_WORDS - 1), many)
-    parts = (starts[k : k + _WINDOWS_AT_ONCE] for k in range(0, len(starts), _WINDOWS_AT_ONCE))
-    return np.concatenate([window_logits(net, gates, windows[part]) for part in parts])
+    """The numbers of all windows of all texts, of which each has ``many``."""
+    numbers, more = np.concatenate(texts), WINDOW_WORDS - 1
+    parts = (numbers[k : k + _WINDOWS_AT_ONCE + more] for k in range(0, len(numbers) - more, _WINDOWS_AT_ONCE))
+    found = np.concatenate([_running_logits(net, gates, part) for part in parts])
+    # windows that lead from one text into the next don't count
+    return found[np.arange(many.sum()) + np.repeat(np.arange(len(many)) * more, many)]
 
 
 def text_logits(net: dict, batches: Iterator[pd.Series]) -> Iterator[np.ndarray]:
     """Per text the highest number of its windows; minus infinity without words."""
     lexicon = Lexicon(net)
     for texts in batches:
+        copies, texts = pd.factorize(texts.fillna(""))  # a repeated text is scored once
         out, ends, waiting = [], [], []
         for k, text in enumerate(texts, 1):
             found = lexicon.numbers(words(text))
@@ -242,7 +279,7 @@ def text_logits(net: dict, batches: Iterator[pd.Series]) -> Iterator[np.ndarray]
                 ends, waiting = [], []
                 if len(lexicon) > _MEMO_WORDS:
                     lexicon = Lexicon(net)
-        yield np.concatenate(out) if out else np.zeros(0)
+        yield np.concatenate(out)[copies] if out else np.zeros(0)
 
 
 def train(texts: list[str], toxic: list[int], rounds: int = 10, seed: int = 7) -> dict | None:
