@@ -195,8 +195,8 @@ def _finder(shared: Broadcast):
     return find
 
 
-def mark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` with a ``passages`` struct: where windows of benchmark items occur.
+def mark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, into: str = "passages") -> DataFrame:
+    """``docs`` with a struct in the column ``into``: where windows of benchmark items occur.
 
     ``n_words`` counts the words of the text, ``edges`` lists the first and the
     next word number of each stretch of hit words, ``items`` the ids of the
@@ -206,15 +206,15 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     item without an id is found but not listed.
     """
     spark = docs.sparkSession
-    marked = docs.withColumn("passages", F.lit(None).cast("struct<n_words:long,edges:array<int>,items:array<long>>"))
+    marked = docs.withColumn(into, F.lit(None).cast("struct<n_words:long,edges:array<int>,items:array<long>>"))
     for automaton in _automata(benchmark, window):
         find = _finder(spark.sparkContext.broadcast(automaton))
-        marked = marked.withColumn("passages", find(text_bytes(), F.col("passages.edges"), F.col("passages.items")))
+        marked = marked.withColumn(into, find(text_bytes(), F.col(f"{into}.edges"), F.col(f"{into}.items")))
     return marked
 
 
-def _hit_words() -> Column:
-    return F.aggregate("passages.edges", F.lit(0), lambda total, edge: edge - total).cast("long")
+def _hit_words(passages: str = "passages") -> Column:
+    return F.aggregate(f"{passages}.edges", F.lit(0), lambda total, edge: edge - total).cast("long")
 
 
 def cut_words(text: bytes, edges: list[int], max_run: int) -> bytes:
@@ -241,9 +241,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.5,
         rows = zip(texts, edges, strict=True)
         return pd.Series([None if text is None else cut_words(text, list(at), max_run).decode() for text, at in rows], dtype=object)
 
-    kept = mark_passages(docs, benchmark).filter(_hit_words() <= F.lit(max_share) * F.col("passages.n_words"))
-    hit = F.when(F.size("passages.edges") > 0, text_bytes())
-    return kept.withColumn("text", F.coalesce(cut(hit, F.col("passages.edges")), F.col("text"))).select(docs.columns)
+    own = "_benchmark_passages"
+    kept = mark_passages(docs, benchmark, into=own).filter(_hit_words(own) <= F.lit(max_share) * F.col(f"{own}.n_words"))
+    hit = F.when(F.size(f"{own}.edges") > 0, text_bytes())
+    return kept.withColumn("text", F.coalesce(cut(hit, F.col(f"{own}.edges")), F.col("text"))).select(docs.columns)
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

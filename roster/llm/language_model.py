@@ -38,6 +38,7 @@ WORD_BITS = 8
 PLACE_BITS = 24
 PAIRS_IN_BUCKET = 1 << 20
 END = b" "  # no word has a space
+_SHARED = "shared"  # a file by which a task knows that it sees the same folder as the others
 _TOKENS_COUNTED = 1 << 22
 _TOKENS_SCORED = 1 << 19
 _MEMO_WORDS = 500_000
@@ -87,6 +88,8 @@ class Model:
 
     @cached_property
     def words(self) -> Arrays:
+        if not os.path.exists(f"{self.folder}/{_SHARED}"):
+            raise FileNotFoundError(f"the language model's folder {self.folder} is not shared with this machine")
         return Arrays(self.folder, "words")
 
     @cached_property
@@ -253,6 +256,10 @@ def train(docs: DataFrame) -> Model:
     rows = saved.collect()  # one for each bucket
     if rows and max(row["words"] for row in rows) >= 1 << PLACE_BITS:
         raise ValueError("more distinct words than numbers of 32 bits have room for")
+    if not all(os.path.exists(f"{folder}/words-{row['bucket']}.keys.npy") for row in rows):
+        raise FileNotFoundError(f"what tasks write to {folder} does not arrive; spark.checkpoint.dir must be mounted on all machines")
+    with open(f"{folder}/{_SHARED}", "wb"):
+        pass
     distinct, total = (sum(row[c] for row in rows) for c in ("words", "total"))
     model = Model(folder, distinct, total)
 

@@ -83,6 +83,7 @@ def test_benchmark_passages(spark, documents):
     assert (found[4].edges, found[5].edges, found[5].items, found[900].n_words) == ([0, 25], [0, 3], [], 0)
     clean = {r.doc_id: r.text for r in D.decontaminate(docs, bench, max_share=0.9).collect()}
     assert clean[1].split() == ["before", "after"]
+    assert {r.passages for r in D.decontaminate(docs.withColumn("passages", F.lit("own")), bench).collect()} == {"own"}
     assert 4 not in clean and clean[2] == rows[len(ODD) + 1][1] and clean[905] == "É é"
 
 

@@ -57,3 +57,8 @@ def test_without_training_texts(documents):
     model = L.train(documents((1, "a")).filter("false"))
     row = documents((1, "a b")).select(L.score(model)(text_bytes()).alias("s")).first().s
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0)
+
+
+def test_a_folder_that_is_not_shared_is_an_error(tmp_path):
+    with pytest.raises(FileNotFoundError, match="not shared"):
+        _ = L.Model(str(tmp_path), 3, 9).words
