@@ -393,7 +393,7 @@ def shared_name_ids(department: DataFrame, job: DataFrame) -> DataFrame:
         exact = named.groupBy("name").agg(
             F.sort_array(F.collect_list("id")).alias("ids"), F.count("*").alias("n")
         )
-        loose_key = F.lower(F.upper(F.trim(F.col("name"))))  # both ways, so that "Straße" meets "STRASSE"
+        loose_key = F.upper(F.trim(F.col("name")))  # upper case, so that "Straße" meets "STRASSE"
         by_loose = named.groupBy(loose_key.alias("loose")).agg(F.count("*").alias("loose_n"))
         shared = exact.filter(F.col("n") >= 2).withColumn("loose", loose_key)
         parts.append(

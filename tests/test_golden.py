@@ -50,6 +50,30 @@ def test_hires_by_quarter_rows_in_order(tables):
     ]
 
 
+def test_hires_by_quarter_by_id(tables):
+    rows = [(1, 1, 2, 1, 0, 0), (1, 2, 0, 0, 0, 1), (2, 2, 0, 0, 0, 0), (3, 1, 0, 0, 1, 0), (None, 1, 0, 0, 0, 1), (None, None, 1, 0, 0, 0)]
+    assert sorted((tuple(r) for r in R.hires_by_quarter_by_id(tables[0], 2021).collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_hires_by_quarter_of_all_years_in_order(tables):
+    assert [tuple(r) for r in R.hires_by_quarter_all_years(*tables).collect()] == [
+        (2019, None, "Analyst", 0, 1, 0, 0),
+        (2020, "Audit", "Clerk", 0, 0, 0, 1),
+        (2021, "Audit", "Analyst", 0, 0, 0, 0),
+        (2021, "Ops", "Analyst", 0, 0, 0, 1),
+        (2021, "Ops", "Clerk", 2, 1, 1, 0),
+        (2021, None, "Clerk", 0, 0, 0, 1),
+        (2021, None, None, 1, 0, 0, 0),
+        (2022, "Audit", "Clerk", 1, 0, 0, 0),
+    ]
+
+
+def test_shared_names_fold_case_in_full(spark):
+    departments = spark.createDataFrame([(1, "Straße"), (2, "Straße"), (3, " STRASSE"), (4, "Strasse 2")], L.DEPARTMENT_SCHEMA)
+    found = R.shared_name_ids(departments, spark.createDataFrame([], L.JOB_SCHEMA))
+    assert [tuple(r) for r in found.collect()] == [("department", "Straße", [1, 2], 2, 1)]
+
+
 def test_departments_above_mean_rows_in_order(tables):
     e, d, _ = tables
     assert [tuple(r) for r in R.departments_above_mean(e, d).collect()] == [
