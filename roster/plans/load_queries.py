@@ -11,7 +11,6 @@ stored tables are never changed in place, so reuse is safe.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +25,9 @@ from roster.plans.corrections import retract_calls
 from roster.plans.origins import erased_values, row_origins
 from roster.plans.resubmission import resubmit
 from roster.plans.wide import anonymous_employees, wide_employees, write_by_year
-from roster.session import apply_recommended_conf, checkpoint_root, new_work_dir
+from roster.session import apply_recommended_conf, new_work_dir
 from roster.sources.store import TableStore
-from roster.sources.tables import Inputs, tables_version
+from roster.sources.tables import Inputs, resumable_dir, tables_version
 
 
 @dataclass
@@ -86,8 +85,7 @@ def incremental_load_resume(spark: SparkSession, folder: str) -> DataFrame:
     """
     apply_recommended_conf(spark)
     inputs = Inputs.read(spark, folder)
-    name = hashlib.sha256(repr(tables_version(spark, folder)).encode()).hexdigest()[:16]
-    store = TableStore(spark, f"{checkpoint_root(spark)}/roster/resumable-load-{name}/store")
+    store = TableStore(spark, f"{resumable_dir(spark, folder, 'resumable-load')}/store")
     if not store.has("employee"):
         L.full_load(spark, inputs, store)
     return L.incremental_load(spark, inputs, store, chunk_by="year")

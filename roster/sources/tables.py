@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roster.session import checkpoint_root
+
 INPUT_TABLES = ("dept_hist", "job_hist", "hire_hist", "load_request", "upload_file", "upload_line")
 
 
@@ -65,3 +68,9 @@ def tables_version(spark: SparkSession, folder: str) -> tuple:
         size = files.getContentSummary(at)
         found.append((at.toString(), size.getLength(), size.getFileCount(), files.getFileStatus(at).getModificationTime()))
     return tuple(found)
+
+
+def resumable_dir(spark: SparkSession, folder: str, label: str) -> str:
+    """The work folder of a job over these input files: a run started again finds what the last one left."""
+    name = hashlib.sha256(repr(tables_version(spark, folder)).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/roster/{label}-{name}"

@@ -23,6 +23,15 @@ def test_load_stream_equals_batch_load(spark, scale):
     assert_same_rows(rows_of_spark(SQ.incremental_load_stream(spark, path)), rows_of_spark(LQ.incremental_load(spark, path)))
 
 
+def test_a_stream_started_again_goes_on_in_its_folder(spark):
+    path = folder("odd")
+    first = SQ.department_headcount_stream(spark, path)
+    again = SQ.department_headcount_stream(spark, path)
+    assert set(first.inputFiles()) == set(again.inputFiles())
+    final = LQ.incremental_load(spark, path).groupBy("department_id").count().collect()
+    assert {r.department_id: r.employees for r in again.collect()} == {r.department_id: r["count"] for r in final}
+
+
 def test_live_reports_equal_reports_after_loads(spark):
     path = folder(SCALE)
     assert_same_rows(rows_of_spark(SQ.hires_by_quarter_stream(spark, path)),
