@@ -1,4 +1,4 @@
-"""Corrections of the stored tables: taking back a caller's writes, and giving each name one id."""
+"""Corrections of the stored tables: taking back a caller's writes, and giving each name and each person one id."""
 
 from __future__ import annotations
 
@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from roster.operators.keys import latest_per_key
 from roster.plans import loads as L
 from roster.plans.moments import CALL_ORDER, logged_writes
+from roster.plans.profiles import possible_duplicate_people
 from roster.session import stored
 from roster.sources.store import TableStore
 from roster.specs import DIMENSIONS, EMPLOYEE, TableSpec
 
+MERGED_EMPLOYEES = "merged_employees"
+MERGED_SCHEMA = "employee_id BIGINT, name STRING, datetime STRING, department_id BIGINT, job_id BIGINT, merged_into BIGINT, merge INT"
+
 
 def _without(store: TableStore, spec: TableSpec, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A table as if ``calls`` had written nothing, and the present rows of keys that only they wrote."""
@@ -68,3 +72,44 @@ def consolidate_dimensions(store: TableStore) -> None:
     replace[EMPLOYEE.name] = store.stage_upsert(EMPLOYEE.name, moved.select(*EMPLOYEE.columns), EMPLOYEE.key)
     replace["consolidated_ids"] = store.stage("consolidated_ids", reduce(DataFrame.unionByName, maps))
     store.publish(replace=replace, meta=store.meta)
+
+
+def merge_duplicates(store: TableStore) -> None:
+    """Make each group of records that probably belong to one person a single employee.
+
+    The smallest id stays, with all values of the member that a call wrote
+    last; members that no call wrote are the oldest, and of equals the smallest
+    id counts. The table ``merged_employees`` keeps every row of a group as it
+    was, that of the smallest id included, with the id it is ``merged_into``
+    and the number of the ``merge``. Without duplicates nothing is written.
+    """
+    employee, key = store.read(EMPLOYEE.name), EMPLOYEE.key
+    groups = possible_duplicate_people(employee).select(key, F.col("group_id").alias("merged_into"))
+    groups = stored(groups, "duplicate-employees")
+    if groups.isEmpty():
+        return
+    written = logged_writes(store, EMPLOYEE).join(groups, key, "left_semi").groupBy(key).agg(F.max(F.struct(*CALL_ORDER)).alias("_written"))
+    members = stored(employee.join(groups, key).join(written, key, "left"), "merged-rows")
+    # no write is NULL, which sorts before any call
+    people = latest_per_key(members, "merged_into", F.struct("_written", -F.col(key)), list(EMPLOYEE.value_columns))
+    merged = employee.join(groups, key, "left_anti").unionByName(people.withColumnRenamed("merged_into", key))
+    merged = stored(merged, "merged-employees")
+    log = members.select(*EMPLOYEE.columns, "merged_into", F.lit(store.seq + 1).alias("merge"))
+    store.publish(
+        replace={EMPLOYEE.name: store.stage_whole(EMPLOYEE.name, merged, key, merged.count())},
+        append={MERGED_EMPLOYEES: store.stage(MERGED_EMPLOYEES, log)},
+        meta=store.meta,
+    )
+
+
+def undo_merge(store: TableStore, employee_id: int) -> None:
+    """Bring back the rows that were last merged into ``employee_id``, as they were then; without any, change nothing."""
+    log = store.read(MERGED_EMPLOYEES, MERGED_SCHEMA).filter(F.col("merged_into") == employee_id)
+    if (merge := log.agg(F.max("merge")).first()[0]) is None:
+        return
+    rows = log.filter(F.col("merge") == merge).select(*EMPLOYEE.columns)
+    store.publish(
+        replace={EMPLOYEE.name: store.stage_upsert(EMPLOYEE.name, rows, EMPLOYEE.key)},
+        narrow={MERGED_EMPLOYEES: f"merged_into <> {int(employee_id)} OR merge <> {merge}"},
+        meta=store.meta,
+    )

@@ -21,7 +21,7 @@ from roster.plans import loads as L
 from roster.plans import moments as M
 from roster.plans import reports as R
 from roster.plans.corrections import consolidate_dimensions as consolidate
-from roster.plans.corrections import retract_calls
+from roster.plans.corrections import merge_duplicates, retract_calls
 from roster.plans.origins import erased_values, row_origins
 from roster.plans.resubmission import resubmit
 from roster.plans.wide import anonymous_employees, wide_employees, write_by_year
@@ -227,6 +227,13 @@ def consolidate_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("employee")
 
 
+def merge_duplicate_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """All employees once records that probably belong to one person are merged."""
+    store = _own_store(run_loads(spark, folder), "merge")
+    merge_duplicates(store)
+    return store.read("employee")
+
+
 def stored_row_origin(spark: SparkSession, folder: str) -> DataFrame:
     """The upload line and call behind each row of the stored tables."""
     run = run_loads(spark, folder)

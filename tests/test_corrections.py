@@ -7,10 +7,11 @@ from collections import Counter
 import pytest
 
 from roster.plans import load_queries as LQ
-from roster.plans.corrections import consolidate_dimensions
+from roster.plans.corrections import consolidate_dimensions, merge_duplicates, undo_merge
 from roster.session import new_work_dir
 from tests.conftest import assert_same_rows, folder, rows_of_spark
 from tests.test_loads import sim
+from tests.test_profiles import duplicate_groups
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -80,6 +81,32 @@ def test_names_get_one_id_each(spark, scale):
         assert store.read("consolidated_ids").isEmpty() != dropped
 
 
+def test_each_person_is_one_employee_until_a_merge_is_undone(spark, scale):
+    run, found = LQ.run_loads(spark, folder(scale)), sim(spark, scale)
+    store = run.store.fork(f"{new_work_dir(spark, 'test-merge')}/store")
+    before, calls = found["tables"]["employee"], {}
+    for key, _, *call in found["emp_writes"]:
+        calls[key] = max(calls.get(key, ()), tuple(call))
+    groups = duplicate_groups([(k, *v) for k, v in before.items()])
+    assert groups
+    want = dict(before)
+    for group in groups:
+        newest = max(group, key=lambda k: (calls.get(k, ()), -k))
+        want = {k: v for k, v in want.items() if k not in group} | {min(group): before[newest]}
+    now = lambda: {r[0]: tuple(r)[1:] for r in store.read("employee").collect()}
+    merge_duplicates(store)
+    assert now() == want
+    log = {r.employee_id: (tuple(r)[1:5], r.merged_into) for r in store.read("merged_employees").collect()}
+    assert log == {k: (before[k], min(group)) for group in groups for k in group}
+    done = store.seq
+    merge_duplicates(store)
+    assert store.seq == done  # nobody is left to merge
+    undo_merge(store, min(groups[0]))
+    assert now() == want | {k: before[k] for k in groups[0]}
+    undo_merge(store, min(groups[0]))  # it was undone already
+    assert store.seq == done + 1
+
+
 def test_anonymous_rows_occur_ten_times(spark, scale):
     columns = ("department", "job", "hire_year", "hire_quarter")
     rest, want = [tuple(r[c] for c in columns) for r in LQ.employee_wide(spark, folder(scale)).collect()], Counter()

@@ -84,10 +84,9 @@ def _norm(name):
     return t.casefold()
 
 
-@pytest.mark.parametrize("scale", SCALES)
-def test_possible_duplicate_people_equals_union_find(spark, scale):
-    recs = [r for r in _hire(spark, scale).collect()]
-    parent = {}
+def duplicate_groups(recs):
+    """Groups of two or more ids by union-find over rows ``(id, name, datetime, department_id, job_id)``."""
+    parent, hubs = {}, {}
 
     def find(x):
         while parent[x] != x:
@@ -95,19 +94,15 @@ def test_possible_duplicate_people_equals_union_find(spark, scale):
             x = parent[x]
         return x
 
-    hubs = {}
-    for r in recs:
-        nm = _norm(r.name)
+    for key, name, hired, dep, job in recs:
+        nm = _norm(name)
         if not nm:
             continue
-        parent[r.employee_id] = r.employee_id
-        keys = []
-        if r.datetime is not None:
-            keys.append(("d", nm, r.datetime[:10]))
-        if r.department_id is not None and r.job_id is not None:
-            keys.append(("j", nm, r.department_id, r.job_id))
-        for k in keys:
-            hubs.setdefault(k, []).append(r.employee_id)
+        parent[key] = key
+        if hired is not None:
+            hubs.setdefault(("d", nm, hired[:10]), []).append(key)
+        if dep is not None and job is not None:
+            hubs.setdefault(("j", nm, dep, job), []).append(key)
     for ids in hubs.values():
         for other in ids[1:]:
             a, b = find(ids[0]), find(other)
@@ -116,6 +111,12 @@ def test_possible_duplicate_people_equals_union_find(spark, scale):
     groups = {}
     for x in parent:
         groups.setdefault(find(x), []).append(x)
-    want = sorted((x, min(g), len(g)) for g in groups.values() if len(g) >= 2 for x in g)
+    return [g for g in groups.values() if len(g) >= 2]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_possible_duplicate_people_equals_union_find(spark, scale):
+    recs = _hire(spark, scale).select("employee_id", "name", "datetime", "department_id", "job_id").collect()
+    want = sorted((x, min(g), len(g)) for g in duplicate_groups(recs) for x in g)
     got = sorted(tuple(r) for r in RQ.possible_duplicate_people(spark, folder(scale)).collect())
     assert got == want
