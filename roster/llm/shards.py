@@ -12,6 +12,9 @@ group of copies larger than that is divided, by the hash of the ids.
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,96 +22,94 @@ from pyspark.sql.window import Window
 from roster.llm.common import table, text_bytes
 from roster.session import stored
 
-DIGIT_BITS = 16
-"""A round tells 2**16 candidate keys apart within each range that it refines."""
+PROBE_BITS = 16
+"""A round counts between at most 2**16 candidate keys, or 16 for each cut where there are more cuts."""
 
-DIGITS = 128 // DIGIT_BITS
+KEY_BITS = 128
 SLOT_BLOCK_BITS = 10
 _SIGN = 1 << 63
 
 
-def _digit(level: int) -> Column:
-    """Digit ``level`` of the 128-bit key held in two longs."""
-    word, place = divmod(level, DIGITS // 2)
-    ordered = F.col(("_k1", "_k2")[word]).bitwiseXOR(F.lit(-_SIGN))
-    return F.shiftrightunsigned(ordered, 64 - DIGIT_BITS * (place + 1)).bitwiseAND(F.lit((1 << DIGIT_BITS) - 1))
+def _bits(first: int, last: int) -> Column:
+    """Bits ``first`` to ``last`` of the key, from the left. They lie in one of the two longs that hold it."""
+    if first == last:
+        return F.lit(0).cast("long")
+    ordered = F.col("_k2" if first >= 64 else "_k1").bitwiseXOR(F.lit(-_SIGN))
+    moved = F.shiftrightunsigned(ordered, (-last) % 64)
+    return moved if last - first == 64 else moved.bitwiseAND(F.lit((1 << (last - first)) - 1))
 
 
 def _signed(key: int) -> tuple[int, int]:
     return (key >> 64) - _SIGN, (key & (2 * _SIGN - 1)) - _SIGN
 
 
+def _count_bytes(keys: DataFrame, prefixes: list[int], depth: int, step: int) -> dict[int, tuple[list[int], list[int]]]:
+    """By prefix of ``depth`` bits: the values of the next ``step`` bits, and the bytes up to and with each."""
+    high, low = _bits(0, min(depth, 64)), _bits(64, max(depth, 64))
+    split = (divmod(prefix, 1 << max(depth - 64, 0)) for prefix in prefixes)
+    open_now = _literal([{"high": _long(h), "low": _long(l)} for h, l in split], "high:long, low:long")
+    open_now = keys.sparkSession.range(1).select(F.inline(open_now))  # at most one row for each cut
+    here = keys.select(high.alias("high"), low.alias("low"), _bits(depth, depth + step).alias("digit"), "size")
+    counted = here.join(F.broadcast(open_now), ["high", "low"], "left_semi").groupBy("high", "low", "digit")
+    found: dict[int, tuple[list[int], list[int]]] = {prefix: ([], []) for prefix in prefixes}
+    for high, low, digit, size in sorted(counted.agg(F.sum("size")).collect()):
+        digits, sums = found[(high % (1 << 64)) << max(depth - 64, 0) | low % (1 << 64)]
+        digits.append(digit)
+        sums.append(size + (sums[-1] if sums else 0))
+    return found
+
+
+def _long(value: int) -> int:
+    return value - 2 * _SIGN if value >= _SIGN else value
+
+
+def _literal(rows: list[dict[str, int]], fields: str) -> Column:
+    """An array of structs that is a single literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+
+
 def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> list[int]:
     """The ``shards - 1`` keys at which a new shard begins.
 
-    ``keys`` has ``_k1``, ``_k2`` and ``size``. The driver holds at most one
-    sum for each candidate key of a round.
+    ``keys`` has ``_k1``, ``_k2`` and ``size``. The driver holds one sum for
+    each candidate key of a round.
     """
     total = keys.agg(F.sum("size")).first()[0] or 0
+    if not total:
+        return []
     slack = tolerance * total / shards
-    # Each open cut: the digits found so far, and the bytes that lie before them.
-    open_cuts = {cut: ((), 0) for cut in range(1, shards)}
+    # Each open cut: the first bits of its key, and the bytes that lie before all keys with these bits.
+    open_cuts = {cut: (0, 0) for cut in range(1, shards)}
     found: dict[int, int] = {}
-    for level in range(DIGITS):
+    depth = 0
+    while open_cuts:
         prefixes = sorted({prefix for prefix, _ in open_cuts.values()})
-        if not open_cuts:
-            break
-        number = F.lit(0) if prefixes == [()] else F
-        for k, prefix in enumerate(prefixes if prefixes != [()] else ()):
-            number = number.when(_within(prefix), k)
-        counted = (
-            keys.select(number.alias("range"), _digit(level).alias("digit"), "size")
-            .filter("range is not null")
-            .groupBy("range", "digit")
-            .agg(F.sum("size").alias("bytes"))
-            .collect()
-        )
-        bins: dict[tuple, list] = {prefix: [] for prefix in prefixes}
-        for row in sorted(counted):
-            bins[prefixes[row["range"]]].append((row["digit"], row["bytes"]))
+        step = min(max(PROBE_BITS - (len(prefixes) - 1).bit_length(), 4), 64 - depth % 64)
+        counted = _count_bytes(keys, prefixes, depth, step)
+        depth += step
         for cut, (prefix, below) in list(open_cuts.items()):
             target = total * cut / shards
-            for digit, size in bins[prefix]:
-                if below + size >= target or digit == bins[prefix][-1][0]:
-                    break
-                below += size
-            else:
-                digit, size = 0, 0
-            after = below + size - target
-            here = (*prefix, digit)
-            if min(abs(after), abs(target - below)) <= slack or level == DIGITS - 1:
-                found[cut] = _key(here) + ((1 << (128 - DIGIT_BITS * len(here))) if abs(after) < abs(target - below) else 0)
+            digits, sums = counted[prefix]
+            place = min(bisect_left(sums, target - below), len(sums) - 1)
+            before, after = below + (sums[place - 1] if place else 0), below + sums[place]
+            here = prefix << step | digits[place]
+            if min(abs(after - target), abs(target - before)) <= slack or depth == KEY_BITS:
+                found[cut] = (here + (abs(after - target) < abs(target - before))) << (KEY_BITS - depth)
                 del open_cuts[cut]
             else:
-                open_cuts[cut] = (here, below)
-    return [min(found[cut], (1 << 128) - 1) for cut in sorted(found)]
-
-
-def _key(digits: tuple[int, ...]) -> int:
-    key = 0
-    for digit in digits:
-        key = key << DIGIT_BITS | digit
-    return key << (128 - DIGIT_BITS * len(digits))
-
-
-def _within(prefix: tuple[int, ...]) -> Column:
-    """Whether the key starts with these digits, as range tests on the longs."""
-    low = _key(prefix)
-    high = low + (1 << (128 - DIGIT_BITS * len(prefix))) - 1
-    (a1, a2), (b1, b2) = _signed(low), _signed(high)
-    if len(prefix) <= DIGITS // 2:
-        return F.col("_k1").between(a1, b1)
-    return (F.col("_k1") == a1) & F.col("_k2").between(a2, b2)
+                open_cuts[cut] = (here, before)
+    return [min(found[cut], (1 << KEY_BITS) - 1) for cut in sorted(found)]
 
 
-def _shard_of(splitters: list[int], first: int = 0) -> Column:
-    """The number of splitters at or below the key, by nested halving."""
+def _shard_of(splitters: list[int]) -> Column:
+    """The number of splitters at or below the key, by halving."""
     if not splitters:
-        return F.lit(first)
-    middle = len(splitters) // 2
-    k1, k2 = _signed(splitters[middle])
-    reached = (F.col("_k1") > k1) | ((F.col("_k1") == k1) & (F.col("_k2") >= k2))
-    return F.when(reached, _shard_of(splitters[middle + 1 :], first + middle + 1)).otherwise(_shard_of(splitters[:middle], first))
+        return F.lit(0)
+    ordered = _literal([dict(zip(("_k1", "_k2"), _signed(key), strict=True)) for key in splitters], "_k1:long, _k2:long")
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(splitters).bit_length()))))
+    key = F.struct("_k1", "_k2")
+    # beyond the last splitter ``get`` gives NULL, and the step is not taken
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(ordered, at + step - 1) <= key, at + step).otherwise(at))
 
 
 def shard_by_bytes(docs: DataFrame, shards: int, overhead: int = 16, tolerance: float = 0.01) -> DataFrame:
