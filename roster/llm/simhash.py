@@ -28,6 +28,8 @@ from roster.session import stored
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
+CROWD = 20_000
+"""An anchor with more visits is divided by the bytes of the other half."""
 
 _CODE_BITS = 31
 _PLACES = np.arange(1, _CODE_BITS + 1)
@@ -108,35 +110,50 @@ def link_group(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
 
 
 def _links(max_bits: int):
+    """Links within each ``place``; the rows come in the order of their places."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)]
+        kept = []
         for batch in chain(batches, [None]):
             if batch is not None:
-                new = [batch[c].to_numpy(zero_copy_only=False) for c in ("anchor", "print", "home")]
-                kept = [np.concatenate(pair) for pair in zip(kept, new, strict=True)]
-            anchors, prints, home = kept
-            starts = np.flatnonzero(np.diff(anchors, prepend=-1))
-            end = len(anchors) if batch is None or not len(starts) else starts[-1]  # the last anchor may go on
+                kept.append([batch[c].to_numpy(zero_copy_only=False) for c in ("place", "print", "home")])
+                if not len(kept[-1][0]) or kept[0][0][0] == kept[-1][0][-1]:
+                    kept = kept if len(kept[-1][0]) else kept[:-1]
+                    continue  # the first place may go on
+            if not kept:
+                continue
+            places, prints, home = map(np.concatenate, zip(*kept, strict=True))
+            starts = np.flatnonzero(np.diff(places, prepend=-1))
+            end = len(places) if batch is None else starts[-1]  # the last place may go on
             starts = starts[starts < end]
+            ends = np.append(starts[1:], end)
+            worth = (ends - starts > 1) & np.logical_or.reduceat(home[:end], starts)
             links = []
-            if len(starts):
-                ends = np.append(starts[1:], end)
-                worth = (ends - starts > 1) & np.logical_or.reduceat(home[:end], starts)
-                for first, last in zip(starts[worth], ends[worth], strict=True):
-                    links += link_group(prints[first:last], max_bits)
+            for first, last in zip(starts[worth], ends[worth], strict=True):
+                links += link_group(prints[first:last], max_bits)
             a, b = np.array(links, np.int64).reshape(-1, 2).T
             yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
-            kept = [column[end:] for column in kept]
+            kept = [[column[end:] for column in (places, prints, home)]]
 
     return compare
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _parts() -> Column:
+    """Numbers of the four parts of its anchor in which a fingerprint is compared, one for each byte of the other half."""
+    other = F.when(F.col("anchor") < 1 << _CODE_BITS, F.shiftrightunsigned("print", 32)).otherwise(F.col("print"))
+    return F.array(*(F.shiftrightunsigned(other, 8 * k).bitwiseAND(F.lit(255)) + (256 * k + 1) for k in range(4)))
+
+
+def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROWD) -> DataFrame:
     """Links ``a, b`` between distinct ``print`` values, enough to connect all pairs within ``max_bits``."""
     if max_bits > 3:
         raise ValueError("the anchors of a half find pairs that differ in up to 3 bits")
     visits = prints.select("print").distinct().mapInArrow(_visits, "anchor long, print long, home boolean")
-    met = visits.repartition("anchor").sortWithinPartitions("anchor")
+    crowded = visits.groupBy("anchor").count().filter(F.col("count") > crowd).select("anchor", F.lit(True).alias("crowded"))
+    parts = F.when(F.col("crowded"), _parts()).otherwise(F.array(F.lit(0).cast("long")))
+    placed = visits.join(stored(crowded, "crowded-anchors"), "anchor", "left").select("anchor", "print", "home", F.explode(parts).alias("part"))
+    met = placed.select((F.col("anchor") * 2048 + F.col("part")).alias("place"), "print", "home")
+    met = met.repartition("place").sortWithinPartitions("place")
     return met.mapInArrow(_links(max_bits), "a long, b long")
 
 

@@ -71,6 +71,19 @@ def test_close_values_meet_at_an_anchor(spark):
     assert links == {frozenset(pair) for pair in zip(some.tolist(), near.tolist(), strict=True)}
 
 
+@pytest.mark.parametrize("crowd", [simhash.CROWD, 100])
+def test_crowded_anchors_lose_no_link(spark, crowd):
+    """All values share one half, so that they meet at the same anchors."""
+    rng = np.random.default_rng(6)
+    some = rng.integers(0, 1 << 32, 500)
+    near = some ^ np.bitwise_or.reduce(1 << rng.integers(0, 32, (3, 500)), 0)
+    for values in (np.concatenate([some, near]), np.concatenate([some, near]) << 31):
+        prints = spark.createDataFrame([(int(p),) for p in values], "print long")
+        links = {frozenset((r.a, r.b)) for r in simhash.link_fingerprints(prints, crowd=crowd).collect()}
+        close = {frozenset((a, b)) for a in values.tolist() for b in values.tolist() if a < b and (a ^ b).bit_count() <= 3}
+        assert links == close
+
+
 def test_benchmark_passages(spark, documents):
     item, short = prose(7, 25, 10**6), "Just three words"
     bench = spark.createDataFrame([(1, item), (2, short), (3, None), (4, "..."), (None, "null id item")], "item_id long, text string")
@@ -125,6 +138,17 @@ def test_shards_are_even(documents):
     assert shards.shard_by_bytes(docs.filter("false"), 7).count() == 0
 
 
+def test_many_shards_are_even(documents):
+    docs = documents(*((k, f"text {k}") for k in range(40_000)), *((k, "copy") for k in range(40_000, 50_000)))
+    rows = shards.shard_by_bytes(docs, 2000).select("size", "shard", "slot", "doc_id").collect()
+    sizes = Counter()
+    for r in rows:
+        sizes[r.shard] += r.size
+    mean = sum(sizes.values()) / 2000
+    assert sorted(r.doc_id for r in rows) == list(range(50_000)) and set(sizes) == set(range(2000))
+    assert max(abs(size - mean) for size in sizes.values()) < 0.02 * mean + 2 * 26
+
+
 def test_checksums_are_of_the_texts_in_the_shards(spark, documents, monkeypatch):
     deal = shards.shard_by_bytes
     monkeypatch.setattr(shards, "table", lambda *_: documents((1, "whole text"), (2, "whole text")))
