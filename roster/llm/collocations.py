@@ -39,7 +39,8 @@ LONGEST = 4
 MERGED_PERCENT = 80
 LISTED = 2000
 _PIECE_END = re.compile(rb"[.,;:!?\n\x0b\x0c\r]")
-_TOKENS = 1 << 20
+_TOKENS = 1 << 19
+_WAITING = 4
 _PLACE_BITS = 24
 _LOW = (1 << 32) - 1
 
@@ -49,17 +50,33 @@ def _tokens(text: bytes) -> list[bytes]:
     return _PIECE_END.sub(b" . ", text.lower()).split()
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """The tokens of several texts of one language, by a bounded number (or one longer text)."""
-    held = {}
+class _Numbers(dict):
+    """Numbers words as they first come; 0 stands for the end of a piece."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+    """The distinct tokens of several texts of one language, the end first, and the place there of each token.
+
+    A portion has a bounded number of tokens (or one longer text), and so have all that wait together.
+    """
+    held, sizes = {}, Counter()
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            tokens = held.setdefault(lang, [])
-            tokens += _tokens(text)
-            tokens.append(b".")
-            if len(tokens) >= _TOKENS:
-                yield lang, held.pop(lang)
-    yield from held.items()
+            places, parts = held.setdefault(lang, (_Numbers({b".": 0}), []))
+            tokens = [*_tokens(text), b"."]
+            parts.append(np.fromiter(map(places.__getitem__, tokens), np.uint32, len(tokens)))
+            sizes[lang] += len(tokens)
+            if sizes[lang] >= _TOKENS or sizes.total() >= _WAITING * _TOKENS:
+                longest = max(sizes, key=sizes.get)
+                del sizes[longest]
+                places, parts = held.pop(longest)
+                yield longest, [*places], np.concatenate(parts)
+    for lang, (places, parts) in held.items():
+        yield lang, [*places], np.concatenate(parts)
 
 
 def _keys(lang: str, words: list[bytes]) -> np.ndarray:
@@ -68,13 +85,11 @@ def _keys(lang: str, words: list[bytes]) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, tokens in _portions(batches):
-        counts = Counter(tokens)
-        del counts[b"."]
-        words = [*counts]
+    for lang, words, places in _portions(batches):
+        words, counts = words[1:], np.bincount(places, minlength=len(words))[1:]
         yield pa.record_batch({
             "lang": pa.array([lang] * len(words), pa.string()), "word": pa.array(words, pa.binary()),
-            "key": _keys(lang, words).view(np.int64), "n": pa.array(counts.values(), pa.int64()),
+            "key": _keys(lang, words).view(np.int64), "n": pa.array(counts, pa.int64()),
         })
 
 
@@ -116,10 +131,10 @@ def _edges(vocabulary: Vocabulary):
     """The edges of each text as two words in ``a`` and two in ``b``, 0 standing for an end; counted within portions."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, tokens in _portions(batches):
-            words = [*dict.fromkeys(tokens)]
-            known = dict(zip(words, vocabulary.numbers(_keys(lang, words)).tolist(), strict=True)) | {b".": 0}
-            one = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
+        for lang, words, places in _portions(batches):
+            known = vocabulary.numbers(_keys(lang, words))
+            known[0] = 0
+            one = known[places]
             parts = [np.append(one, np.zeros(LONGEST - 1, np.uint64))]
             for _ in range(LONGEST - 1):
                 parts.append(np.where(parts[-1][:-1] > 0, parts[0][len(parts) :], 0).astype(np.uint64))
@@ -145,14 +160,14 @@ def _second(pair: Column) -> Column:
 def _phrase_counts(edges: DataFrame, least: int) -> DataFrame:
     """``a, b, f, longer`` of all phrases of one to four words with ``f`` of at least ``least``.
 
-    ``longer`` is the greatest count among phrases with one more word at the end.
+    ``longer`` is the greatest count, of at least ``least`` too, among phrases with one more word at the end.
     """
     a, b, none = F.col("a"), F.col("b"), F.lit(0).cast("long")
     level = edges.select("a", "b", "f", none.alias("longer"), (_second(b) != 0).alias("whole"))
     levels = [level]
     # what is left without the last word, and whether it still has as many words as the level stands for
     for left_a, left_b, whole in ((a, _first(b), b != 0), (a, none, _second(a) != 0), (_first(a), none, a != 0)):
-        longer = F.max(F.when(F.col("whole"), F.col("f")).otherwise(none))
+        longer = F.max(F.when(F.col("whole") & (F.col("f") >= least), F.col("f")).otherwise(none))
         level = level.groupBy(left_a.alias("a"), left_b.alias("b")).agg(F.sum("f").alias("f"), longer.alias("longer"))
         level = stored(level.withColumn("whole", whole), "shorter-phrases")
         levels.append(level)

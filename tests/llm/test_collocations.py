@@ -46,3 +46,11 @@ def test_collocations(spark):
     ranked = [sorted((w for w in want if w[0] == lang), key=lambda w: (-w[6], -w[2], w[1].encode()))[:3] for lang in sorted({w[0] for w in want})]
     assert best == [(w[0], k, *w[1:]) for group in ranked for k, w in enumerate(group, 1)]
     assert collocations(docs.filter("false")).count() == 0
+
+
+def test_longer_phrase_below_least_count(spark):
+    rows = [("en", "one two three.")] * 9 + [("en", "one two.")]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    want = plain(rows, 10, 80)
+    assert [w[1] for w in want] == ["one two"]  # "one two three" comes 9 times, too few to stand for it
+    assert sorted(map(tuple, collocations(docs, least=10).collect())) == want
