@@ -294,8 +294,7 @@ def _replace_tables(
         return report
     for t in STATE_TABLES:
         df = sources[t] if status[t] == "loaded" else spark.createDataFrame([], SCHEMAS[t])
-        rows = read[t] if status[t] == "loaded" else 0
-        path = store.stage_whole(t, df, EMPLOYEE.key, rows) if t == EMPLOYEE.name else store.stage(t, df)
+        path = store.stage(t, df)  # as it comes: the first upsert puts employees into buckets
         replace[t] = path
         replace[BASE_TABLES[t]] = path
     store.publish(
@@ -327,10 +326,11 @@ def parse_upload_rows(upload_line: DataFrame, upload_file: DataFrame) -> DataFra
         F.when(is_emp, int_value(field(5))).alias("job_id"),
         "shape_bad", "id_bad", "required_null", "too_long",
     )
-    key_rows = rows.filter(F.col("key").isNotNull()).groupBy("file_id", "key").agg(
-        F.count("*").alias("key_rows")
-    )
-    return rows.join(key_rows, ["file_id", "key"], "left")
+    keyed = F.col("key").isNotNull()
+    repeated = rows.filter(keyed).groupBy("file_id", "key").agg(F.count("*").alias("key_rows")).filter("key_rows > 1")
+    # stored, so that Spark knows how few they are and leaves the lines where they are
+    joined = rows.join(stored(repeated, "repeated-keys"), ["file_id", "key"], "left")
+    return joined.withColumn("key_rows", F.when(keyed, F.coalesce("key_rows", F.lit(1).cast("bigint"))))
 
 
 def file_checks(rows: DataFrame) -> DataFrame:

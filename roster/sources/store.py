@@ -11,7 +11,8 @@ condition holds, and their files stay as they are.
 A large table can be kept in buckets of its key, each a folder of its own. An
 upsert then rewrites the buckets that hold a written key and takes over the
 other folders. A bucket's name tells the number of buckets, such as
-``_bucket=00007-of-00032``.
+``_bucket=00007-by-00032``. Buckets are the parts into which Spark deals rows by
+the hash of a key, so one shuffle serves both the upsert's join and the writing.
 
 This is a plain folder layout on the cluster's shared file system, written
 and read only through Spark; it assumes a single writer at a time.
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roster.operators.keys import upsert
+from roster.session import COMPRESSION
 from roster.sources.tables import folder_names
 
 _COMMIT_SCHEMA = "seq INT, tables STRING, meta STRING"
@@ -38,7 +40,12 @@ BUCKET_ROWS = 1_000_000
 
 
 def _bucket_of(key: str, count: int) -> Column:
-    return F.format_string(f"%05d-of-{count:05d}", F.pmod(F.xxhash64(key), F.lit(count)))
+    return F.format_string(f"%05d-by-{count:05d}", F.pmod(F.hash(key), F.lit(count)))
+
+
+def dealt_upsert(before: DataFrame, delta: DataFrame, key: str, count: int) -> DataFrame:
+    """An upsert whose rows are dealt by ``key`` into ``count`` partitions; rows of ``before`` are shuffled once."""
+    return upsert(before.repartition(count, key), delta.repartition(count, key), key)
 
 
 class TableStore:
@@ -91,38 +98,48 @@ class TableStore:
     def stage(self, name: str, df: DataFrame) -> str:
         """Write ``df`` to a fresh folder; invisible until a commit names it."""
         path = self._fresh(name)
-        df.write.parquet(path)
+        df.write.parquet(path, compression=COMPRESSION)
         return path
 
     def stage_buckets(self, name: str, df: DataFrame, key: str, count: int) -> list[str]:
         """Write ``df`` in ``count`` buckets of ``key``; the folders of those that hold rows."""
+        return self._write_buckets(name, df.repartition(count, key), key, count)
+
+    def _stage_merged(self, name: str, before: DataFrame, delta: DataFrame, key: str, count: int) -> list[str]:
+        return self._write_buckets(name, dealt_upsert(before, delta, key, count), key, count)
+
+    def _write_buckets(self, name: str, dealt: DataFrame, key: str, count: int) -> list[str]:
+        """Write rows that are dealt by ``key`` into ``count`` partitions."""
         path = self._fresh(name)
-        df.withColumn(_BUCKET, _bucket_of(key, count)).repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(path)
+        dealt.withColumn(_BUCKET, _bucket_of(key, count)).write.partitionBy(_BUCKET).parquet(path, compression=COMPRESSION)
         folders = [f"{path}/{found}" for found in folder_names(self.spark, path) if found.startswith(_BUCKET)]
-        return sorted(folders) or [self.stage(name, df)]
+        return sorted(folders) or [self.stage(name, dealt)]
 
     def stage_whole(self, name: str, df: DataFrame, key: str, rows: int) -> list[str]:
         """Write all of a table, in as many buckets as ``rows`` ask for."""
-        return self.stage_buckets(name, df, key, -(-rows // self.bucket_rows) or 1)
+        return self.stage_buckets(name, df, key, self._bucket_count(rows))
+
+    def _bucket_count(self, rows: int) -> int:
+        return -(-rows // self.bucket_rows) or 1
 
     def stage_upsert(self, name: str, delta: DataFrame, key: str) -> list[str]:
         """The folders of table ``name`` after an upsert of ``delta``, which has one row per key.
 
-        Only buckets with a key of ``delta`` are written. A table that has
-        outgrown its buckets twofold is written anew in more of them.
+        Only buckets with a key of ``delta`` are written. A table that is not in
+        buckets yet, or has outgrown them twofold, is written anew.
         """
         current, delta = self.read(name), self.read_staged(self.stage(f"{name}_delta", delta))
         rows = max(current.count(), delta.count())  # from the files' footers
-        buckets = {path: re.search(rf"/{_BUCKET}=(\d+-of-(\d+))$", path) for path in self.paths(name)}
+        buckets = {path: re.search(rf"/{_BUCKET}=(\d+-by-(\d+))$", path) for path in self.paths(name)}
         count = max((int(found[2]) for found in buckets.values() if found), default=0)
         if not all(buckets.values()) or rows > 2 * count * self.bucket_rows:
-            return self.stage_whole(name, upsert(current, delta, key), key, rows)
+            return self._stage_merged(name, current, delta, key, self._bucket_count(rows))
         # no more labels than there are buckets
         touched = {row[0] for row in delta.select(_bucket_of(key, count)).distinct().collect()}
         old = [path for path, found in buckets.items() if found[1] in touched]
         kept = [path for path in buckets if path not in old]
         before = self.spark.read.parquet(*old) if old else current.limit(0)
-        return kept + self.stage_buckets(name, upsert(before, delta, key), key, count) if touched else kept
+        return kept + self._stage_merged(name, before, delta, key, count) if touched else kept
 
     def _fresh(self, name: str) -> str:
         return f"{self.root}/tables/{name}/{self._seq + 1:06d}-{uuid.uuid4().hex[:8]}"

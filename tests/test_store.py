@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
+from roster.plans.loads import parse_upload_rows
 from roster.session import new_work_dir
-from roster.sources.store import TableStore
+from roster.sources.store import TableStore, dealt_upsert
 
 
 def _store(spark, bucket_rows):
@@ -36,6 +39,37 @@ def test_a_table_that_outgrows_its_buckets_gets_more(spark):
         assert [tuple(r) for r in store.read("t").groupBy("v").count().collect()] == [(str(last), last)]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_upsert_shuffles_the_table_once(spark):
+    before = spark.read.parquet(*_stored_paths(spark, (0, 1000, "a")))
+    delta = spark.read.parquet(*_stored_paths(spark, (990, 1010, "b")))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many written keys
+    try:
+        merged = dealt_upsert(before, delta, "id", 10)
+        assert _plan(merged).count("Exchange hashpartitioning(id") == 3  # the table, the written keys and the written rows
+        assert merged.count() == 1010 and merged.filter("v = 'b'").count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def _stored_paths(spark, *ranges):
+    store = _store(spark, 100)
+    return store.stage_whole("t", _table(spark, *ranges), "id", 1000)
+
+
+def test_lines_stay_where_they_are_when_few_keys_are_repeated(spark):
+    # made-up upload lines
+    lines = spark.createDataFrame([(1, 1, "5,a"), (1, 2, "5,b"), (1, 3, "6,c"), (1, 4, "x,d")], "file_id long, line_no int, raw string")
+    files = spark.createDataFrame([(1, "job")], "file_id long, target string")
+    rows = parse_upload_rows(lines, files)
+    assert sorted((r.line_no, r.key_rows) for r in rows.collect()) == [(1, 2), (2, 2), (3, 1), (4, None)]
+    assert not re.search(r"hashpartitioning\(file_id#\w+, key#", _plan(rows))
+
+
 def test_narrowed_logs_and_forks(spark):
     store = _store(spark, 100)
     store.publish(append={"log": store.stage("log", _table(spark, (0, 10, "a")))})
