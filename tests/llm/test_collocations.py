@@ -49,7 +49,7 @@ def test_collocations(spark):
 
 
 def test_longer_phrase_below_least_count(spark):
-    rows = [("en", "one two three.")] * 9 + [("en", "one two.")]
+    rows = [("en", "one two three.")] * 9 + [("en", "one two. three")]
     docs = spark.createDataFrame(rows, "lang string, text string")
     want = plain(rows, 10, 80)
     assert [w[1] for w in want] == ["one two"]  # "one two three" comes 9 times, too few to stand for it
