@@ -6,18 +6,23 @@ fragment apart from the others, and the sum decides whether they are linked; so
 a very long text is never held whole beside another one.
 
 Only sets that can have a link come that far. Two linked sets share some of the
-first n-grams of each, and among those one of the rarest. Sets that meet in
-such an n-gram form a group. A group may be large, so not all of its pairs are
-counted: first all sets are held against a central one, then those not linked
+first n-grams of each, and among those one of the rarest. The sets that meet
+another one there are cut into more pieces than two linked sets can have
+differences, so some pieces are the same in both, and among those one of the
+rarest. Sets that meet in such a piece form a group; a passage that stands in
+many texts does not bring them together, as its pieces are frequent. A group of
+near copies may be large, so not all of its pairs are counted: first all sets are held against a central one, then those not linked
 to it against the next centre. What is left are pairs of sets with different
 centres. How much two bit maps of the n-grams differ rules most of them out. Of
-the others, each set is first held against the one nearest to it, as long as
-that joins many, and then all pairs that are still apart are counted. So no
+the others, only as many are counted at first as would connect all. If each of
+them is a link, nothing is left to count. Otherwise this is done again, as long
+as it joins many, and then all pairs that are still apart are counted. So no
 link between two centres is lost.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,10 +39,13 @@ GRAM_WORDS = 4
 PERCENT = 85
 FRAGMENTS = 8
 _SPARE = 20  # one n-gram in so many is looked at beyond those needed to meet once
-_MAP_BITS = 2048
+_MAP_BITS = 4096
 _BLOCK_SETS = 4096
 _MEMO_WORDS = 1_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SIZES = [1]  # where classes of sizes begin
+while _SIZES[-1] < 2**40:
+    _SIZES.append(max(_SIZES[-1] + 1, _SIZES[-1] * 3 // 2))
 
 
 class _Hashes(dict):
@@ -67,6 +75,23 @@ def _least_shared(n, percent: int):
     return -(-percent * n // 100)
 
 
+def _pieces(grams: np.ndarray, percent: int) -> list[dict]:
+    """Hashes of the pieces of a set, cut in one way for each class of sizes that the larger set of a link may have.
+
+    Two linked sets have more than ``spare`` pieces in common.
+    """
+    ways = []
+    for way in range(bisect_right(_SIZES, len(grams)), bisect_right(_SIZES, 100 * len(grams) // percent) + 1):
+        spare = 2 * (100 - percent) * (_SIZES[way] - 1) // (100 + percent) + 1  # one more than linked sets can differ in
+        piece = ((grams >> np.uint64(32)) * np.uint64(2 * spare) >> np.uint64(32)).astype(np.int64)
+        ends = np.searchsorted(piece, np.arange(2 * spare + 1))
+        sums = np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams)])[ends])
+        found = (sums + np.arange(2 * spare, dtype=np.uint64)) * _FACTOR
+        found = (found ^ (found >> np.uint64(32)) ^ np.uint64(way)) * _FACTOR
+        ways.append({"spare": spare, "items": found.view(np.int64)})
+    return ways
+
+
 def _heads(size: int, percent: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _Hashes()
@@ -82,13 +107,13 @@ def _heads(size: int, percent: int):
     return cut
 
 
-def _fragments(size: int):
-    """The n-grams of each text by fragment, and a map of bits with one set for each n-gram."""
+def _fragments(size: int, percent: int):
+    """The n-grams of each text by fragment, a map of bits with one set for each n-gram, and the pieces by which texts meet."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _Hashes()
         for batch in batches:
-            parts, maps = [], []
+            parts, maps, pieces = [], [], []
             for text in batch["text"].to_pylist():
                 grams = gram_set(text, size, hashes)
                 bounds = np.searchsorted(grams >> np.uint64(61), np.arange(1, FRAGMENTS))
@@ -96,7 +121,11 @@ def _fragments(size: int):
                 bits = np.zeros(_MAP_BITS, bool)
                 bits[grams % np.uint64(_MAP_BITS)] = True
                 maps.append(np.packbits(bits).tobytes())
-            yield pa.record_batch({"about": batch["about"], "parts": pa.array(parts, pa.list_(pa.list_(pa.int64()))), "map": pa.array(maps, pa.binary())})
+                pieces.append(_pieces(grams, percent))
+            yield pa.record_batch({
+                "about": batch["about"], "parts": pa.array(parts, pa.list_(pa.list_(pa.int64()))), "map": pa.array(maps, pa.binary()),
+                "pieces": pa.array(pieces, pa.list_(pa.struct({"spare": pa.int64(), "items": pa.list_(pa.int64())}))),
+            })
 
     return cut
 
@@ -115,15 +144,21 @@ def _linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     return sums.filter(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
 
-def _close_pairs(percent: int, nearest: bool):
-    """Pairs with different centres whose bit maps don't rule a link out; of each set that searches only the ``nearest``.
+def _close_pairs(percent: int, spanning: bool):
+    """Pairs with different centres whose bit maps don't rule a link out; if ``spanning``, only so many that they connect what all would.
 
     Rows to be searched come before those that search.
     """
     names = ("set", "centre", "n")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, held = None, None
+        cell, held, joined = None, None, {}
+
+        def centre_of(centre: int) -> int:
+            while centre in joined:
+                centre = joined[centre]
+            return centre
+
         for batch in batches:
             rows = {name: batch[name].to_numpy(zero_copy_only=False) for name in ("group", "block", "searches", *names)}
             rows["map"] = np.frombuffer(b"".join(batch["map"].to_pylist()), np.uint64).reshape(len(batch), -1)
@@ -134,18 +169,23 @@ def _close_pairs(percent: int, nearest: bool):
                 some, here = {name: rows[name][part] for name in (*names, "map")}, (rows["group"][part[0]], rows["block"][part[0]])
                 if not rows["searches"][part[0]]:
                     held = {name: np.concatenate([held[name], some[name]]) for name in some} if here == cell else some
-                    cell = here
+                    cell, joined = here, {}
                     continue
                 if here != cell:
                     continue  # a block without sets
                 for k in range(len(part)):
-                    n, total = some["n"][k], some["n"][k] + held["n"]
-                    fits = (held["centre"] != some["centre"][k]) & (100 * np.minimum(n, held["n"]) >= percent * np.maximum(n, held["n"]))
+                    n, total, own = some["n"][k], some["n"][k] + held["n"], centre_of(some["centre"][k])
+                    fits = (held["centre"] != own) & (100 * np.minimum(n, held["n"]) >= percent * np.maximum(n, held["n"]))
                     at = np.flatnonzero(fits)
                     apart = np.bitwise_count(held["map"][at] ^ some["map"][k]).sum(axis=1, dtype=np.int64)
                     at = at[close := (100 + percent) * apart <= (100 - percent) * total[at]]
-                    if nearest and len(at):
-                        at = at[[np.argmin(apart[close])]]
+                    if spanning and len(at):
+                        # the nearest set of each centre; from now on these centres count as one
+                        at = at[np.argsort(apart[close], kind="stable")]
+                        others, first = np.unique(held["centre"][at], return_index=True)
+                        at = at[first]
+                        held["centre"] = np.where(np.isin(held["centre"], others), own, held["centre"])
+                        joined.update(dict.fromkeys(others.tolist(), own))
                     one, other = np.full(len(at), some["set"][k]), held["set"][at]
                     n_one, swap = np.full(len(at), n), one > other
                     yield pa.record_batch({
@@ -156,20 +196,24 @@ def _close_pairs(percent: int, nearest: bool):
     return search
 
 
-def _groups(sets: DataFrame, percent: int) -> DataFrame:
-    """``set, group, central`` of sets that meet others in one of their rarest n-grams. The most ``central`` has the fewest n-grams of its own."""
-    grams = sets.select("set", "n", F.explode("head").alias("gram"))
-    common = grams.groupBy("gram").agg(F.count("*").alias("sets")).filter("sets > 1")
-    grams = grams.join(common, "gram").groupBy("set", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "gram"))).alias("grams"))
-    # linked sets share at least so many of their first n-grams
-    least = F.floor(F.ceil(percent * F.col("n") / 100) / _SPARE) + 1
-    length = (F.size("grams") - least + 1).cast("int")
-    met = grams.filter(length > 0).select("set", (F.size("grams") / F.col("n")).alias("central"), F.slice("grams", 1, length).alias("grams"))
-    met = stored(met, "rare-grams")
-    grams = met.select("set", F.explode("grams.gram").alias("gram"))
-    first = grams.groupBy("gram").agg(F.min("set").alias("first"), F.count("*").alias("sets")).filter("sets > 1")
-    groups = linked_components(grams.join(first, "gram").select("set", "first").distinct(), "set", "first")
-    return met.select("set", "central").join(groups.select(F.col("node").alias("set"), F.col("component").alias("group")), "set")
+def _rarest(items: DataFrame) -> DataFrame:
+    """``set, common, items``: how many items (``set, spare, item``) a set has in common with others, and those that are not its ``spare`` most frequent.
+
+    Sets with more than ``spare`` items in common meet in one of these.
+    """
+    common = items.groupBy("item").agg(F.count("*").alias("sets")).filter("sets > 1")
+    found = items.join(common, "item").groupBy("set", "spare").agg(F.array_sort(F.collect_list(F.struct("sets", "item"))).alias("items"))
+    length = (F.size("items") - F.col("spare")).cast("int")
+    return found.filter(length > 0).select("set", F.size("items").alias("common"), F.slice("items.item", 1, length).alias("items"))
+
+
+def _groups(cut: DataFrame) -> DataFrame:
+    """``set, group`` of sets that meet others in one of their rarest pieces."""
+    ways = cut.select("set", F.explode("pieces").alias("way")).select("set", "way.spare", F.explode("way.items").alias("item"))
+    met = stored(_rarest(ways).select("set", F.explode("items").alias("item")), "rare-pieces")
+    first = met.groupBy("item").agg(F.min("set").alias("first"), F.count("*").alias("sets")).filter("sets > 1")
+    groups = linked_components(met.join(first, "item").select("set", "first"), "set", "first")
+    return groups.select(F.col("node").alias("set"), F.col("component").alias("group"))
 
 
 def _links(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
@@ -187,18 +231,19 @@ def _links(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
         open_sets = stored(open_sets.join(done, "set", "left_anti"), "open-sets")
         # go on while a centre still gathers a good part of what is open
         found = links.count() * 10 > open_sets.count()
-    centres, nearest = centred.select(F.col("b").alias("set"), F.col("a").alias("centre")), True
+    centres, spanning = centred.select(F.col("b").alias("set"), F.col("a").alias("centre")), True
     while True:
-        pairs, searching = _apart(members.join(centres, "set", "left").withColumn("centre", F.coalesce("centre", "set")), percent, nearest)
+        pairs, searching = _apart(members.join(centres, "set", "left").withColumn("centre", F.coalesce("centre", "set")), percent, spanning)
+        pairs = stored(pairs, "near-pairs")
         links = stored(_linked(pairs, parts, percent), "near-links")
-        centred = centred.union(links)
-        if not nearest:
+        centred, found = centred.union(links), links.count()
+        if not spanning or found == pairs.count():
             return centred
-        nearest = links.count() * 10 > searching
+        spanning = found * 2 > searching
         centres = linked_components(centred, "a", "b").select(F.col("node").alias("set"), F.col("component").alias("centre"))
 
 
-def _apart(members: DataFrame, percent: int, nearest: bool) -> tuple[DataFrame, int]:
+def _apart(members: DataFrame, percent: int, spanning: bool) -> tuple[DataFrame, int]:
     """Pairs of a group that have different centres and may be linked, and how many sets searched for them.
 
     Sets of a group's largest centre are searched by all others of the group,
@@ -216,7 +261,7 @@ def _apart(members: DataFrame, percent: int, nearest: bool) -> tuple[DataFrame,
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("searches"), *about
     )
     cells = searched.union(searching).repartition("group", "block").sortWithinPartitions("group", "block", "searches")
-    pairs = cells.mapInArrow(_close_pairs(percent, nearest), "a long, b long, n_a long, n_b long").distinct()
+    pairs = cells.mapInArrow(_close_pairs(percent, spanning), "a long, b long, n_a long, n_b long").distinct()
     return pairs, several.agg(F.sum(F.col("all") - F.col("most"))).first()[0] or 0
 
 
@@ -236,17 +281,22 @@ def ngram_components(docs: DataFrame, size: int = GRAM_WORDS, percent: int = PER
         F.min("row").alias("first"), F.min("key").alias("key"), F.any_value("n").alias("n"), F.any_value("head").alias("head")
     )
     sets = stored(sets.withColumn("set", F.monotonically_increasing_id()), "gram-sets")
-    groups = stored(_groups(sets, percent).join(sets.select("set", "key", "n"), "set"), "gram-groups")
-
-    # only texts in groups are cut up whole, each from one of its copies
-    whole = texts.select("key", "text").dropDuplicates(["key"]).join(groups, "key")
-    about = F.struct("set", "group", "central", "n")
-    cut = whole.select(about.alias("about"), "text").mapInArrow(
-        _fragments(size), "about struct<set:long,group:long,central:double,n:long>, parts array<array<long>>, map binary"
+    # linked sets share more than so many of their first n-grams
+    spare = F.floor(F.ceil(percent * F.col("n") / 100) / _SPARE)
+    met = _rarest(sets.select("set", spare.alias("spare"), F.explode("head").alias("item"))).select("set", "common")
+    # the most central set has the fewest n-grams of its own
+    met = stored(met.join(sets.select("set", "key", "n"), "set").withColumn("central", F.col("common") / F.col("n")), "met-sets")
+
+    # only texts that met others are cut up whole, each from one of its copies
+    whole = texts.select("key", "text").dropDuplicates(["key"]).join(met, "key")
+    cut = whole.select(F.struct("set", "central", "n").alias("about"), "text").mapInArrow(
+        _fragments(size, percent),
+        "about struct<set:long,central:double,n:long>, parts array<array<long>>, map binary, pieces array<struct<spare:long,items:array<long>>>",
     )
-    cut = stored(cut.select("about.*", "parts", "map"), "gram-fragments")
+    cut = stored(cut.select("about.*", "parts", "map", "pieces"), "gram-fragments")
+    members = stored(cut.select("set", "central", "n", "map").join(_groups(cut), "set"), "gram-groups")
     parts = cut.select("set", F.posexplode("parts").alias("fragment", "grams"))
-    links = linked_components(_links(cut.drop("parts"), parts, percent), "a", "b").withColumnRenamed("node", "set")
+    links = linked_components(_links(members, parts, percent), "a", "b").withColumnRenamed("node", "set")
     joined = stored(sets.select("digest", "first", "set").join(links, "set", "left").withColumn("component", F.coalesce("component", "set")), "gram-links")
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
     found = stored(joined.join(smallest, "component").select("digest", "component_id"), "gram-components")

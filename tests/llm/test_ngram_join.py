@@ -54,3 +54,21 @@ def test_components(spark, monkeypatch, block):
 
 def test_empty_table(spark):
     assert ngram_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_common_passage_brings_no_texts_together(spark, monkeypatch):
+    sizes, links = [], ngram_join._links
+
+    def seen(members, *args):
+        sizes.extend(row["count"] for row in members.groupBy("group").count().collect())
+        return links(members, *args)
+
+    monkeypatch.setattr(ngram_join, "_links", seen)
+    rng = random.Random(1)
+    passage = [f"p{k}" for k in range(50)]
+    texts = [" ".join([f"u{rng.randrange(10**6)}" for _ in range(100)] + passage) for _ in range(200)]
+    texts += [f"{text} end" for text in texts[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in ngram_components(docs).collect()}
+    assert found == {k: k if k < 200 else k - 200 for k in range(220)}
+    assert max(sizes) < 20
