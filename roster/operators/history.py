@@ -2,8 +2,8 @@
 
 Versions of a key are its starting row (``valid_from`` NULL) and every later
 write that changes at least one value; ``valid_to`` is the next version's
-``valid_from``. Only keys that were written are windowed; untouched keys
-become one open version without a shuffle of their rows beyond an anti-join.
+``valid_from``. All rows are dealt by key once, those of untouched keys too:
+telling them apart first would take a join that shuffles the whole base as well.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ def _same(values: list[str]) -> Column:
 def versions(base: DataFrame, writes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """``keys, version, values..., valid_from, valid_to`` from a base and a write log.
 
-    ``writes`` carries ``requested_at`` and ``request_id`` giving the order.
+    ``base`` has one row per key; ``writes`` carries ``requested_at`` and
+    ``request_id`` giving the order.
     """
-    touched = writes.select(*keys).distinct()
-    start = base.join(touched, keys, "left_semi").select(
+    start = base.select(
         *keys, *values,
         F.lit(None).cast("timestamp_ntz").alias("requested_at"),
         F.lit(None).cast("bigint").alias("request_id"),
@@ -35,20 +35,13 @@ def versions(base: DataFrame, writes: DataFrame, keys: list[str], values: list[s
     with_prev = seq.select("*", *[F.lag(v).over(w).alias(f"_prev_{v}") for v in values],
                            F.row_number().over(w).alias("_pos"))
     kept = with_prev.filter((F.col("_pos") == 1) | ~_same(values))
-    w2 = Window.partitionBy(*keys).orderBy(F.col("requested_at").asc_nulls_first(), F.col("request_id").asc_nulls_first())
-    changed = kept.select(
+    return kept.select(
         *keys,
-        F.row_number().over(w2).cast("int").alias("version"),
+        F.row_number().over(w).cast("int").alias("version"),
         *values,
         F.col("requested_at").alias("valid_from"),
-        F.lead("requested_at").over(w2).alias("valid_to"),
+        F.lead("requested_at").over(w).alias("valid_to"),
     )
-    untouched = base.join(touched, keys, "left_anti").select(
-        *keys, F.lit(1).alias("version"), *values,
-        F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-    )
-    return changed.unionByName(untouched)
 
 
 def valid_at(at: Column) -> Column:

@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roster.operators.keys import upsert
 from roster.session import COMPRESSION
 from roster.sources.tables import folder_names
 
@@ -44,8 +43,15 @@ def _bucket_of(key: str, count: int) -> Column:
 
 
 def dealt_upsert(before: DataFrame, delta: DataFrame, key: str, count: int) -> DataFrame:
-    """An upsert whose rows are dealt by ``key`` into ``count`` partitions; rows of ``before`` are shuffled once."""
-    return upsert(before.repartition(count, key), delta.repartition(count, key), key)
+    """An upsert whose rows are dealt by ``key`` into ``count`` partitions; both tables have one row per key and are shuffled once.
+
+    An anti-join would be planned below the dealing, and its rows then dealt again.
+    """
+    values = [c for c in before.columns if c != key]
+    old, new = (df.repartition(count, key).select(key, F.struct(*values).alias(side)) for df, side in ((before, "_old"), (delta, "_new")))
+    return old.join(new, key, "full").select(key, F.coalesce("_new", "_old").alias("_row")).select(
+        *[F.col(key) if c == key else F.col(f"_row.{c}") for c in before.columns]
+    )
 
 
 class TableStore:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from roster.operators.history import versions
 from roster.plans.loads import parse_upload_rows
 from roster.session import new_work_dir
 from roster.sources.store import TableStore, dealt_upsert
@@ -49,9 +52,28 @@ def test_an_upsert_shuffles_the_table_once(spark):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many written keys
     try:
-        merged = dealt_upsert(before, delta, "id", 10)
-        assert _plan(merged).count("Exchange hashpartitioning(id") == 3  # the table, the written keys and the written rows
-        assert merged.count() == 1010 and merged.filter("v = 'b'").count() == 20
+        for buckets in (10, 4):  # more and fewer than Spark's own number of partitions
+            merged = dealt_upsert(before, delta, "id", buckets)
+            assert _plan(merged).count("Exchange hashpartitioning(id") == 2  # the table and the written rows
+            assert merged.count() == 1010 and merged.filter("v = 'b'").count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_history_shuffles_the_table_once(spark):
+    base = spark.read.parquet(*_stored_paths(spark, (0, 1000, "a")))
+    # made-up writes: a new key, a changed one, and one that stays as it was
+    writes = spark.createDataFrame([(k, v, n) for n, (k, v) in enumerate([(1000, "b"), (5, "b"), (6, "a")])], "id long, v string, request_id long")
+    writes = writes.withColumn("requested_at", F.lit("2024-01-01").cast("timestamp_ntz"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many written keys
+    try:
+        found = versions(base, writes, ["id"], ["v"])
+        assert _plan(found).count("Exchange hashpartitioning(id") == 1
+        assert sorted((r.id, r.version, r.v) for r in found.filter("id in (5, 6, 7, 1000)").collect()) == [
+            (5, 1, "a"), (5, 2, "b"), (6, 1, "a"), (7, 1, "a"), (1000, 1, "b"),
+        ]
+        assert found.count() == 1002
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
