@@ -93,10 +93,9 @@ def merge_duplicates(store: TableStore) -> None:
     # no write is NULL, which sorts before any call
     people = latest_per_key(members, "merged_into", F.struct("_written", -F.col(key)), list(EMPLOYEE.value_columns))
     merged = employee.join(groups, key, "left_anti").unionByName(people.withColumnRenamed("merged_into", key))
-    merged = stored(merged, "merged-employees")
     log = members.select(*EMPLOYEE.columns, "merged_into", F.lit(store.seq + 1).alias("merge"))
     store.publish(
-        replace={EMPLOYEE.name: store.stage_whole(EMPLOYEE.name, merged, key, merged.count())},
+        replace={EMPLOYEE.name: store.stage_whole(EMPLOYEE.name, merged, key, employee.count())},
         append={MERGED_EMPLOYEES: store.stage(MERGED_EMPLOYEES, log)},
         meta=store.meta,
     )

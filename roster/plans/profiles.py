@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roster.functions.text import iso_instant, with_normalized_name
 from roster.operators.graph import linked_components
 from roster.operators.sampling import stratified_sample
+from roster.session import stored
 
 
 def approx_distinct_names_by_department(employee: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -74,10 +75,14 @@ def duplicate_people_edges(employee: DataFrame) -> DataFrame:
 def possible_duplicate_people(employee: DataFrame) -> DataFrame:
     """Employees in groups of two or more linked records, with group id and size.
 
-    Each hub is replaced by the smallest id that carries it, so that the rounds
-    compare numbers; hubs carried by a single record link nothing.
+    Hashes tell first which employees can share a hub, so that the long hubs of
+    all others are not shuffled. Each hub is then replaced by the smallest id
+    that carries it, so that the rounds compare numbers.
     """
-    edges = duplicate_people_edges(employee).checkpoint()
+    hashes = stored(duplicate_people_edges(employee).select("employee_id", F.xxhash64("hub").alias("hash")), "hub-hashes")
+    repeated = stored(hashes.groupBy("hash").count().filter("count > 1").select("hash"), "repeated-hashes")
+    alike = stored(hashes.join(repeated, "hash", "left_semi").select("employee_id").distinct(), "alike-employees")
+    edges = stored(duplicate_people_edges(employee.join(alike, "employee_id", "left_semi")), "hubs")
     shared = edges.groupBy("hub").agg(F.min("employee_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     labels = linked_components(edges.join(shared, "hub"), "employee_id", "first").withColumnRenamed("node", "employee_id")
     sizes = labels.groupBy("component").agg(F.count("*").alias("size")).filter("size >= 2")

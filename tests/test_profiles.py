@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roster.functions.text import iso_instant
+from roster.plans import profiles
 from roster.plans import report_queries as RQ
 from tests.conftest import folder
 
@@ -120,3 +121,18 @@ def test_possible_duplicate_people_equals_union_find(spark, scale):
     want = sorted((x, min(g), len(g)) for g in duplicate_groups(recs) for x in g)
     got = sorted(tuple(r) for r in RQ.possible_duplicate_people(spark, folder(scale)).collect())
     assert got == want
+
+
+def test_only_employees_that_may_share_a_hub_are_grouped_by_it(spark, monkeypatch):
+    kept, edges = [], profiles.duplicate_people_edges
+
+    def seen(employee):
+        kept.append(employee.count())
+        return edges(employee)
+
+    monkeypatch.setattr(profiles, "duplicate_people_edges", seen)
+    # made-up people; two of them are one
+    rows = [(k, f"Person {k}", "2021-01-01T00:00:00Z", 1, 1) for k in range(50)] + [(50, "person 7", "2021-01-01T09:00:00Z", 2, 2)]
+    people = spark.createDataFrame(rows, "employee_id long, name string, datetime string, department_id long, job_id long")
+    assert sorted(tuple(r) for r in profiles.possible_duplicate_people(people).collect()) == [(7, 7, 2), (50, 7, 2)]
+    assert kept == [51, 2]
