@@ -13,7 +13,8 @@ the two are added. No task ever holds more than one split.
 A quoted field may span lines. Whether a line starts inside one depends on all
 quotes before it in the file, so each line is read both ways: as if it started
 outside a field and as if inside. Chaining these answers within a split, and
-then from split to split, settles how each line really starts.
+then from split to split, settles how each line really starts. Files in which no line
+leaves a field open are spared this.
 """
 
 from __future__ import annotations
@@ -57,6 +58,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = raw.groupBy("path", "split").agg(F.count("*").alias("n"), F.min("pos").alias("first_pos"))
     before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
+    splits = stored(splits, "csv-splits")  # so that Spark knows how few they are and leaves the lines where they are
     line_no = (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).cast("int")
     return raw.join(splits, ["path", "split"]).select("path", "split", line_no.alias("line_no"), "raw")
 
@@ -94,8 +96,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = _numbered_lines(spark, path)
     text = clean_line(F.col("raw"), F.col("line_no"))
-    lines = lines.withColumns({
-        "from_out": F.concat(F.lit(","), text).rlike(_OPEN_PATTERN),
+    opens = F.concat(F.lit(","), text).rlike(_OPEN_PATTERN)
+    # the first line of a file starts outside a field, and so do all others if none leaves one open
+    spanning = stored(lines.filter(opens).select("path").distinct(), "csv-spanning")
+    plain = lines.join(spanning, "path", "left_anti").select("path", "line_no", "raw")
+    lines = lines.join(spanning, "path", "left_semi").withColumns({
+        "from_out": opens,
         "from_in": F.concat(F.lit(',"'), text).rlike(_OPEN_PATTERN),
     })
     split = ["path", "split"]
@@ -123,7 +129,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("line_no", "raw"))).alias("lines")
     )
     joined = parts.select("path", F.col("record").alias("line_no"), F.array_join("lines.raw", "\n").alias("raw"))
-    return lines.filter(~F.col("starts_inside") & ~F.col("ends_inside")).select("path", "line_no", "raw").unionByName(joined)
+    single = lines.filter(~F.col("starts_inside") & ~F.col("ends_inside")).select("path", "line_no", "raw")
+    return plain.unionByName(single).unionByName(joined)
 
 
 def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 import tempfile
 
+from roster.sources import csv_files
 from roster.sources.csv_files import read_csv, read_lines, read_records
 from roster.specs import EMPLOYEE
 
@@ -100,3 +101,20 @@ def test_quoted_fields_span_lines_and_splits(spark):
     for k, text in enumerate(texts):
         found = sorted((r.line_no, r.raw) for r in rows if r.path.endswith(f"/{k}.csv"))
         assert found == _python_records(text)
+
+
+def test_only_files_with_a_field_left_open_are_chained(spark, monkeypatch):
+    chained, chain = [], csv_files._chain
+
+    def seen(rows, group, order):
+        chained.append(rows.count())
+        return chain(rows, group, order)
+
+    monkeypatch.setattr(csv_files, "_chain", seen)
+    folder = tempfile.mkdtemp(prefix="roster-csv-", dir="/tmp")
+    # made-up rows
+    _write(folder, "plain.csv", "".join(f'{i},"name, {i}"\n' for i in range(100)))
+    _write(folder, "spans.csv", '1,"a\nb"\n2,c\n')
+    found = [(os.path.basename(r.path), r.line_no, r.raw) for r in read_records(spark, folder).collect()]
+    assert len(found) == 102 and {r for r in found if r[0] == "spans.csv"} == {("spans.csv", 1, '1,"a\nb"'), ("spans.csv", 3, "2,c")}
+    assert chained == [3, 1]  # lines, then splits
