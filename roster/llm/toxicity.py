@@ -40,6 +40,7 @@ _GROUPS = range(3, 8)  # bytes in a character group
 _MEMO_WORDS = 100_000
 _FEATURES_AT_ONCE = 20_000
 _WINDOWS_AT_ONCE = 2048
+_SCORED_AT_ONCE = 4096
 _SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 _SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
@@ -224,36 +225,40 @@ def _running_logits(net: dict, gates: np.ndarray, numbers: np.ndarray) -> np.nda
     windows = np.lib.stride_tricks.sliding_window_view(numbers, WINDOW_WORDS).T
     many = windows.shape[1]
     seen, taken = np.zeros((WINDOW_WORDS, 2, many), np.float32), np.empty((3 * _HIDDEN, many), np.float32)
-    own, size = np.empty_like(taken), np.empty_like(taken)
-    gate, new = slice(2 * _HIDDEN), slice(2 * _HIDDEN, None)
+    own, size = np.empty((3 * _HIDDEN + 2, many), np.float32), np.empty_like(taken)
+    gate, new = slice(2 * _HIDDEN), slice(2 * _HIDDEN, 3 * _HIDDEN)
     for k in (0, 1):
         rows = np.ascontiguousarray(gates[:, 3 * _HIDDEN * k : 3 * _HIDDEN * (k + 1)][numbers].T)
+        # one product gives what a step takes from the state and what attention sees of it
+        both = np.vstack([net[f"u{k}"], net[f"pool{k}"]])
+        both[new] *= 0.5  # the gates stay doubled, 0 to 2
         state = np.zeros((_HIDDEN, many), np.float32)
+        own[:] = 0
         for t in range(WINDOW_WORDS) if k == 0 else reversed(range(WINDOW_WORDS)):
             # as in _step, but in place
-            np.matmul(net[f"u{k}"], state, out=own)
             np.add(rows[gate, t : t + many], own[gate], out=taken[gate])
             np.abs(taken[gate], out=size[gate])
             size[gate] += 1
             taken[gate] /= size[gate]
-            taken[gate] *= 0.5
-            taken[gate] += 0.5
+            taken[gate] += 1
             own[new] *= taken[:_HIDDEN]
             np.add(rows[new, t : t + many], own[new], out=taken[new])
             np.abs(taken[new], out=size[new])
             size[new] += 1
             taken[new] /= size[new]
             state -= taken[new]
+            state *= 0.5
             state *= taken[_HIDDEN : 2 * _HIDDEN]
             state += taken[new]
-            seen[t] += net[f"pool{k}"] @ state
+            np.matmul(both, state, out=own)
+            seen[t] += own[3 * _HIDDEN :]
     return _pooled(windows, seen)[1] + net["bias"][0]
 
 
 def _all_logits(net: dict, gates: np.ndarray, texts: list[np.ndarray], many: np.ndarray) -> np.ndarray:
     """The numbers of all windows of all texts, of which each has ``many``."""
     numbers, more = np.concatenate(texts), WINDOW_WORDS - 1
-    parts = (numbers[k : k + _WINDOWS_AT_ONCE + more] for k in range(0, len(numbers) - more, _WINDOWS_AT_ONCE))
+    parts = (numbers[k : k + _SCORED_AT_ONCE + more] for k in range(0, len(numbers) - more, _SCORED_AT_ONCE))
     found = np.concatenate([_running_logits(net, gates, part) for part in parts])
     # windows that lead from one text into the next don't count
     return found[np.arange(many.sum()) + np.repeat(np.arange(len(many)) * more, many)]
@@ -270,7 +275,7 @@ def text_logits(net: dict, batches: Iterator[pd.Series]) -> Iterator[np.ndarray]
             if len(found):
                 waiting.append(np.pad(found, (0, max(WINDOW_WORDS - len(found), 0))))
             ends.append(len(waiting[-1]) - WINDOW_WORDS + 1 if len(found) else 0)
-            if sum(ends) >= _WINDOWS_AT_ONCE or k == len(texts):
+            if sum(ends) >= _SCORED_AT_ONCE or k == len(texts):
                 best, many = np.full(len(ends), -np.inf), np.array(ends)
                 if waiting:
                     logits = _all_logits(net, lexicon.gates(), waiting, many[many > 0])
