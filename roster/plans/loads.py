@@ -121,8 +121,8 @@ def materialize_employee(store: TableStore, meta: dict | None = None) -> None:
     """Fold pending writes into the stored employee table, rewriting the buckets with a written key."""
     if not store.has(PENDING):
         return
-    pending = latest_per_key_of_writes(store.read(PENDING, EMPLOYEE_WRITES_SCHEMA))
-    paths = store.stage_upsert("employee", pending, EMPLOYEE.key)
+    pending = store.read(PENDING, EMPLOYEE_WRITES_SCHEMA)
+    paths = store.stage_writes("employee", pending, EMPLOYEE.key, F.struct("requested_at", "request_id"))
     store.publish(replace={"employee": paths}, reset=(PENDING,), meta=meta if meta is not None else store.meta)
 
 
@@ -368,6 +368,17 @@ def _state_ids(state: LoadState) -> DataFrame:
     )
 
 
+def _known_ids(state: LoadState, first_seen: DataFrame) -> DataFrame:
+    """Each department and job id: is it ``stored`` in the starting tables, and where is it first seen (``avail``)?
+
+    Stored, so that Spark knows how few they are and leaves the lines that refer to them where they are.
+    """
+    ids = _state_ids(state).withColumn("stored", F.lit(True)).unionByName(
+        first_seen.withColumn("stored", F.lit(False)), allowMissingColumns=True
+    )
+    return stored(ids.groupBy("target", "id").agg(F.max("stored").alias("stored"), F.max("avail").alias("avail")), "known-ids")
+
+
 class IncrementalLoader:
     """Applies sets of calls to the stored tables, one publish per set."""
 
@@ -402,6 +413,7 @@ class IncrementalLoader:
             rows.select("file_id", "target", F.col("key").alias("id")), "file_id"
         )
         first_seen = added.groupBy("target", "id").agg(F.min(_order()).alias("avail"))
+        known = _known_ids(state, first_seen)
 
         # per employee file: the latest first appearance among its ids
         emp_files = call_files.filter((F.col("target") == "employee") & F.col("pre").isNull()).select("file_id").distinct()
@@ -413,7 +425,7 @@ class IncrementalLoader:
                 F.struct(F.lit("job").alias("target"), F.col("job_id").alias("id")),
             )),
         ).filter(F.col("id").isNotNull()).distinct()
-        refs = self._availability(refs, state, first_seen)
+        refs = refs.join(known, ["target", "id"], "left").withColumn("stored", F.coalesce("stored", F.lit(False)))
         need = refs.groupBy("file_id").agg(
             F.count_if(~F.col("stored") & F.col("avail").isNull()).alias("unknown_refs"),
             F.max(F.when(~F.col("stored"), F.col("avail"))).alias("need"),
@@ -476,9 +488,8 @@ class IncrementalLoader:
             "dimension_writes": dw_path,
         }
         if materialize:
-            staged["employee"] = store.stage_upsert(
-                "employee", latest_per_key_of_writes(store.read(PENDING, EMPLOYEE_WRITES_SCHEMA).unionByName(ew)), EMPLOYEE.key
-            )
+            pending = store.read(PENDING, EMPLOYEE_WRITES_SCHEMA).unionByName(ew)
+            staged["employee"] = store.stage_writes("employee", pending, EMPLOYEE.key, order)
         for spec in DIMENSIONS:
             name_col = spec.value_columns[0]
             latest = latest_per_key(
@@ -487,21 +498,9 @@ class IncrementalLoader:
                 spec.key, order, [name_col],
             )
             staged[spec.name] = store.stage(spec.name, upsert(state.table(spec.name), latest, spec.key))
-        staged["rejected_lines"] = store.stage("rejected_lines", self._rejected_lines(call_status, state, first_seen))
+        staged["rejected_lines"] = store.stage("rejected_lines", self._rejected_lines(call_status, known))
         return staged
 
-    def _availability(self, refs: DataFrame, state: LoadState, first_seen: DataFrame) -> DataFrame:
-        """Add ``stored`` (id in the starting tables) and ``avail`` (first appearance)."""
-        stored = (
-            _state_ids(state).join(refs.select("target", "id").distinct(), ["target", "id"], "left_semi")
-            .withColumn("stored", F.lit(True))
-        )
-        return (
-            refs.join(stored, ["target", "id"], "left")
-            .withColumn("stored", F.coalesce("stored", F.lit(False)))
-            .join(first_seen, ["target", "id"], "left")
-        )
-
     @staticmethod
     def _classify(writes: DataFrame, keys: list[str], stored_keys: DataFrame) -> DataFrame:
         """Mark each write ``inserted`` when its key was not stored before it."""
@@ -513,29 +512,24 @@ class IncrementalLoader:
             .drop("_stored", "_first")
         )
 
-    def _rejected_lines(self, call_status: DataFrame, state: LoadState, first_seen: DataFrame) -> DataFrame:
+    def _rejected_lines(self, call_status: DataFrame, known: DataFrame) -> DataFrame:
         """Lines of rejected files with whether each line on its own passes every check."""
         rejected = call_status.filter(F.col("status").isin(*REJECTIONS))
         lines = rejected.select("request_id", "requested_at", "file_id", "load_order", "status").join(
             self.rows, "file_id"
         )
-        refs = lines.select(
-            "request_id", "requested_at", "file_id", "line_no", "load_order",
-            F.inline(F.array(
-                F.struct(F.lit("department").alias("target"), F.col("department_id").alias("id")),
-                F.struct(F.lit("job").alias("target"), F.col("job_id").alias("id")),
-            )),
-        ).filter(F.col("id").isNotNull())
-        refs = self._availability(refs, state, first_seen)
-        bad_refs = refs.filter(~F.col("stored") & (F.col("avail").isNull() | (F.col("avail") > _order()))).select(
-            "request_id", "requested_at", "file_id", "line_no"
-        ).distinct().withColumn("_bad_ref", F.lit(True))
-        keyed = ["request_id", "requested_at", "file_id", "line_no"]
+        bad_ref = F.lit(False)
+        for fk in EMPLOYEE.foreign_keys:
+            at = f"_{fk.column}"
+            found = known.filter(F.col("target") == fk.parent).select(F.col("id").alias(fk.column), F.struct("stored", "avail").alias(at))
+            lines = lines.join(found, fk.column, "left")
+            fits = F.col(f"{at}.stored") | (F.col(f"{at}.avail") <= _order())
+            bad_ref |= F.col(fk.column).isNotNull() & ~F.coalesce(fits, F.lit(False))
         ok = ~(
             F.col("shape_bad") | F.col("id_bad") | F.col("key").isNull() | (F.col("key_rows") > 1)
-            | F.col("required_null") | F.col("too_long") | F.coalesce(F.col("_bad_ref"), F.lit(False))
+            | F.col("required_null") | F.col("too_long") | bad_ref
         )
-        return lines.join(bad_refs, keyed, "left").select(
+        return lines.select(
             "request_id", "requested_at", "file_id", "line_no", "target", "raw", "status", ok.alias("line_ok")
         )
 

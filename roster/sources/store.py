@@ -23,12 +23,14 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roster.operators.keys import latest_per_key
 from roster.session import COMPRESSION
 from roster.sources.tables import folder_names
 
@@ -42,13 +44,18 @@ def _bucket_of(key: str, count: int) -> Column:
     return F.format_string(f"%05d-by-{count:05d}", F.pmod(F.hash(key), F.lit(count)))
 
 
-def dealt_upsert(before: DataFrame, delta: DataFrame, key: str, count: int) -> DataFrame:
-    """An upsert whose rows are dealt by ``key`` into ``count`` partitions; both tables have one row per key and are shuffled once.
+def dealt_upsert(before: DataFrame, delta: DataFrame, key: str, count: int, order: Column | None = None) -> DataFrame:
+    """An upsert whose rows are dealt by ``key`` into ``count`` partitions; both tables are shuffled once.
 
+    Both have one row per key. With ``order`` the delta may have several, of
+    which that with the greatest counts; it is found where they were dealt to.
     An anti-join would be planned below the dealing, and its rows then dealt again.
     """
     values = [c for c in before.columns if c != key]
-    old, new = (df.repartition(count, key).select(key, F.struct(*values).alias(side)) for df, side in ((before, "_old"), (delta, "_new")))
+    old, new = before.repartition(count, key), delta.repartition(count, key)
+    if order is not None:
+        new = latest_per_key(new, key, order, values)
+    old, new = (df.select(key, F.struct(*values).alias(side)) for df, side in ((old, "_old"), (new, "_new")))
     return old.join(new, key, "full").select(key, F.coalesce("_new", "_old").alias("_row")).select(
         *[F.col(key) if c == key else F.col(f"_row.{c}") for c in before.columns]
     )
@@ -111,11 +118,8 @@ class TableStore:
         """Write ``df`` in ``count`` buckets of ``key``; the folders of those that hold rows."""
         return self._write_buckets(name, df.repartition(count, key), key, count)
 
-    def _stage_merged(self, name: str, before: DataFrame, delta: DataFrame, key: str, count: int) -> list[str]:
-        return self._write_buckets(name, dealt_upsert(before, delta, key, count), key, count)
-
     def _write_buckets(self, name: str, dealt: DataFrame, key: str, count: int) -> list[str]:
-        """Write rows that are dealt by ``key`` into ``count`` partitions."""
+        """Write rows of which each task holds those of one bucket or a few."""
         path = self._fresh(name)
         dealt.withColumn(_BUCKET, _bucket_of(key, count)).write.partitionBy(_BUCKET).parquet(path, compression=COMPRESSION)
         folders = [f"{path}/{found}" for found in folder_names(self.spark, path) if found.startswith(_BUCKET)]
@@ -129,23 +133,54 @@ class TableStore:
         return -(-rows // self.bucket_rows) or 1
 
     def stage_upsert(self, name: str, delta: DataFrame, key: str) -> list[str]:
-        """The folders of table ``name`` after an upsert of ``delta``, which has one row per key.
+        """The folders of table ``name`` after an upsert of ``delta``, which has one row per key."""
+        return self.stage_writes(name, self.read_staged(self.stage(f"{name}_delta", delta)), key)
+
+    def stage_writes(self, name: str, writes: DataFrame, key: str, order: Column | None = None) -> list[str]:
+        """The folders of table ``name`` after an upsert of ``writes``, which are read from stored files.
 
-        Only buckets with a key of ``delta`` are written. A table that is not in
+        If a key was written several times, ``order`` tells the last write.
+        Only buckets with a written key are written. A table that is not in
         buckets yet, or has outgrown them twofold, is written anew.
         """
-        current, delta = self.read(name), self.read_staged(self.stage(f"{name}_delta", delta))
-        rows = max(current.count(), delta.count())  # from the files' footers
-        buckets = {path: re.search(rf"/{_BUCKET}=(\d+-by-(\d+))$", path) for path in self.paths(name)}
-        count = max((int(found[2]) for found in buckets.values() if found), default=0)
+        current = self.read(name)
+        rows = max(current.count(), writes.count())  # from the files' footers
+        buckets, count = self._buckets(name)
         if not all(buckets.values()) or rows > 2 * count * self.bucket_rows:
-            return self._stage_merged(name, current, delta, key, self._bucket_count(rows))
+            count = self._bucket_count(rows)
+            return self._write_buckets(name, dealt_upsert(current, writes, key, count, order), key, count)
+        old, kept = self._touched(buckets, writes, key, count)
+        if old is None:
+            return kept
+        before = self.spark.read.parquet(*old) if old else current.limit(0)
+        return kept + self._write_buckets(name, dealt_upsert(before, writes, key, count, order), key, count)
+
+    def stage_change(self, name: str, change: Callable[[DataFrame], DataFrame], key: str) -> list[str]:
+        """The folders of table ``name`` after ``change`` gave some rows other values than their ``key``.
+
+        ``change`` adds the boolean ``_changed``. Rows stay in their buckets, so
+        none is shuffled, and buckets without a changed row are taken over.
+        """
+        buckets, count = self._buckets(name)
+        if not all(buckets.values()):
+            return [self.stage(name, change(self.read(name)).drop("_changed"))]
+        old, kept = self._touched(buckets, change(self.read(name)).filter("_changed"), key, count)
+        if not old:
+            return kept
+        return kept + self._write_buckets(name, change(self.spark.read.parquet(*old)).drop("_changed"), key, count)
+
+    def _buckets(self, name: str) -> tuple[dict[str, re.Match | None], int]:
+        """A table's folders with what their names tell of the bucket, and the number of buckets."""
+        buckets = {path: re.search(rf"/{_BUCKET}=(\d+-by-(\d+))$", path) for path in self.paths(name)}
+        return buckets, max((int(found[2]) for found in buckets.values() if found), default=0)
+
+    @staticmethod
+    def _touched(buckets: dict[str, re.Match], rows: DataFrame, key: str, count: int) -> tuple[list[str] | None, list[str]]:
+        """The folders of buckets that ``rows`` fall into (None if there are no rows), and the others."""
         # no more labels than there are buckets
-        touched = {row[0] for row in delta.select(_bucket_of(key, count)).distinct().collect()}
+        touched = {row[0] for row in rows.select(_bucket_of(key, count)).distinct().collect()}
         old = [path for path, found in buckets.items() if found[1] in touched]
-        kept = [path for path in buckets if path not in old]
-        before = self.spark.read.parquet(*old) if old else current.limit(0)
-        return kept + self._stage_merged(name, before, delta, key, count) if touched else kept
+        return old if touched else None, [path for path in buckets if path not in old]
 
     def _fresh(self, name: str) -> str:
         return f"{self.root}/tables/{name}/{self._seq + 1:06d}-{uuid.uuid4().hex[:8]}"

@@ -7,9 +7,10 @@ import re
 from pyspark.sql import functions as F
 
 from roster.operators.history import versions
-from roster.plans.loads import parse_upload_rows
+from roster.plans.loads import EMPLOYEE_SCHEMA, incremental_load, parse_upload_rows
 from roster.session import new_work_dir
 from roster.sources.store import TableStore, dealt_upsert
+from roster.sources.tables import Inputs
 
 
 def _store(spark, bucket_rows):
@@ -60,6 +61,53 @@ def test_an_upsert_shuffles_the_table_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_an_upsert_finds_the_last_write_where_the_rows_are_dealt_to(spark):
+    before = spark.read.parquet(*_stored_paths(spark, (0, 1000, "a")))
+    writes = _table(spark, (990, 1010, "b"), (1000, 1005, "c")).withColumn("at", F.when(F.col("v") == "b", 1).otherwise(2))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many written keys
+    try:
+        merged = dealt_upsert(before, writes, "id", 10, F.col("at"))
+        assert _plan(merged).count("Exchange hashpartitioning(id") == 2
+        assert {r.v: r["count"] for r in merged.groupBy("v").count().collect()} == {"a": 990, "b": 15, "c": 5}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_changed_rows_stay_in_their_buckets(spark, monkeypatch):
+    store, plans, write = _store(spark, 100), [], TableStore._write_buckets
+    store.publish(replace={"t": store.stage_whole("t", _table(spark, (0, 1000, "a")), "id", 1000)})
+    before = set(store.paths("t"))
+    monkeypatch.setattr(TableStore, "_write_buckets", lambda self, name, df, *args: plans.append(_plan(df)) or write(self, name, df, *args))
+
+    def change(last):
+        hit = F.col("id") < last
+        return lambda df: df.withColumn("v", F.when(hit, "b").otherwise(F.col("v"))).withColumn("_changed", hit)
+
+    for last, kept in ((0, 10), (1, 9), (500, 0)):
+        store.publish(replace={"t": store.stage_change("t", change(last), "id")})
+        assert len(before & set(store.paths("t"))) == kept and len({p.rpartition("=")[2] for p in store.paths("t")}) == 10
+        assert store.read("t").filter("v = 'b'").count() == last and store.read("t").count() == 1000
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
+def test_lines_stay_where_they_are_when_few_ids_are_known(spark, monkeypatch):
+    # made-up calls and upload lines: one sound employee, and a file with an unknown job
+    at = "TIMESTAMP_NTZ '2024-01-01'"
+    files = spark.sql(f"SELECT * FROM VALUES (1L, 1L, 'employee', 9L, {at}), (2L, 2L, 'employee', 9L, {at}) AS t(file_id, request_id, target, byte_size, arrived_at)")
+    lines = spark.createDataFrame([(1, 1, "5,a,,1,1"), (2, 1, "6,b,,1,1"), (2, 2, "7,c,,1,9")], "file_id long, line_no int, raw string")
+    calls = spark.sql(f"SELECT * FROM VALUES (1L, {at}), (2L, {at}) AS t(request_id, requested_at)")
+    store, plans, stage = _store(spark, 100), {}, TableStore.stage
+    tables = {"department": "department_id long, department string", "job": "job_id long, job string"}
+    store.publish(replace={name: store.stage(name, spark.createDataFrame([(1, "x")], schema)) for name, schema in tables.items()})
+    store.publish(replace={"employee": store.stage("employee", spark.createDataFrame([], EMPLOYEE_SCHEMA))})
+    monkeypatch.setattr(TableStore, "stage", lambda self, name, df: plans.update({name: _plan(df)}) or stage(self, name, df))
+    incremental_load(spark, Inputs(load_request=calls, upload_file=files, upload_line=lines), store)
+    assert "hashpartitioning" not in plans["rejected_lines"]
+    assert [tuple(r) for r in store.read("rejected_lines").select("file_id", "line_no", "line_ok").orderBy("line_no").collect()] == [(2, 1, True), (2, 2, False)]
+    assert [r.employee_id for r in store.read("employee").collect()] == [5]
+
+
 def test_a_history_shuffles_the_table_once(spark):
     base = spark.read.parquet(*_stored_paths(spark, (0, 1000, "a")))
     # made-up writes: a new key, a changed one, and one that stays as it was
