@@ -54,22 +54,28 @@ def consolidate_dimensions(store: TableStore) -> None:
     """Keep the smallest id of each department and job name, and point employees to it.
 
     Names compare exactly. The table ``consolidated_ids`` (``target, old_id,
-    id``) translates the ids that were dropped. Only employees with such an id
-    are written.
+    id``) translates the ids that were dropped. Employees stay in their buckets;
+    those without such an id are not written.
     """
-    employee, replace, maps = store.read(EMPLOYEE.name), {}, []
-    changed = F.lit(False)
+    replace, dropped = {}, []
     for spec in DIMENSIONS:
         table, name = store.read(spec.name), spec.value_columns[0]
         kept = F.min(spec.key).over(Window.partitionBy(name))
-        dropped = stored(table.select(F.col(spec.key).alias("old_id"), kept.alias("id")).filter("old_id <> id"), "dropped-ids")
-        maps.append(dropped.select(F.lit(spec.name).alias("target"), "old_id", "id"))
-        replace[spec.name] = store.stage(spec.name, table.join(dropped, F.col(spec.key) == F.col("old_id"), "left_anti"))
-        new = f"_new_{spec.key}"
-        employee = employee.join(dropped.select(F.col("old_id").alias(spec.key), F.col("id").alias(new)), spec.key, "left")
-        changed |= F.col(new).isNotNull()
-    moved = employee.filter(changed).withColumns({s.key: F.coalesce(f"_new_{s.key}", s.key) for s in DIMENSIONS})
-    replace[EMPLOYEE.name] = store.stage_upsert(EMPLOYEE.name, moved.select(*EMPLOYEE.columns), EMPLOYEE.key)
+        ids = stored(table.select(F.col(spec.key).alias("old_id"), kept.alias("id")).filter("old_id <> id"), "dropped-ids")
+        replace[spec.name] = store.stage(spec.name, table.join(ids, F.col(spec.key) == F.col("old_id"), "left_anti"))
+        dropped.append((spec, ids))
+
+    def point(employee: DataFrame) -> DataFrame:
+        changed, columns = F.lit(False), employee.columns
+        for spec, ids in dropped:
+            new = f"_new_{spec.key}"
+            employee = employee.join(ids.select(F.col("old_id").alias(spec.key), F.col("id").alias(new)), spec.key, "left")
+            changed |= F.col(new).isNotNull()
+        employee = employee.withColumn("_changed", changed)
+        return employee.withColumns({s.key: F.coalesce(f"_new_{s.key}", s.key) for s in DIMENSIONS}).select(*columns, "_changed")
+
+    maps = [ids.select(F.lit(spec.name).alias("target"), "old_id", "id") for spec, ids in dropped]
+    replace[EMPLOYEE.name] = store.stage_change(EMPLOYEE.name, point, EMPLOYEE.key)
     replace["consolidated_ids"] = store.stage("consolidated_ids", reduce(DataFrame.unionByName, maps))
     store.publish(replace=replace, meta=store.meta)
 
