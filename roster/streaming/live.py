@@ -3,7 +3,7 @@
 Instead of re-reading the whole employee table after every micro-batch, the
 live reports keep id-level counts: rows per ``(department_id, job_id,
 in_year, quarter)``. A batch changes them only through the keys it wrote:
-each written key's previous row counts -1 and its new row +1, so an update
+each write counts +1 for its row and -1 for the key's row before it, so an update
 costs a lookup of the written keys and a merge into a table whose size is
 bounded by departments x jobs x quarters. The name-level reports are then a
 join of those counts with the (small) current dimension tables.
@@ -24,6 +24,7 @@ from roster.functions.text import month_number, quarter_of_month, year_prefix
 from roster.plans import loads as L
 from roster.plans import after_loads as A
 from roster.plans.reports import QUARTERS
+from roster.session import stored
 from roster.sources.store import TableStore
 
 COUNTS = "live_id_counts"
@@ -37,18 +38,19 @@ _GROUP = ["department_id", "job_id", "in_year", "quarter"]
 class BatchChange:
     """What one applied batch did to the employee table.
 
-    ``before``: the written keys' rows before the batch (absent for new keys);
-    ``writes``: the batch's accepted employee writes with their call.
+    ``before``: all employees before the batch; ``writes``: the batch's accepted
+    employee writes with their call; ``first``: no call was applied before it.
     """
 
     before: DataFrame
     writes: DataFrame
+    first: bool
 
 
-def _grouped(employee: DataFrame, year: int = 2021) -> DataFrame:
+def _grouped(employee: DataFrame, *others: str, year: int = 2021) -> DataFrame:
     in_year = F.coalesce(year_prefix(F.col("datetime"), year), F.lit(False))
     quarter = F.when(in_year, quarter_of_month(month_number(F.col("datetime"))))
-    return employee.select("department_id", "job_id", in_year.alias("in_year"), quarter.alias("quarter"))
+    return employee.select(*others, "department_id", "job_id", in_year.alias("in_year"), quarter.alias("quarter"))
 
 
 def id_counts(employee: DataFrame) -> DataFrame:
@@ -63,49 +65,36 @@ def _merge_counts(counts: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def count_delta(change: BatchChange) -> DataFrame:
-    after = L.latest_per_key_of_writes(change.writes)
-    minus = _grouped(change.before).withColumn("n", F.lit(-1).cast("bigint"))
-    plus = _grouped(after).withColumn("n", F.lit(1).cast("bigint"))
-    return minus.unionByName(plus)
-
-
-def _net_moves(change: BatchChange) -> DataFrame:
-    """Net employees moved into each department by each call of the batch."""
-    start = change.before.select(
-        "employee_id", "department_id",
-        F.lit(None).cast("timestamp_ntz").alias("requested_at"), F.lit(None).cast("bigint").alias("request_id"),
-    )
-    seq = start.unionByName(change.writes.select("employee_id", "department_id", "requested_at", "request_id"))
-    w = Window.partitionBy("employee_id").orderBy(
-        F.col("requested_at").asc_nulls_first(), F.col("request_id").asc_nulls_first()
-    )
-    steps = seq.select("*", F.lag("department_id").over(w).alias("prev"), F.row_number().over(w).alias("pos"))
+def _moves(change: BatchChange) -> DataFrame:
+    """Employees that each call of the batch moved into each group (``n``; negative: out of it)."""
+    call = ["requested_at", "request_id"]
+    # grouped first: a group is shorter than the values it comes from
+    before = _grouped(change.before, "employee_id").join(change.writes.select("employee_id").distinct(), "employee_id", "left_semi")
+    start = before.withColumns({
+        "requested_at": F.lit(None).cast("timestamp_ntz"), "request_id": F.lit(None).cast("bigint"),
+    })
+    seq = start.unionByName(_grouped(change.writes, "employee_id", *call))
+    w = Window.partitionBy("employee_id").orderBy(*[F.col(c).asc_nulls_first() for c in call])
+    steps = seq.withColumn("now", F.struct(*_GROUP)).withColumn("prev", F.lag("now").over(w))
     steps = steps.filter(F.col("requested_at").isNotNull())
-    new_key = F.col("pos") == 1
-    moved = new_key | ~F.col("department_id").eqNullSafe(F.col("prev"))
-    deltas = steps.filter(moved).select(
-        "requested_at", "request_id",
-        F.inline(F.array(
-            F.struct(F.col("department_id").alias("department_id"), F.lit(1).alias("delta")),
-            F.struct(F.col("prev").alias("department_id"), F.when(new_key, 0).otherwise(-1).alias("delta")),
-        )),
-    )
-    return deltas.groupBy("department_id", "requested_at", "request_id").agg(F.sum("delta").alias("net"))
+    each = F.array(F.struct(F.lit(1).alias("n"), F.col("now").alias("at")), F.struct(F.lit(-1).alias("n"), F.col("prev").alias("at")))
+    moves = steps.select(*call, F.inline(each)).filter(F.col("at").isNotNull()).select(*call, "at.*", "n")
+    return moves.groupBy(*call, *_GROUP).agg(F.sum("n").alias("n")).filter("n <> 0")
 
 
 def refresh(store: TableStore, change: BatchChange | None) -> dict[str, DataFrame]:
     """New versions of the live tables after a batch (``None``: recompute in full)."""
-    if change is None or not store.has(COUNTS):
+    if change is None or not (store.has(COUNTS) or change.first):
         counts = id_counts(L.current_employee(store))
         last = A.department_headcount(store).select("department_id", "last_change").filter(
             F.col("last_change").isNotNull()
         )
     else:
-        counts = _merge_counts(store.read(COUNTS, COUNTS_SCHEMA), count_delta(change))
-        changed = _net_moves(change).filter(F.col("net") != 0).groupBy("department_id").agg(
-            F.max("requested_at").alias("last_change")
-        )
+        moves = stored(_moves(change), "live-moves")
+        counted = id_counts(change.before) if change.first else store.read(COUNTS, COUNTS_SCHEMA)
+        counts = _merge_counts(counted, moves.select(*_GROUP, "n"))
+        net = moves.groupBy("department_id", "requested_at", "request_id").agg(F.sum("n").alias("net")).filter("net <> 0")
+        changed = net.groupBy("department_id").agg(F.max("requested_at").alias("last_change"))
         last = (
             store.read(LAST_CHANGE, LAST_CHANGE_SCHEMA).unionByName(changed)
             .groupBy("department_id").agg(F.max("last_change").alias("last_change"))

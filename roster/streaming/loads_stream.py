@@ -16,7 +16,7 @@ with the set-based pass of ``IncrementalLoader`` and published atomically:
 
 After each applied batch, ``after_batch`` callbacks refresh live tables
 (reports, headcounts). Each receives the store and the batch's change (the
-written keys' previous rows and the new writes), or ``None`` when the batch
+employees before it and the new writes), or ``None`` when the batch
 applied earlier calls again and the live tables must be recomputed.
 """
 
@@ -48,6 +48,7 @@ def _apply_batch(
             run_hooks(store, after_batch, None, store.meta)
         return
     meta = {"step": "incremental", "chunk": "stream", "batch_id": batch_id}
+    first = not store.has("applied_calls")
     applied = L.apply_new_calls(loader, store, batch, meta)
     if applied is None:
         store.publish(meta={**store.meta, **meta})
@@ -55,9 +56,8 @@ def _apply_batch(
     change = None
     if not applied.repaired and not behind:
         writes = store.read_staged(applied.staged["employee_writes"])
-        # the written keys as they were: files of the earlier version stay in place
-        before = applied.before.employee.join(writes.select("employee_id").distinct(), "employee_id", "left_semi")
-        change = BatchChange(before=before, writes=writes)
+        # the employees as they were: files of the earlier version stay in place
+        change = BatchChange(before=applied.before.employee, writes=writes, first=first)
     run_hooks(store, after_batch, change, meta)
 
 

@@ -10,6 +10,7 @@ from roster.plans import loads as L
 from roster.session import new_work_dir
 from roster.sources.store import TableStore
 from roster.sources.tables import INPUT_TABLES, Inputs, read_table
+from roster.streaming import live
 from roster.streaming import queries as SQ
 from roster.streaming.loads_stream import run_load_stream
 from tests.conftest import assert_same_rows, folder, rows_of_spark
@@ -118,3 +119,16 @@ def test_tables_stored_as_folders_are_streamed_and_reread(spark):
     assert_same_rows(rows_of_spark(LQ.load_report(spark, copy)), rows_of_spark(LQ.load_report(spark, path)))
     assert before < LQ.load_report(spark, copy).count()
     assert_same_rows(rows_of_spark(SQ.incremental_load_stream(spark, copy)), rows_of_spark(LQ.incremental_load(spark, path)))
+
+
+def test_the_first_batch_counts_employees_by_what_it_changed(spark, monkeypatch):
+    # made-up employees and writes: one moves away and back, one moves, one is new
+    monkeypatch.setattr(live.A, "department_headcount", None)  # counts all from the start
+    before = spark.createDataFrame([(k, "x", "2021-02-01T00:00:00Z", 1, 1) for k in range(5)], L.EMPLOYEE_SCHEMA)
+    writes = [(0, 2, 1), (0, 1, 2), (1, 2, 3), (9, None, 3)]
+    writes = spark.createDataFrame([(k, "x", "2021-05-01T00:00:00Z", d, 1, call) for k, d, call in writes], f"{L.EMPLOYEE_SCHEMA}, request_id long")
+    writes = writes.withColumn("requested_at", F.expr("TIMESTAMP_NTZ '2024-01-01' + make_interval(0, 0, 0, int(request_id))"))
+    store = TableStore(spark, f"{new_work_dir(spark, 'test-live')}/store")
+    found = live.refresh(store, live.BatchChange(before=before, writes=writes, first=True))
+    assert {tuple(r) for r in found[live.COUNTS].collect()} == {(1, 1, True, 1, 3), (1, 1, True, 2, 1), (2, 1, True, 2, 1), (None, 1, True, 2, 1)}
+    assert {(r.department_id, r.last_change.day) for r in found[live.LAST_CHANGE].collect()} == {(1, 4), (2, 4), (None, 4)}
