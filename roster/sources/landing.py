@@ -44,7 +44,8 @@ def landed_uploads(spark: SparkSession, folder: str, inputs: Inputs) -> Inputs:
     folder are left alone.
     """
     sizes = stored(file_sizes(inputs.upload_file, folder), "landed-files")
-    files = inputs.upload_file.drop("byte_size").join(sizes, "file_id")
+    # stored, so that Spark knows how few they are and leaves the lines where they are
+    files = stored(inputs.upload_file.drop("byte_size").join(sizes, "file_id"), "landed-uploads")
     lines = spark.createDataFrame([], "file_id BIGINT, line_no INT, raw STRING")
     if not sizes.filter("byte_size > 0").isEmpty():
         named = F.regexp_extract("path", r"/(\d+)\.csv$", 1).try_cast("long")

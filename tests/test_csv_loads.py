@@ -12,6 +12,7 @@ from roster.plans import after_loads as A
 from roster.plans import loads as L
 from roster.session import new_work_dir
 from roster.sources.csv_files import csv_call
+from roster.sources.csv_lines import scan_lines
 from roster.sources.landing import landed_uploads
 from roster.sources.store import TableStore
 from roster.sources.tables import Inputs
@@ -98,6 +99,17 @@ def test_uploads_are_taken_from_the_landing_folder(spark):
     assert sorted(tuple(r) for r in found.upload_line.collect()) == [(1, 1, "1,a\r"), (1, 2, ""), (1, 3, "2,b")]
 
 
+def test_landed_lines_stay_where_they_are(spark):
+    folder = tempfile.mkdtemp(prefix="roster-landing-", dir="/tmp")
+    with open(os.path.join(folder, "1.csv"), "w", encoding="utf-8") as file:
+        file.write("1,a\n2,b\n")
+    files = spark.createDataFrame([(1, "job", 99), (2, "job", 99)], "file_id long, target string, byte_size long")
+    found = landed_uploads(spark, folder, Inputs(upload_file=files))
+    scanned = scan_lines(found.upload_line, found.upload_file)
+    assert "hashpartitioning(file_id" not in scanned._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.file_id, r.target, r.fields) for r in scanned.collect()) == [(1, "job", ["1", "a"]), (1, "job", ["2", "b"])]
+
+
 def test_history_follows_later_calls(spark):
     store = _loaded(spark)
     assert A.employee_change_history(store).count() == 2
